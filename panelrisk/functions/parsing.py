@@ -13,8 +13,8 @@ from panelrisk.settings import COVERAGE_TYPE
 
 # Path rules of the landing area. A cases file contains this marker and ends
 # in the CSV suffix; a coverage file names its dose right after the coverage
-# marker, followed by '_' (loader's naming) or '.' (writer's naming, as in
-# ".../run_date=YYYYMMDD/measles_coverage_mcv1.csv").
+# marker, followed by '_' (dated file name, "measles_coverage_mcv2_YYYYMMDD.csv")
+# or '.' (dated folder, ".../run_date=YYYYMMDD/measles_coverage_mcv1.csv").
 CSV_SUFFIX = ".csv"
 CASES_MARKER = "measles_cases_"
 COVERAGE_DOSE_PATTERN = r"measles_coverage_(mcv[12])[_.]"
