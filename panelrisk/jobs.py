@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.operators import features, quality, revisions, risk, star
+from panelrisk.operators import features, logged, quality, revisions, risk, star
 from panelrisk.plans.build import build, line_tables
-from panelrisk.session import read_table
-from panelrisk.sources import feeds
+from panelrisk.session import read_table, run_folder
+from panelrisk.sources import feeds, ingest
 
 # ---------------------------------------------------------------- raw layer
 
@@ -163,5 +163,93 @@ def check_report(spark: SparkSession, root: str) -> DataFrame:
     return build(spark, root).check_report()
 
 
-def landing_objects(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "landing_objects")
+# ------------------------------------------------------ landing and ingest
+
+
+def feed_file_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed object tagged with its feed, dose and run date."""
+    return feeds.route_objects(read_table(spark, root, "landing_objects"))
+
+
+def landing_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and run date, the feed files present in the landing area."""
+    return feeds.manifest(read_table(spark, root, "landing_objects"))
+
+
+def _incremental_store(spark: SparkSession, root: str, with_listing: bool) -> tuple[ingest.LoadStore, str]:
+    store = ingest.LoadStore(spark, run_folder(spark, "incremental-load"))
+    store.seed_checkpoint(read_table(spark, root, "load_checkpoint"))
+    cases, coverage = line_tables(spark, root)
+    listing = read_table(spark, root, "landing_objects") if with_listing else None
+    load_id = store.load_new(cases, coverage, listing)
+    return store, load_id
+
+
+def incremental_raw_load(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows appended for files the load checkpoint has not recorded."""
+    store, load_id = _incremental_store(spark, root, with_listing=False)
+    return store.loaded_rows(load_id)
+
+
+def checkpoint_update(spark: SparkSession, root: str) -> DataFrame:
+    """The load checkpoint after an incremental load."""
+    store, _ = _incremental_store(spark, root, with_listing=True)
+    return store.checkpoint()
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Landed feed files against the checkpoint: loaded, pending, changed or missing."""
+    cases, coverage = line_tables(spark, root)
+    return ingest.reconcile(
+        read_table(spark, root, "landing_objects"),
+        read_table(spark, root, "load_checkpoint"),
+        ingest.line_counts(cases, coverage),
+    )
+
+
+# ------------------------------------------------- logged model outputs
+
+
+def _scores(spark: SparkSession, root: str) -> DataFrame:
+    return logged.flat_scores(read_table(spark, root, "prediction_log"))
+
+
+def risk_scores_view(spark: SparkSession, root: str) -> DataFrame:
+    """Logged outputs flattened to a class and two probabilities, published as a view."""
+    scores = _scores(spark, root)
+    scores.createOrReplaceTempView("mart_measles_risk_scores")
+    return spark.table("mart_measles_risk_scores")
+
+
+def prediction_json_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Logged outputs set aside as missing, unreadable, incomplete or inconsistent."""
+    bad = logged.quarantine(read_table(spark, root, "prediction_log"))
+    path = f"{run_folder(spark, 'quarantine')}/prediction_quarantine"
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def latest_logged_scores(spark: SparkSession, root: str) -> DataFrame:
+    return logged.latest_scores(_scores(spark, root))
+
+
+def model_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    return logged.model_disagreement(_scores(spark, root))
+
+
+def model_score_summary(spark: SparkSession, root: str) -> DataFrame:
+    return logged.model_score_summary(_scores(spark, root))
+
+
+def logged_prediction_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    return logged.logged_prediction_evaluation(_scores(spark, root), build(spark, root).training)
+
+
+def band_vs_logged_class(spark: SparkSession, root: str) -> DataFrame:
+    return logged.band_vs_logged_class(
+        build(spark, root).country_year_risk, logged.latest_scores(_scores(spark, root))
+    )
+
+
+def unscored_latest_rows(spark: SparkSession, root: str) -> DataFrame:
+    return logged.unscored_latest_rows(build(spark, root).scoring, logged.latest_scores(_scores(spark, root)))
