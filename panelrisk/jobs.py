@@ -13,9 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.operators import features, logged, quality, revisions, risk, star
+from pyspark.sql import functions as F
+
+from panelrisk.operators import features, logged, model, quality, revisions, risk, star
 from panelrisk.plans.build import build, line_tables
-from panelrisk.session import read_table, run_folder
+from panelrisk.plans.publish import Publisher
+from panelrisk.plans.refresh import MODEL_NAME, Refresh
+from panelrisk.session import read_table, run_folder, shared_dir
 from panelrisk.sources import feeds, ingest
 
 # ---------------------------------------------------------------- raw layer
@@ -253,3 +257,91 @@ def band_vs_logged_class(spark: SparkSession, root: str) -> DataFrame:
 
 def unscored_latest_rows(spark: SparkSession, root: str) -> DataFrame:
     return logged.unscored_latest_rows(build(spark, root).scoring, logged.latest_scores(_scores(spark, root)))
+
+
+# ------------------------------------------------------------- classifier
+
+
+def model_path(spark: SparkSession) -> str:
+    """The fixed location of the saved risk classifier in the shared folder."""
+    return f"{shared_dir(spark)}/models/{MODEL_NAME}"
+
+
+def _split(spark: SparkSession, root: str) -> DataFrame:
+    return model.holdout_split(build(spark, root).training)
+
+
+def _part(split: DataFrame, name: str) -> DataFrame:
+    return split.where(F.col("split") == name).drop("split")
+
+
+def _saved_or_trained(spark: SparkSession, root: str):
+    try:
+        return model.load(model_path(spark))
+    except Exception:
+        return model.train(_part(_split(spark, root), "train"), model_path(spark))
+
+
+def holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows tagged 'train' or 'test', repeatably."""
+    return _split(spark, root).select(
+        "country_code", "country_name", "year", "high_risk_next_year", "split"
+    )
+
+
+def train_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the classifier on the training part and save it, replacing the previous one."""
+    train_rows = _part(_split(spark, root), "train")
+    model.train(train_rows, model_path(spark))
+    return model.training_summary(train_rows)
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    return model.feature_importance(spark, _saved_or_trained(spark, root))
+
+
+def classifier_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    fitted = _saved_or_trained(spark, root)
+    return model.evaluate(fitted, _part(_split(spark, root), "test"))
+
+
+def batch_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Every scoring row with the saved classifier's class and probabilities.
+
+    The predictions replace the table MART.mart_measles_risk_predictions.
+    """
+    fitted = _saved_or_trained(spark, root)
+    preds = model.predict(fitted, build(spark, root).scoring)
+    name = Publisher(spark, f"{shared_dir(spark)}/warehouse").table(
+        preds, "MART", "mart_measles_risk_predictions"
+    )
+    return spark.table(name)
+
+
+# ----------------------------------------------------------- refreshes
+
+
+def _refresh(spark: SparkSession, root: str) -> Refresh:
+    job = Refresh(spark, run_folder(spark, "refresh"))
+    cases, coverage = line_tables(spark, root)
+    job.run(cases, coverage, read_table(spark, root, "landing_objects"))
+    return job
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild raw, staging, core and marts plus the check report; rows per output."""
+    return _refresh(spark, root).row_counts()
+
+
+def layered_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The objects a refresh publishes: staging and dimension views, fact and mart tables."""
+    job = _refresh(spark, root)
+    return job.publisher.objects().where(F.col("layer").isin("STAGE", "CORE", "MART")).where(
+        F.col("name") != "check_report"
+    )
+
+
+def refresh_with_retrain(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh, then retrain, evaluate, score and publish predictions and flat scores."""
+    job = _refresh(spark, root)
+    return job.retrain_and_score()
