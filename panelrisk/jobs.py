@@ -20,7 +20,8 @@ from panelrisk.plans.build import build, line_tables
 from panelrisk.plans.publish import Publisher
 from panelrisk.plans.refresh import MODEL_NAME, Refresh
 from panelrisk.session import read_table, run_folder, shared_dir
-from panelrisk.sources import feeds, ingest
+from panelrisk.sources import feeds, ingest, landing
+from panelrisk.streaming import raw_stream, scores_stream
 
 # ---------------------------------------------------------------- raw layer
 
@@ -345,3 +346,51 @@ def refresh_with_retrain(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh, then retrain, evaluate, score and publish predictions and flat scores."""
     job = _refresh(spark, root)
     return job.retrain_and_score()
+
+
+# ------------------------------------------------------- landing and streams
+
+
+def dated_snapshot_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Write each feed's lines as dated CSV snapshots; one row per snapshot written."""
+    cases, coverage = line_tables(spark, root)
+    lines = cases.withColumnRenamed("cases", "value").unionByName(
+        coverage.withColumnRenamed("coverage", "value")
+    )
+    return landing.land_snapshots(lines, f"{run_folder(spark, 'snapshots')}/landing")
+
+
+def _landed_files(spark: SparkSession, root: str) -> str:
+    """Land every line table file as its own CSV, at its own path, in a new folder."""
+    cases, coverage = line_tables(spark, root)
+    lines = cases.withColumnRenamed("cases", "value").unionByName(
+        coverage.withColumnRenamed("coverage", "value")
+    )
+    folder = f"{run_folder(spark, 'stream')}"
+    landing.land_files(lines, f"{folder}/landed-files")
+    return folder
+
+
+def raw_stream_load(spark: SparkSession, root: str) -> DataFrame:
+    """Both feeds loaded by one file stream, each file once."""
+    folder = _landed_files(spark, root)
+    return raw_stream.run_raw_load(spark, f"{folder}/landed-files", f"{folder}/raw", f"{folder}/checkpoint")
+
+
+def stream_restart_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """The stream load stopped after its first batch and resumed from its checkpoint."""
+    folder = _landed_files(spark, root)
+    return raw_stream.run_with_restart(
+        spark, f"{folder}/landed-files", f"{folder}/raw", f"{folder}/checkpoint"
+    )
+
+
+def scores_stream_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Newest valid logged score per country-year, kept by a streaming upsert."""
+    log_path = f"{root.rstrip('/')}/prediction_log.parquet"
+    schema = spark.read.parquet(log_path).schema
+    folder = run_folder(spark, "scores-stream")
+    scores_stream.start_scores_upsert(
+        spark, root, schema, f"{folder}/latest", f"{folder}/checkpoint", file_pattern="prediction_log.parquet"
+    ).awaitTermination()
+    return scores_stream.current_scores(spark, f"{folder}/latest")

@@ -395,3 +395,50 @@ UNSEEN_SCORING_COUNTRIES = "WITH sc AS (" + RISK_SCORING_SET + "), tr AS (" + RI
 SELECT DISTINCT country_code, country_name, year FROM sc
 WHERE country_code NOT IN (SELECT country_code FROM tr)
 """
+
+# Both feeds' raw rows with feed and file path, as the stream and incremental loads produce them.
+RAW_ROWS = "WITH " + WAREHOUSE_CTES + """,
+rows AS (
+  SELECT 'cases' AS feed, file_path, entity, code, TRY_CAST(trim(year) AS INTEGER) AS year,
+         CAST(NULL AS VARCHAR) AS antigen,
+         COALESCE(CAST(TRY_CAST(NULLIF(trim(replace(cases, ',', '')), '') AS DECIMAL(38,0)) AS BIGINT), 0)
+           AS measles_cases,
+         CAST(NULL AS DECIMAL(38,4)) AS coverage_pct
+  FROM case_lines WHERE file_path LIKE '%measles_cases_%' AND file_path LIKE '%.csv'
+  UNION ALL
+  SELECT 'coverage', file_path, entity, code, TRY_CAST(trim(year) AS INTEGER),
+         upper(regexp_extract(file_path, 'measles_coverage_(mcv[12])[_.]', 1)),
+         CAST(NULL AS BIGINT),
+         TRY_CAST(NULLIF(trim(replace(coverage, ',', '')), '') AS DECIMAL(38,4))
+  FROM coverage_lines
+  WHERE file_path LIKE '%.csv' AND regexp_matches(file_path, 'measles_coverage_mcv[12][_.]')
+)
+"""
+
+RAW_STREAM_LOAD = RAW_ROWS + "SELECT * FROM rows"
+
+INCREMENTAL_RAW_LOAD = RAW_ROWS + """
+SELECT * FROM rows WHERE file_path NOT IN (SELECT path FROM load_checkpoint)
+"""
+
+CHECKPOINT_UPDATE = "WITH routed AS (" + FEED_FILE_ROUTING + """),
+counts AS (
+  SELECT file_path AS path, count(*) AS lines FROM
+    (SELECT file_path FROM case_lines UNION ALL SELECT file_path FROM coverage_lines) GROUP BY file_path
+)
+SELECT path, loaded_at, rows_loaded FROM load_checkpoint
+UNION ALL
+SELECT r.path, NULL AS loaded_at, COALESCE(c.lines, 0) AS rows_loaded
+FROM routed r LEFT JOIN counts c USING (path)
+WHERE r.feed IS NOT NULL AND r.path NOT IN (SELECT path FROM load_checkpoint)
+"""
+
+DATED_SNAPSHOT_LANDING = "WITH routed AS (" + FEED_FILE_ROUTING.replace("FROM landing_objects", """FROM (
+  SELECT file_path AS path, NULL AS size_bytes, NULL AS modified_at FROM case_lines
+  UNION ALL SELECT file_path, NULL, NULL FROM coverage_lines)""") + """)
+SELECT feed, antigen, run_date,
+  CASE WHEN feed = 'cases' THEN 'cases/measles_cases_' || run_date || '.csv'
+       ELSE 'coverage/run_date=' || run_date || '/measles_coverage_' || lower(antigen) || '.csv' END AS path,
+  count(*) AS lines
+FROM routed WHERE feed IS NOT NULL GROUP BY ALL
+"""

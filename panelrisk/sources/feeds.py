@@ -10,7 +10,7 @@ which run as narrow projections on the executors (no shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,6 +19,16 @@ from panelrisk.functions import parsing as P
 # Positional schema of a landed CSV: header names play no part.
 LINE_FIELDS = ("entity", "code", "year", "value")
 LINE_SCHEMA = StructType([StructField(f, StringType()) for f in LINE_FIELDS])
+# CSV dialect of landed files: comma separated, '"' quoting with doubled
+# quotes inside, one header row, fields may span lines, spaces kept as written.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 RAW_CASES_COLUMNS = ("entity", "code", "year", "measles_cases")
 RAW_COVERAGE_COLUMNS = ("entity", "code", "year", "antigen", "coverage_pct")
@@ -36,7 +46,7 @@ def scan_feed(spark: SparkSession, prefix: str, value_name: str = "value") -> Da
     """
     df = (
         spark.read.schema(LINE_SCHEMA)
-        .option("header", True)
+        .options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
@@ -48,6 +58,13 @@ def scan_feed(spark: SparkSession, prefix: str, value_name: str = "value") -> Da
     )
 
 
+def relative_path(path: str | Column, root: str) -> Column:
+    """The part of a file URI after `root` (e.g. 'file:/data/land/a/b.csv' -> 'a/b.csv')."""
+    marker = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    p = F.col(path) if isinstance(path, str) else path
+    return F.substring(p, F.instr(p, marker) + F.lit(len(marker)), F.lit(1 << 30))
+
+
 def route_objects(listing: DataFrame, path_col: str = "path") -> DataFrame:
     """Tag each listed object with its feed, coverage dose and run date.
 

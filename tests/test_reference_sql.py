@@ -44,6 +44,11 @@ PAIRS = {
     "model_disagreement": (jobs.model_disagreement, R.MODEL_DISAGREEMENT),
     "model_score_summary": (jobs.model_score_summary, R.MODEL_SCORE_SUMMARY),
     "prediction_json_quarantine": (jobs.prediction_json_quarantine, R.PREDICTION_JSON_QUARANTINE),
+    "raw_stream_load": (jobs.raw_stream_load, R.RAW_STREAM_LOAD),
+    "stream_restart_recovery": (jobs.stream_restart_recovery, R.RAW_STREAM_LOAD),
+    "incremental_raw_load": (jobs.incremental_raw_load, R.INCREMENTAL_RAW_LOAD),
+    "scores_stream_flatten": (jobs.scores_stream_flatten, R.LATEST_LOGGED_SCORES),
+    "dated_snapshot_landing": (jobs.dated_snapshot_landing, R.DATED_SNAPSHOT_LANDING),
 }
 
 FOLDERS = [os.environ.get("PANELRISK_TEST_SF", "sf0.01"), "odd"]
