@@ -46,13 +46,18 @@ def align_coverage_cases(fact_coverage: DataFrame, fact_cases: DataFrame) -> Dat
 
 
 def with_panel_bounds(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Add ``<col>_lo`` / ``<col>_hi`` holding the whole-table extremes of each column."""
-    out = df
+    """Add ``<col>_lo`` / ``<col>_hi`` holding the whole-table extremes of each column.
+
+    All extremes come from one aggregation, evaluated once as a single
+    scalar subquery whose struct result every task receives.
+    """
+    aggs = []
+    for c in cols:
+        aggs += [F.min(c).alias(f"{c}_lo"), F.max(c).alias(f"{c}_hi")]
+    out = df.withColumn("_bounds", df.select(F.struct(*aggs)).scalar())
     for c in cols:
-        out = out.withColumn(f"{c}_lo", df.select(F.min(c)).scalar()).withColumn(
-            f"{c}_hi", df.select(F.max(c)).scalar()
-        )
-    return out
+        out = out.withColumn(f"{c}_lo", F.col(f"_bounds.{c}_lo")).withColumn(f"{c}_hi", F.col(f"_bounds.{c}_hi"))
+    return out.drop("_bounds")
 
 
 def score_rows(base: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
