@@ -292,7 +292,7 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 def train_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit the classifier on the training part and save it, replacing the previous one."""
-    train_rows = _part(_split(spark, root), "train")
+    train_rows = model.materialise(_part(_split(spark, root), "train"))
     model.train(train_rows, model_path(spark))
     return model.training_summary(train_rows)
 
