@@ -93,6 +93,11 @@ def multi_name_countries(spark: SparkSession, root: str) -> DataFrame:
     return star.multi_name_countries(build(spark, root).dim_country)
 
 
+def dose_order_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Country-years whose second-dose coverage exceeds the first dose."""
+    return quality.dose_order_violations(build(spark, root).fact_coverage)
+
+
 def unnamed_staged_rows(spark: SparkSession, root: str) -> DataFrame:
     wh = build(spark, root)
     return quality.unnamed_staged_rows(wh.stg_cases, wh.stg_coverage)

@@ -126,12 +126,16 @@ class BadFeedValues(ValueError):
     """Raised when landed files hold values that are not numbers."""
 
 
-def require_clean_values(profile: DataFrame) -> None:
-    """Fail the load when any file has unparseable values (one small aggregate)."""
-    bad = profile.agg(F.sum("bad_value").alias("bad"), F.count_if(F.col("bad_value") > 0).alias("files"))
-    row = bad.first()
-    if row is not None and (row["bad"] or 0) > 0:
-        raise BadFeedValues(f"{row['bad']} unparseable values in {row['files']} landed files")
+def require_clean_values(lines: DataFrame, value_col: str) -> None:
+    """Fail the load when any line holds a value that is not a number.
+
+    A filtered count: one pass over the lines with no shuffle.
+    """
+    bad = lines.where(P.is_bad_number(value_col)).agg(
+        F.count(F.lit(1)).alias("values"), F.countDistinct("file_path").alias("files")
+    ).first()
+    if bad["values"]:
+        raise BadFeedValues(f"{bad['values']} unparseable values in {bad['files']} landed files")
 
 
 def unnamed_staged_rows(stg_cases: DataFrame, stg_coverage: DataFrame) -> DataFrame:
@@ -163,3 +167,17 @@ def code_variant_report(codes: DataFrame, code_col: str = "code") -> DataFrame:
         .agg(F.sort_array(F.collect_set("form")).alias("variants"), F.sum("n").cast("bigint").alias("lines"))
         .where(F.size("variants") >= 2)
     )
+
+
+def dose_order_violations(fact_coverage: DataFrame) -> DataFrame:
+    """Country-years reporting more second-dose than first-dose coverage.
+
+    The second dose is given after the first, so a higher second-dose share
+    usually means a data-entry or denominator error in one of the feeds.
+    """
+    return fact_coverage.where(
+        F.col("measles_coverage_mcv2_pct") > F.col("measles_coverage_mcv1_pct")
+    ).select(
+        "country_code", "country_name", "year", "measles_coverage_mcv1_pct", "measles_coverage_mcv2_pct",
+        (F.col("measles_coverage_mcv2_pct") - F.col("measles_coverage_mcv1_pct")).alias("excess_pct"),
+    )

@@ -442,3 +442,9 @@ SELECT feed, antigen, run_date,
   count(*) AS lines
 FROM routed WHERE feed IS NOT NULL GROUP BY ALL
 """
+
+DOSE_ORDER_VIOLATIONS = "WITH " + WAREHOUSE_CTES + """
+SELECT country_code, country_name, year, measles_coverage_mcv1_pct, measles_coverage_mcv2_pct,
+       measles_coverage_mcv2_pct - measles_coverage_mcv1_pct AS excess_pct
+FROM fact_coverage WHERE measles_coverage_mcv2_pct > measles_coverage_mcv1_pct
+"""

@@ -19,6 +19,7 @@ PAIRS = {
     "raw_coverage_load": (jobs.raw_coverage_load, R.RAW_COVERAGE_LOAD),
     "multi_name_countries": (jobs.multi_name_countries, R.MULTI_NAME_COUNTRIES),
     "unnamed_staged_rows": (jobs.unnamed_staged_rows, R.UNNAMED_STAGED_ROWS),
+    "dose_order_violations": (jobs.dose_order_violations, R.DOSE_ORDER_VIOLATIONS),
     "country_year_risk": (jobs.country_year_risk, R.COUNTRY_YEAR_RISK),
     "risk_band_summary": (jobs.risk_band_summary, R.RISK_BAND_SUMMARY),
     "highest_risk_per_year": (jobs.highest_risk_per_year, R.HIGHEST_RISK_PER_YEAR),

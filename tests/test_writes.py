@@ -121,3 +121,17 @@ def test_evaluation_supports_match_test_part(spark, root):
     test = split.where("split = 'test'")
     assert metrics[1]["support"] == test.where("high_risk_next_year = 1").count()
     assert metrics[0]["support"] == test.where("high_risk_next_year = 0").count()
+
+
+def test_bad_value_fails_the_load(spark, root):
+    store = ingest.LoadStore(spark, _folder(spark, "badload"))
+    cases, coverage = line_tables(spark, root)
+    # A made-up corrupted count in one new file.
+    broken = cases.limit(3).withColumn("file_path", F.lit("x/cases/measles_cases_20300105.csv")).withColumn(
+        "cases", F.lit("12a")
+    )
+    from panelrisk.operators.quality import BadFeedValues
+
+    with pytest.raises(BadFeedValues):
+        store.load_new(broken, coverage.limit(0))
+    assert store.checkpoint().count() == 0
