@@ -318,10 +318,9 @@ def batch_predictions(spark: SparkSession, root: str) -> DataFrame:
     """
     fitted = _saved_or_trained(spark, root)
     preds = model.predict(fitted, build(spark, root).scoring)
-    name = Publisher(spark, f"{shared_dir(spark)}/warehouse").table(
-        preds, "MART", "mart_measles_risk_predictions"
-    )
-    return spark.table(name)
+    publisher = Publisher(spark, f"{run_folder(spark, 'predictions')}/warehouse")
+    publisher.table(preds, "MART", "mart_measles_risk_predictions")
+    return spark.read.parquet(publisher.table_path("MART", "mart_measles_risk_predictions"))
 
 
 # ----------------------------------------------------------- refreshes

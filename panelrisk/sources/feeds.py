@@ -20,12 +20,13 @@ from panelrisk.functions import parsing as P
 LINE_FIELDS = ("entity", "code", "year", "value")
 LINE_SCHEMA = StructType([StructField(f, StringType()) for f in LINE_FIELDS])
 # CSV dialect of landed files: comma separated, '"' quoting with doubled
-# quotes inside, one header row, fields may span lines, spaces kept as written.
+# quotes inside, one header row, spaces kept as written. Lines do not span
+# records, so large files split across tasks; pass multi_line=True to a
+# reader for feeds whose quoted fields hold line breaks.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -38,7 +39,9 @@ RAW_ROW_COLUMNS = (
 )
 
 
-def scan_feed(spark: SparkSession, prefix: str, value_name: str = "value") -> DataFrame:
+def scan_feed(
+    spark: SparkSession, prefix: str, value_name: str = "value", multi_line: bool = False
+) -> DataFrame:
     """Read every CSV under `prefix`, binding the first four fields by position.
 
     Header names are ignored, extra fields are dropped, empty fields are null;
@@ -47,6 +50,7 @@ def scan_feed(spark: SparkSession, prefix: str, value_name: str = "value") -> Da
     df = (
         spark.read.schema(LINE_SCHEMA)
         .options(**CSV_OPTIONS)
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")

@@ -22,9 +22,13 @@ from panelrisk.sources import feeds
 # Files older than this, relative to the newest, would be skipped by the
 # file source; late copies keep their old stamps, so the window is wide.
 MAX_FILE_AGE = "36500d"
+# Files per micro-batch: bounds each batch when a large backlog has landed.
+FILES_PER_BATCH = 1000
 
 
-def raw_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def raw_line_stream(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """Typed rows of every landed feed file, as a streaming DataFrame."""
     reader = (
         spark.readStream.schema(feeds.LINE_SCHEMA)
@@ -46,7 +50,7 @@ def start_raw_load(
     landing: str,
     sink: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the load; it stops by itself once all available files are in."""
     return (
