@@ -69,6 +69,25 @@ def relative_path(path: str | Column, root: str) -> Column:
     return F.substring(p, F.instr(p, marker) + F.lit(len(marker)), F.lit(1 << 30))
 
 
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The object listing of a landing folder: path (relative to `root`), size and modified time.
+
+    Uses the binary-file source with only its metadata columns selected, so
+    file contents are never read; listing runs as a distributed job.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+    return files.select(
+        relative_path("path", root).alias("path"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
 def route_objects(listing: DataFrame, path_col: str = "path") -> DataFrame:
     """Tag each listed object with its feed, coverage dose and run date.
 

@@ -10,6 +10,7 @@ while other dates accumulate. The moves touch file metadata only.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,26 @@ def snapshot_path(feed, antigen, run_date):
     )
 
 
+def utc_run_date(now: dt.datetime | None = None) -> str:
+    """Today's run date in UTC as 'YYYYMMDD', fixed once per run on the driver."""
+    return (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y%m%d")
+
+
+def land_download(lines: DataFrame, root: str, feed: str, antigen: str | None = None,
+                  run_date: str | None = None) -> DataFrame:
+    """Land freshly downloaded lines of one feed (and dose) as today's snapshot.
+
+    `lines` holds (entity, code, year, value); the run date defaults to the
+    current UTC day, so a rerun on the same day replaces that snapshot.
+    """
+    run_date = run_date or utc_run_date()
+    name = (
+        f"download/cases/measles_cases_{run_date}.csv" if feed == "cases"
+        else f"download/coverage/run_date={run_date}/measles_coverage_{antigen.lower()}.csv"
+    )
+    return land_snapshots(lines.withColumn("file_path", F.lit(name)), root)
+
+
 def land_snapshots(lines: DataFrame, root: str, value_col: str = "value") -> DataFrame:
     """Write the lines of each feed, dose and run date as one dated CSV snapshot.
 

@@ -135,3 +135,23 @@ def test_bad_value_fails_the_load(spark, root):
     with pytest.raises(BadFeedValues):
         store.load_new(broken, coverage.limit(0))
     assert store.checkpoint().count() == 0
+
+
+def test_download_landing_and_listing(spark, root):
+    folder = _folder(spark, "download")
+    # Made-up downloaded lines of the first-dose feed.
+    lines = spark.createDataFrame(
+        [("Alpha", "AAA", "2020", "91.5"), ("Beta, the", " BBB", "2020", None)],
+        "entity string, code string, year string, value string",
+    )
+    out = landing.land_download(lines, folder, "coverage", "MCV1", run_date="20240105").collect()
+    assert [(r["feed"], r["antigen"], r["run_date"], r["path"], r["lines"]) for r in out] == [
+        ("coverage", "MCV1", "20240105", "coverage/run_date=20240105/measles_coverage_mcv1.csv", 2)
+    ]
+    listing = feeds.list_objects(spark, folder).collect()
+    assert [r["path"] for r in listing] == ["coverage/run_date=20240105/measles_coverage_mcv1.csv"]
+    manifest = feeds.manifest(feeds.list_objects(spark, folder)).collect()
+    assert manifest[0]["dataset"] == "coverage" and manifest[0]["run_date"] == "20240105"
+    back = feeds.scan_feed(spark, folder).orderBy("entity").collect()
+    assert [(r["entity"], r["code"], r["value"]) for r in back] == [("Alpha", "AAA", "91.5"), ("Beta, the", " BBB", None)]
+    assert len(landing.utc_run_date()) == 8
