@@ -235,7 +235,7 @@ def prediction_json_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Logged outputs set aside as missing, unreadable, incomplete or inconsistent."""
     bad = logged.quarantine(read_table(spark, root, "prediction_log"))
     path = f"{run_folder(spark, 'quarantine')}/prediction_quarantine"
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -3,12 +3,13 @@
 Each layer is a database named after it (upper-cased, no prefix), created
 if missing with its files under the warehouse folder. Views are stored SQL
 over stored tables or views, so they always show current data; tables are
-replaced, never appended, on republish, and live at an explicit path under
-the warehouse folder so that every run's files stay where the run put them.
+replaced, never appended, on republish: each publish writes a new version
+folder under the warehouse folder and repoints the catalog entry at it.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ class Publisher:
     spark: SparkSession
     warehouse: str
     published: list[tuple[str, str, str]] = field(default_factory=list)
+    paths: dict[tuple[str, str], str] = field(default_factory=dict)
 
     def ensure_layer(self, layer: str) -> str:
         layer = layer.upper()
@@ -28,12 +30,19 @@ class Publisher:
         return layer
 
     def table_path(self, layer: str, name: str) -> str:
-        return f"{self.warehouse}/{layer.lower()}/{name}"
+        """Where the current version of `layer.name` published here lives."""
+        return self.paths[(layer.upper(), name)]
 
     def table(self, df: DataFrame, layer: str, name: str) -> str:
-        """Replace `layer.name` with the rows of `df`; returns the qualified name."""
+        """Replace `layer.name` with the rows of `df`; returns the qualified name.
+
+        Each publish writes a new version folder and repoints the catalog
+        entry at it; earlier versions stay on storage untouched.
+        """
         layer = self.ensure_layer(layer)
-        df.write.mode("overwrite").option("path", self.table_path(layer, name)).saveAsTable(f"{layer}.{name}")
+        path = f"{self.warehouse}/{layer.lower()}/{name}/v-{uuid.uuid4().hex[:12]}"
+        df.write.mode("overwrite").option("path", path).saveAsTable(f"{layer}.{name}")
+        self.paths[(layer, name)] = path
         self._record(name, layer, "table")
         return f"{layer}.{name}"
 

@@ -1,6 +1,5 @@
 """Jobs that write: load-once ingest, snapshot landing, refresh, publish, model."""
 
-import os
 import uuid
 
 import pytest
@@ -108,11 +107,13 @@ def test_model_contracts(spark, root):
     bad = split.where("split = 'train'").drop("split").withColumn(
         "high_risk_next_year", F.when(F.col("year") == 2010, F.lit(2)).otherwise(F.col("high_risk_next_year"))
     )
-    stamp = os.path.getmtime(path.replace("file:", "")) if os.path.exists(path.replace("file:", "")) else None
+    versions = spark.read.parquet(f"{path}/registry").count()
     with pytest.raises(model.InvalidLabels):
         model.train(bad, path)
-    if stamp is not None:
-        assert os.path.getmtime(path.replace("file:", "")) == stamp
+    assert spark.read.parquet(f"{path}/registry").count() == versions
+    model.train(split.where("split = 'train'").drop("split"), path)
+    assert spark.read.parquet(f"{path}/registry").count() == versions + 1
+    assert model.load(path).stages[-1].featureImportances.size == fitted.stages[-1].featureImportances.size
 
 
 def test_evaluation_supports_match_test_part(spark, root):
