@@ -156,3 +156,41 @@ def test_download_landing_and_listing(spark, root):
     back = feeds.scan_feed(spark, folder).orderBy("entity").collect()
     assert [(r["entity"], r["code"], r["value"]) for r in back] == [("Alpha", "AAA", "91.5"), ("Beta, the", " BBB", None)]
     assert len(landing.utc_run_date()) == 8
+
+
+REFRESH_SQL = {
+    "raw_cases": "RAW_CASES_LOAD",
+    "raw_coverage": "RAW_COVERAGE_LOAD",
+    "stg_measles_cases": "CLEAN_CASES",
+    "stg_measles_coverage": "CLEAN_COVERAGE",
+    "dim_country": "DIM_COUNTRY",
+    "fact_measles_cases": "FACT_CASES",
+    "fact_measles_coverage": "FACT_COVERAGE",
+    "mart_measles_country_year_risk": "COUNTRY_YEAR_RISK",
+    "mart_measles_risk_training": "RISK_TRAINING_SET",
+    "mart_measles_risk_scoring": "RISK_SCORING_SET",
+    "check_report": "CHECK_REPORT",
+}
+
+
+def test_refresh_counts_match_reference_sql(spark):
+    from panelrisk.operators import reference_sql
+    from tests.oracle import duck
+
+    root = data_dir("odd")
+    con = duck(root)
+    got = {r["output"]: r["rows"] for r in jobs.refresh_with_retrain(spark, root).collect()}
+    for output, const in REFRESH_SQL.items():
+        want = con.sql(f"SELECT count(*) FROM ({getattr(reference_sql, const)})").fetchall()[0][0]
+        assert got[output] == want, output
+    scoring = got["mart_measles_risk_scoring"]
+    assert got["model_metrics"] == 2 and got["feature_importance"] == 10
+    assert got["mart_measles_risk_predictions"] == scoring and got["mart_measles_risk_scores"] == scoring
+    assert len(got) == 15
+    published = {(r["name"], r["layer"], r["kind"]) for r in jobs.layered_publish(spark, root).collect()}
+    assert published == {
+        ("stg_measles_cases", "STAGE", "view"), ("stg_measles_coverage", "STAGE", "view"),
+        ("dim_country", "CORE", "view"), ("fact_measles_cases", "CORE", "table"),
+        ("fact_measles_coverage", "CORE", "table"), ("mart_measles_country_year_risk", "MART", "table"),
+        ("mart_measles_risk_training", "MART", "table"), ("mart_measles_risk_scoring", "MART", "table"),
+    }
