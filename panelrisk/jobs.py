@@ -134,6 +134,11 @@ def coverage_shortfall_by_year(spark: SparkSession, root: str) -> DataFrame:
     return risk.coverage_shortfall_by_year(build(spark, root).country_year_risk)
 
 
+def coverage_above_target_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, years at the first-dose target and the longest consecutive run of them."""
+    return risk.coverage_above_target_streaks(build(spark, root).fact_coverage)
+
+
 # ---------------------------------------------------------- feature marts
 
 
@@ -251,6 +256,11 @@ def model_score_summary(spark: SparkSession, root: str) -> DataFrame:
     return logged.model_score_summary(_scores(spark, root))
 
 
+def model_drift_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and scored year, the high-risk share and its drift over years and models."""
+    return logged.model_drift_by_year(_scores(spark, root))
+
+
 def logged_prediction_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return logged.logged_prediction_evaluation(_scores(spark, root), build(spark, root).training)
 

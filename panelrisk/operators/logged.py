@@ -8,7 +8,7 @@ drift, and measure logged predictions against the training labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions import predictions as PJ
@@ -160,3 +160,43 @@ def unscored_latest_rows(scoring: DataFrame, latest: DataFrame) -> DataFrame:
     return (
         scoring.select(*KEY).distinct().join(scored, ["country_code", "year"], "left_anti").select(*KEY)
     )
+
+
+def model_drift_by_year(scores: DataFrame) -> DataFrame:
+    """Per model and scored year: calls, valid calls, share and mean probability of high
+    risk, the change of that share since the model's previous scored year, and its gap to
+    the share over all models in the same year.
+
+    One partial aggregation reduces the log to a row per model and year
+    (models times years, independent of the number of calls); the two
+    windows then run over that small result.
+    """
+    valid = F.col("predicted_class").isNotNull()
+    per = scores.groupBy("model_name", "year").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(valid).alias("valid_calls"),
+        F.count_if(F.col("predicted_class") == 1).alias("_high"),
+        F.avg(F.when(valid, F.col("prob_high_risk"))).alias("mean_prob_high"),
+    )
+    share = F.try_divide(F.col("_high").cast("double"), F.col("valid_calls").cast("double"))
+    # Calls without a year form their own group and have no previous year.
+    by_model = Window.partitionBy("model_name", F.col("year").isNull()).orderBy("year")
+    by_year = Window.partitionBy("year")
+    panel = F.try_divide(
+        F.sum("_high").over(by_year).cast("double"), F.sum("valid_calls").over(by_year).cast("double")
+    )
+    return (
+        per.withColumn("high_share", share)
+        .withColumn("all_models_high_share", panel)
+        .select(
+            "model_name",
+            "year",
+            "calls",
+            "valid_calls",
+            "high_share",
+            "mean_prob_high",
+            (F.col("high_share") - F.lag("high_share").over(by_model)).alias("high_share_change"),
+            "all_models_high_share",
+            (F.col("high_share") - F.col("all_models_high_share")).alias("gap_to_all_models"),
+        )
+    )

@@ -448,3 +448,67 @@ SELECT country_code, country_name, year, measles_coverage_mcv1_pct, measles_cove
        measles_coverage_mcv2_pct - measles_coverage_mcv1_pct AS excess_pct
 FROM fact_coverage WHERE measles_coverage_mcv2_pct > measles_coverage_mcv1_pct
 """
+
+# Runs are found from their ends: a run starts at an at-target year whose
+# previous year is not at target, and ends at the first such year whose next
+# year is not.
+COVERAGE_ABOVE_TARGET_STREAKS = "WITH " + WAREHOUSE_CTES + """,
+hits AS (SELECT country_code, country_name, year FROM fact_coverage WHERE measles_coverage_mcv1_pct >= 95),
+starts AS (
+  SELECT a.* FROM hits a WHERE NOT EXISTS (
+    SELECT 1 FROM hits b WHERE b.country_code IS NOT DISTINCT FROM a.country_code
+      AND b.country_name IS NOT DISTINCT FROM a.country_name AND b.year = a.year - 1)
+),
+ends AS (
+  SELECT a.* FROM hits a WHERE NOT EXISTS (
+    SELECT 1 FROM hits b WHERE b.country_code IS NOT DISTINCT FROM a.country_code
+      AND b.country_name IS NOT DISTINCT FROM a.country_name AND b.year = a.year + 1)
+),
+runs AS (
+  SELECT s.country_code, s.country_name, s.year AS first_year, min(e.year) AS last_year
+  FROM starts s JOIN ends e ON e.country_code IS NOT DISTINCT FROM s.country_code
+    AND e.country_name IS NOT DISTINCT FROM s.country_name AND e.year >= s.year
+  GROUP BY ALL
+),
+best AS (
+  SELECT *, last_year - first_year + 1 AS len,
+    row_number() OVER (PARTITION BY country_code, country_name ORDER BY last_year - first_year DESC, first_year)
+      AS rn
+  FROM runs
+),
+per AS (
+  SELECT country_code, country_name, count(measles_coverage_mcv1_pct) AS reported_years,
+         count(*) FILTER (WHERE measles_coverage_mcv1_pct >= 95) AS years_at_target
+  FROM fact_coverage GROUP BY ALL
+)
+SELECT p.country_code, p.country_name, p.reported_years, p.years_at_target,
+       COALESCE(b.len, 0) AS longest_streak, b.first_year AS streak_first_year, b.last_year AS streak_last_year
+FROM per p LEFT JOIN best b ON b.rn = 1 AND b.country_code IS NOT DISTINCT FROM p.country_code
+  AND b.country_name IS NOT DISTINCT FROM p.country_name
+"""
+
+MODEL_DRIFT_BY_YEAR = "WITH s AS (" + RISK_SCORES_VIEW + """),
+per AS (
+  SELECT model_name, year, count(*) AS calls, count(predicted_class) AS valid_calls,
+         count(*) FILTER (WHERE predicted_class = 1) AS high,
+         avg(prob_high_risk) FILTER (WHERE predicted_class IS NOT NULL) AS mean_prob_high
+  FROM s GROUP BY model_name, year
+),
+y AS (SELECT year, sum(high) AS h, sum(valid_calls) AS v FROM per GROUP BY year),
+sh AS (
+  SELECT per.*, CASE WHEN valid_calls > 0 THEN high / valid_calls END AS high_share,
+         CASE WHEN y.v > 0 THEN y.h / y.v END AS all_models_high_share
+  FROM per JOIN y ON y.year IS NOT DISTINCT FROM per.year
+),
+prev AS (
+  SELECT a.model_name, a.year, max(b.year) AS prev_year
+  FROM sh a JOIN sh b ON b.model_name IS NOT DISTINCT FROM a.model_name AND b.year < a.year
+  GROUP BY ALL
+)
+SELECT sh.model_name, sh.year, sh.calls, sh.valid_calls, sh.high_share, sh.mean_prob_high,
+       sh.high_share - pv.high_share AS high_share_change,
+       sh.all_models_high_share, sh.high_share - sh.all_models_high_share AS gap_to_all_models
+FROM sh
+LEFT JOIN prev ON prev.model_name IS NOT DISTINCT FROM sh.model_name AND prev.year = sh.year
+LEFT JOIN sh pv ON pv.model_name IS NOT DISTINCT FROM sh.model_name AND pv.year = prev.prev_year
+"""

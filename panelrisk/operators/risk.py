@@ -198,3 +198,47 @@ def coverage_shortfall_by_year(risk: DataFrame) -> DataFrame:
         ).alias("below_target"),
         F.avg(F.col("coverage_gap_vs_95").cast("double")).alias("mean_gap"),
     )
+
+
+def coverage_above_target_streaks(fact_coverage: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Per country and name: years of first-dose coverage at or above the target, and the
+    longest run of consecutive such years (the earliest run on ties).
+
+    A year breaks a run when it is missing from the panel, has no first-dose
+    value, or falls short of the target. Gaps and islands: along a country's
+    years, the running count of at-target years grows by one per year inside
+    a run, so ``year - running count`` is constant on a run and changes across
+    a break. The window, the per-run aggregation and the per-country pick all
+    group by the country first, so they share one shuffle; a country has one
+    row per year, so no window partition grows with the panel.
+    """
+    key = ["country_code", "country_name"]
+    mcv1 = F.col("measles_coverage_mcv1_pct")
+    at = F.coalesce(mcv1 >= F.lit(rules.coverage_target), F.lit(False))
+    w = Window.partitionBy(*key).orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = fact_coverage.select(*key, "year", mcv1.isNotNull().alias("_reported"), at.alias("_at")).withColumn(
+        "_run", F.when(F.col("_at"), F.col("year") - F.sum(F.col("_at").cast("int")).over(w))
+    )
+    runs = marked.groupBy(*key, "_run").agg(
+        F.count_if("_reported").alias("_reported"),
+        F.count_if("_at").alias("_len"),
+        F.min("year").alias("_first"),
+        F.max("year").alias("_last"),
+    )
+    # Longest run first, then the earliest start; the rows of non-target years have no run.
+    best = F.max_by(
+        F.struct(F.col("_len"), F.col("_first"), F.col("_last")),
+        F.when(F.col("_run").isNotNull(), F.struct(F.col("_len"), -F.col("_first"))),
+    )
+    return runs.groupBy(*key).agg(
+        F.sum("_reported").cast("bigint").alias("reported_years"),
+        F.sum("_len").cast("bigint").alias("years_at_target"),
+        best.alias("_best"),
+    ).select(
+        *key,
+        "reported_years",
+        "years_at_target",
+        F.coalesce(F.col("_best._len"), F.lit(0)).cast("bigint").alias("longest_streak"),
+        F.col("_best._first").alias("streak_first_year"),
+        F.col("_best._last").alias("streak_last_year"),
+    )

@@ -107,3 +107,47 @@ def test_staging_sql_matches_for_named_tables(spark):
     wh.raw_cases.createOrReplaceTempView("raw_cases_for_test")
     via_name = spark.sql(staging.stage_cases_sql("raw_cases_for_test"))
     assert sorted(via_name.collect()) == sorted(wh.stg_cases.collect())
+
+
+def _brute_streaks(rows, target=95):
+    """Longest run of consecutive years at target per key, earliest on ties, by enumeration."""
+    out = {}
+    keys = sorted({(c, n) for c, n, _, _ in rows}, key=str)
+    for key in keys:
+        vals = {y: v for c, n, y, v in rows if (c, n) == key}
+        hits = {y for y, v in vals.items() if v is not None and v >= target}
+        best = (0, None, None)
+        for start in sorted(hits):
+            end = start
+            while end + 1 in hits:
+                end += 1
+            if end - start + 1 > best[0]:
+                best = (end - start + 1, start, end)
+        out[key] = (sum(v is not None for v in vals.values()), len(hits), *best)
+    return out
+
+
+def test_coverage_streaks_match_enumeration(spark):
+    # A made-up coverage panel: a missing year, a null first dose, a value exactly on target,
+    # two runs of equal length, a country never at target and one with a null name.
+    d = Decimal
+    rows = [
+        ("AAA", "ALPHA", 2000, d("95")), ("AAA", "ALPHA", 2001, d("96.5")), ("AAA", "ALPHA", 2003, d("99")),
+        ("AAA", "ALPHA", 2004, d("97")), ("AAA", "ALPHA", 2005, d("94.9999")), ("AAA", "ALPHA", 2006, d("100")),
+        ("BBB", "BETA", 2000, d("80")), ("BBB", "BETA", 2001, None),
+        ("CCC", "GAMMA", 2000, d("98")), ("CCC", "GAMMA", 2001, None), ("CCC", "GAMMA", 2002, d("98")),
+        ("CCC", "GAMMA", 2003, d("98")), ("CCC", "GAMMA", 2004, d("98")),
+        ("DDD", None, 2010, d("99")), ("DDD", None, 2011, d("99")),
+        ("AAA", "ALPHA ISLANDS", 2001, d("120")),
+    ]
+    df = spark.createDataFrame(rows, "country_code string, country_name string, year int, "
+                                     "measles_coverage_mcv1_pct decimal(38,4)")
+    got = {
+        (r["country_code"], r["country_name"]): (
+            r["reported_years"], r["years_at_target"], r["longest_streak"], r["streak_first_year"],
+            r["streak_last_year"],
+        )
+        for r in risk.coverage_above_target_streaks(df).collect()
+    }
+    assert got == _brute_streaks(rows)
+    assert got[("AAA", "ALPHA")] == (6, 5, 2, 2000, 2001)

@@ -20,6 +20,7 @@ PAIRS = {
     "multi_name_countries": (jobs.multi_name_countries, R.MULTI_NAME_COUNTRIES),
     "unnamed_staged_rows": (jobs.unnamed_staged_rows, R.UNNAMED_STAGED_ROWS),
     "dose_order_violations": (jobs.dose_order_violations, R.DOSE_ORDER_VIOLATIONS),
+    "coverage_above_target_streaks": (jobs.coverage_above_target_streaks, R.COVERAGE_ABOVE_TARGET_STREAKS),
     "country_year_risk": (jobs.country_year_risk, R.COUNTRY_YEAR_RISK),
     "risk_band_summary": (jobs.risk_band_summary, R.RISK_BAND_SUMMARY),
     "highest_risk_per_year": (jobs.highest_risk_per_year, R.HIGHEST_RISK_PER_YEAR),
@@ -44,6 +45,7 @@ PAIRS = {
     "latest_logged_scores": (jobs.latest_logged_scores, R.LATEST_LOGGED_SCORES),
     "model_disagreement": (jobs.model_disagreement, R.MODEL_DISAGREEMENT),
     "model_score_summary": (jobs.model_score_summary, R.MODEL_SCORE_SUMMARY),
+    "model_drift_by_year": (jobs.model_drift_by_year, R.MODEL_DRIFT_BY_YEAR),
     "prediction_json_quarantine": (jobs.prediction_json_quarantine, R.PREDICTION_JSON_QUARANTINE),
     "raw_stream_load": (jobs.raw_stream_load, R.RAW_STREAM_LOAD),
     "stream_restart_recovery": (jobs.stream_restart_recovery, R.RAW_STREAM_LOAD),
