@@ -19,7 +19,7 @@ from panelrisk.operators import features, logged, model, quality, revisions, ris
 from panelrisk.plans.build import build, line_tables
 from panelrisk.plans.publish import Publisher
 from panelrisk.plans.refresh import MODEL_NAME, Refresh
-from panelrisk.session import read_table, run_folder, shared_dir
+from panelrisk.session import materialise, read_table, run_folder, shared_dir
 from panelrisk.sources import feeds, ingest, landing
 from panelrisk.streaming import raw_stream, scores_stream
 
@@ -307,7 +307,7 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 def train_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit the classifier on the training part and save it, replacing the previous one."""
-    train_rows = model.materialise(_part(_split(spark, root), "train"))
+    train_rows = materialise(_part(_split(spark, root), "train"))
     model.train(train_rows, model_path(spark))
     return model.training_summary(train_rows)
 

@@ -2,10 +2,10 @@
 
 Order: load new landed files once into the raw store; publish raw views
 over committed loads; staging and dimension as stored views; facts and
-marts as replaced tables (each mart reads the stored facts, so the raw
-data is aggregated once per refresh); then the data-check report. A second
-refresh over the same landed files loads nothing new and rewrites every
-table with the same rows.
+marts as replaced tables (the facts read checkpoints of the staged feeds and
+each mart reads the stored facts, so the raw data is aggregated once per
+refresh); then the data-check report. A second refresh over the same
+landed files loads nothing new and rewrites every table with the same rows.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.operators import features, model, quality, risk, staging, star
 from panelrisk.plans.publish import Publisher
+from panelrisk.session import materialise
 from panelrisk.settings import DEFAULT_RULES, RiskRules
 from panelrisk.sources.ingest import LoadStore
 
@@ -57,20 +58,23 @@ class Refresh:
         stg_cov = pub.view(staging.stage_coverage_sql(raw_cov, self.rules), "STAGE", "stg_measles_coverage")
         dim = pub.view(staging.dim_country_sql(stg_cov, stg_cases), "CORE", "dim_country")
 
-        fact_cases = pub.table(
-            star.fact_cases(spark.table(stg_cases), spark.table(dim)), "CORE", "fact_measles_cases"
-        )
-        fact_cov = pub.table(
-            star.fact_coverage(spark.table(stg_cov), spark.table(dim)), "CORE", "fact_measles_coverage"
-        )
-        fc, fv, d = spark.table(fact_cases), spark.table(fact_cov), spark.table(dim)
+        # The views stay the published definitions. This refresh reads each staged feed once
+        # into a checkpoint and builds the dimension, facts, checks and counts from those, so
+        # the raw lines are aggregated once per feed rather than once per downstream table.
+        sc = materialise(spark.table(stg_cases))
+        sv = materialise(spark.table(stg_cov))
+        d = materialise(staging.dim_country(spark, sv, sc))
+
+        fact_cases = pub.table(star.fact_cases(sc, d), "CORE", "fact_measles_cases")
+        fact_cov = pub.table(star.fact_coverage(sv, d), "CORE", "fact_measles_coverage")
+        fc, fv = spark.table(fact_cases), spark.table(fact_cov)
         risk_t = pub.table(risk.country_year_risk(fv, fc, self.rules), "MART", "mart_measles_country_year_risk")
         train_t = pub.table(features.training_set(fc, fv, d, self.rules), "MART", "mart_measles_risk_training")
         score_t = pub.table(features.scoring_set(fc, fv, d), "MART", "mart_measles_risk_scoring")
 
         tables = {
-            "stg_measles_cases": spark.table(stg_cases),
-            "stg_measles_coverage": spark.table(stg_cov),
+            "stg_measles_cases": sc,
+            "stg_measles_coverage": sv,
             "dim_country": d,
             "fact_measles_cases": fc,
             "fact_measles_coverage": fv,
@@ -81,8 +85,8 @@ class Refresh:
         self.counts = [
             ("raw_cases", spark.table(raw_cases)),
             ("raw_coverage", spark.table(raw_cov)),
-            ("stg_measles_cases", spark.table(stg_cases)),
-            ("stg_measles_coverage", spark.table(stg_cov)),
+            ("stg_measles_cases", sc),
+            ("stg_measles_coverage", sv),
             ("dim_country", d),
             ("fact_measles_cases", fc),
             ("fact_measles_coverage", fv),

@@ -38,3 +38,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of `df` in the shared folder.
+
+    Cuts the lineage back to the raw lines, so a result read by several
+    later steps is computed once, and the data survives the loss of an
+    executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
