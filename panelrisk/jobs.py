@@ -134,6 +134,11 @@ def coverage_shortfall_by_year(spark: SparkSession, root: str) -> DataFrame:
     return risk.coverage_shortfall_by_year(build(spark, root).country_year_risk)
 
 
+def dose_dropout_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, the drop from first- to second-dose coverage among countries reporting both."""
+    return risk.dose_dropout_by_year(build(spark, root).fact_coverage)
+
+
 def coverage_above_target_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Per country, years at the first-dose target and the longest consecutive run of them."""
     return risk.coverage_above_target_streaks(build(spark, root).fact_coverage)

@@ -242,3 +242,26 @@ def coverage_above_target_streaks(fact_coverage: DataFrame, rules: RiskRules = D
         F.col("_best._first").alias("streak_first_year"),
         F.col("_best._last").alias("streak_last_year"),
     )
+
+
+def dose_dropout_by_year(fact_coverage: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Per year, over countries reporting both doses: how many, the mean drop from first to
+    second dose in points, how many lose ten points or more, and how many reach the target
+    with the second dose.
+
+    The drop between doses shows children who start but do not finish the
+    schedule. One grouped aggregation with map-side partial aggregation; the
+    result has one row per year.
+    """
+    mcv1, mcv2 = F.col("measles_coverage_mcv1_pct"), F.col("measles_coverage_mcv2_pct")
+    drop = mcv1 - mcv2
+    return (
+        fact_coverage.where(mcv1.isNotNull() & mcv2.isNotNull())
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("countries"),
+            F.avg(drop.cast("double")).alias("mean_drop_pct"),
+            F.count_if(drop >= 10).alias("countries_dropping_10_or_more"),
+            F.count_if(mcv2 >= rules.coverage_target).alias("second_dose_at_target"),
+        )
+    )

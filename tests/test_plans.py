@@ -15,7 +15,8 @@ from tests.oracle import data_dir
 READ_ONLY = [
     "raw_cases_load", "raw_coverage_load", "clean_cases", "clean_coverage", "dim_country",
     "fact_cases", "fact_coverage", "multi_name_countries", "unnamed_staged_rows",
-    "dose_order_violations", "coverage_above_target_streaks", "feed_line_profile",
+    "dose_order_violations", "dose_dropout_by_year", "coverage_above_target_streaks",
+    "feed_line_profile",
     "code_variant_report", "downward_revisions", "revision_impact_on_risk", "country_year_risk",
     "risk_band_summary", "highest_risk_per_year", "top_risk_countries", "country_risk_history",
     "risk_normalisation_bounds", "coverage_shortfall_by_year", "risk_training_set",

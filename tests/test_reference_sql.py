@@ -21,6 +21,7 @@ PAIRS = {
     "unnamed_staged_rows": (jobs.unnamed_staged_rows, R.UNNAMED_STAGED_ROWS),
     "dose_order_violations": (jobs.dose_order_violations, R.DOSE_ORDER_VIOLATIONS),
     "coverage_above_target_streaks": (jobs.coverage_above_target_streaks, R.COVERAGE_ABOVE_TARGET_STREAKS),
+    "dose_dropout_by_year": (jobs.dose_dropout_by_year, R.DOSE_DROPOUT_BY_YEAR),
     "country_year_risk": (jobs.country_year_risk, R.COUNTRY_YEAR_RISK),
     "risk_band_summary": (jobs.risk_band_summary, R.RISK_BAND_SUMMARY),
     "highest_risk_per_year": (jobs.highest_risk_per_year, R.HIGHEST_RISK_PER_YEAR),
