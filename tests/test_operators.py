@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from panelrisk.operators import features, risk, staging, star
+from panelrisk.operators import features, logged, risk, staging, star
 from panelrisk.plans.build import Warehouse
 
 
@@ -151,3 +151,21 @@ def test_coverage_streaks_match_enumeration(spark):
     }
     assert got == _brute_streaks(rows)
     assert got[("AAA", "ALPHA")] == (6, 5, 2, 2000, 2001)
+
+
+def test_model_drift_compares_with_previous_scored_year(spark):
+    # Made-up scoring calls: a gap between scored years, a call without a year, an invalid call.
+    rows = [
+        ("m1", 2012, 1, 0.9), ("m1", 2012, 0, 0.2), ("m1", 2015, 1, 0.8), ("m1", None, 1, 0.7),
+        ("m2", 2012, 0, 0.1), ("m2", 2015, None, None),
+    ]
+    schema = "model_name string, year int, predicted_class int, prob_high_risk double"
+    scores = spark.createDataFrame(rows, schema)
+    got = {(r["model_name"], r["year"]): r for r in logged.model_drift_by_year(scores).collect()}
+    assert got[("m1", 2012)]["high_share"] == 0.5
+    assert got[("m1", 2012)]["high_share_change"] is None
+    assert got[("m1", 2015)]["high_share_change"] == 0.5
+    assert got[("m1", None)]["high_share_change"] is None
+    assert abs(got[("m1", 2012)]["all_models_high_share"] - 1 / 3) < 1e-12
+    assert got[("m2", 2015)]["valid_calls"] == 0 and got[("m2", 2015)]["high_share"] is None
+    assert got[("m2", 2015)]["calls"] == 1
