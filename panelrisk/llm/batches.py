@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,13 @@ def column_name(df: DataFrame, name: str) -> str:
     return next(c for c in df.columns if c.lower() == name.lower())
 
 
+def map_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """`df.mapInArrow(run, schema)`, with workers that find this package where the calling process has it."""
+    root = str(Path(__file__).resolve().parents[2])
+    df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", root)
+    return df.mapInArrow(run, schema)
+
+
 def add_text_columns(
     df: DataFrame,
     text_col: str,
@@ -51,7 +59,7 @@ def add_text_columns(
                     [*part.columns, *new], names=[f.name for f in schema.fields]
                 )
 
-    return base.mapInArrow(run, schema)
+    return map_batches(base, run, schema)
 
 
 def bounded(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:

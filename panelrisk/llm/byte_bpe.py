@@ -15,12 +15,15 @@ import heapq
 import sys
 import unicodedata
 from array import array
+from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from panelrisk.llm.batches import add_text_columns
+from panelrisk.llm.batches import add_text_columns, map_batches
 
 LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
 #: Code points with the Unicode property White_Space, as (first, last).
@@ -174,6 +177,22 @@ class Encoder:
         )
         return rows, starts, np.searchsorted(starts, ends)
 
+    def counts(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """For each text the start and token count of its pieces, and its length in code points."""
+        rows, starts, upto = self.pieces(texts)
+        offsets = np.array(self.cache.offsets)
+        tokens = (offsets[1:] - offsets[:-1])[rows]
+        first = base = 0
+        for last, text in zip(upto.tolist(), texts):
+            size = len(text.decode("utf-8", "replace"))
+            yield starts[first:last] - base, tokens[first:last], size
+            first, base = last, base + size
+
+    def piece_counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Start and token count of each piece of one text."""
+        starts, counts, _ = next(self.counts([text.encode("utf-8", "surrogatepass")]))
+        return starts, counts
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, and the offsets that part them by text."""
         rows, _, upto = self.pieces(texts)
@@ -186,13 +205,16 @@ class Encoder:
 
 
 def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """Token bytes -> rank, from a file of lines `<base64 token> <rank>` in any store Spark reads.
+    """Token bytes -> rank, from a file of lines `<base64 token> <rank>`.
 
-    A vocabulary has a fixed size, whatever the corpus; it is sent to the workers once.
+    A plain path is read where the job starts, a URL from any store that Spark reads. A vocabulary has
+    a fixed size, whatever the corpus; it is sent to the workers once.
     """
-    lines = spark.read.text(f"file://{path}" if path.startswith("/") else path).collect()
-    pairs = (row.value.split() for row in lines if row.value.strip())
-    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+    if "://" in path:
+        lines = [row.value for row in spark.read.text(path).collect()]
+    else:
+        lines = Path(path).read_text("ascii").splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
 def encode_column(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
@@ -234,7 +256,7 @@ def decode_column(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids")
     shared = df.sparkSession.sparkContext.broadcast(ranks)
     base = df.drop("decoded")
     at = [c.lower() for c in base.columns].index(ids_col.lower())
-    schema = base.schema.add("decoded", "binary")
+    schema = StructType([*base.schema.fields, StructField("decoded", BinaryType())])
 
     def run(batches):
         table: list = [b""] * (max(shared.value.values(), default=-1) + 1)
@@ -248,4 +270,4 @@ def decode_column(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids")
                 [*batch.columns, pa.array(out, pa.binary())], names=schema.names
             )
 
-    return base.mapInArrow(run, schema)
+    return map_batches(base, run, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.batches import add_text_columns
 from panelrisk.llm.word_windows import WORD_BYTES, window_keys
-from panelrisk.session import materialise
+from panelrisk.llm.storage import stored
 
 #: Largest number of benchmark text bytes sent to the workers at once.
 BLOCK_BYTES = 32 << 20
@@ -140,7 +140,7 @@ def find_passages(
         part = items.where(F.pmod(F.xxhash64("item", "body"), F.lit(blocks)) == number)
         out = add_hits(out, [(r.item, r.body.encode()) for r in part.collect()], span, text_col, number > 0)
         if blocks > 1:
-            out = materialise(out)
+            out = stored(out)
     return out
 
 
@@ -188,10 +188,3 @@ def covered_words(hits: str = "hits") -> F.Column:
         ),
         lambda acc: acc["n"],
     )
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
-    """The rows of `docs` that share no passage with the benchmark, with their own columns only."""
-    text = F.col("text")
-    kept = find_passages(docs.select(F.struct("*").alias("row"), text.alias("text")), benchmark, span)
-    return kept.where(F.size("hits") == 0).select("row.*")
