@@ -3,8 +3,8 @@
 Pre-tokens are found without a regular expression: every code point is mapped to a class through
 an array, each code point's transition function either starts a new run or keeps the current one,
 and the running maximum over the start positions composes these functions for a whole slice of
-texts. The slices between the boundaries go through a cache of merged pieces; only a piece
-that the cache lacks is merged pair by pair.
+texts. The slices between the boundaries go through a cache of merged pieces; those that
+the cache lacks are merged pair by pair, many at a time.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ import functools
 import heapq
 import sys
 import unicodedata
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -31,10 +31,12 @@ WHITE_SPACE = (
     (0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
     (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000),
 )
-#: Bytes up to which a plain list of pairs is faster than a heap; the rank of a pair that doesn't merge.
+#: Bytes up to which pieces are merged together; the rank of a pair that doesn't merge.
 SHORT, NO_RANK = 48, 1 << 62
 #: Pieces kept in a worker's cache before it starts afresh.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 800_000
+#: Ids decoded at once inside a task; one longer list is taken by itself.
+DECODED_IDS = 1 << 20
 
 
 @functools.cache
@@ -90,27 +92,63 @@ def piece_starts(points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:n])
 
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token: the adjacent pair of lowest rank merges first, leftmost of ties.
+class Merges:
+    """Which tokens two neighbouring tokens merge to: the pair's key in a sorted array, and the result."""
 
-    A long piece goes through a linked list and a heap, in n log n steps.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
-    if n <= SHORT:
-        parts = [piece[i:i + 1] for i in range(n)]
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         get = ranks.get
-        pairs = [get(a + b, NO_RANK) for a, b in zip(parts, parts[1:])]
-        while pairs and (best := min(pairs)) != NO_RANK:
-            i = pairs.index(best)
-            parts[i] += parts.pop(i + 1)
-            del pairs[i]
-            if i:
-                pairs[i - 1] = get(parts[i - 1] + parts[i], NO_RANK)
-            if i < len(pairs):
-                pairs[i] = get(parts[i] + parts[i + 1], NO_RANK)
-        return [ranks[p] for p in parts]
+        pairs = [
+            (first << 32 | second, rank) for token, rank in ranks.items() for cut in range(1, len(token))
+            if (first := get(token[:cut])) is not None and (second := get(token[cut:])) is not None
+        ]
+        self.keys, self.merged = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2).T.copy()
+
+    def of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The token that each pair merges to, `NO_RANK` if it doesn't."""
+        keys = first << 32 | second
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.merged[at], NO_RANK)
+
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of many short pieces one after another, and how many each piece has.
+
+        In each round every piece merges its adjacent pair of lowest rank, the leftmost of equal ones;
+        pieces without such a pair are done and leave the arrays.
+        """
+        sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
+        piece = np.repeat(np.arange(len(pieces)), sizes)
+        token = self.single[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
+        rank = np.full(len(token), NO_RANK)
+        inner = np.flatnonzero(piece[1:] == piece[:-1])
+        rank[inner] = self.of(token[inner], token[inner + 1])
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(token):
+            starts = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1]]))
+            lengths = np.diff(np.append(starts, len(piece)))
+            least = np.minimum.reduceat(rank, starts)
+            goes_on = np.repeat(least < NO_RANK, lengths)
+            done.append((piece[~goes_on], token[~goes_on]))
+            at = np.flatnonzero((rank == np.repeat(least, lengths)) & goes_on)
+            at = at[np.concatenate([[True], piece[at][1:] != piece[at][:-1]])] if len(at) else at
+            token[at] = rank[at]
+            goes_on[at + 1] = False
+            at = np.cumsum(goes_on)[at] - 1
+            piece, token, rank = piece[goes_on], token[goes_on], rank[goes_on]
+            for left in (at[(at > 0)] - 1, at):
+                inside = left + 1 < len(piece)
+                left = left[inside]
+                same = piece[left] == piece[left + 1]
+                rank[left] = np.where(same, self.of(token[left], token[left + 1]), NO_RANK)
+            rank[at[at + 1 >= len(piece)]] = NO_RANK
+        number, ids = (np.concatenate(x) for x in zip(*done))
+        return ids[np.argsort(number, kind="stable")], np.bincount(number, minlength=len(pieces))
+
+
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one long piece by the same rule, through a linked list and a heap, in n log n steps."""
+    n = len(piece)
     end, before = list(range(1, n + 1)), list(range(-1, n - 1))
     get = ranks.get
     heap = [(r, i, i + 2) for i in range(n - 1) if (r := get(piece[i:i + 2])) is not None]
@@ -136,23 +174,40 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PieceCache(dict):
-    """Piece -> row number of its merged ids, which lie one after another in `ids`."""
+    """Piece -> row number of its merged ids, which lie one after another in `ids`.
+
+    New pieces get a row at once and are merged together by `settle`.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
-        self.ids, self.offsets = array("i"), array("q", [0])
+        self.merges, self.new = Merges(ranks), []
+        self.ids, self.offsets = np.empty(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
     def __missing__(self, piece: str) -> int:
-        self.ids.extend(merge_piece(piece.encode("utf-8", "surrogatepass"), self.ranks))
-        self.offsets.append(len(self.ids))
-        self[piece] = row = len(self.offsets) - 2
+        self.new.append(piece)
+        self[piece] = row = len(self)
         return row
 
+    def settle(self) -> None:
+        if not self.new:
+            return
+        pieces = [piece.encode("utf-8", "surrogatepass") for piece in self.new]
+        long = {i: merge_long(p, self.merges.ranks) for i, p in enumerate(pieces) if len(p) > SHORT}
+        ids, counts = self.merges.merge([b"" if i in long else p for i, p in enumerate(pieces)])
+        if long:
+            parts = np.split(ids, np.cumsum(counts)[:-1])
+            for i, found in long.items():
+                parts[i], counts[i] = np.array(found), len(found)
+            ids = np.concatenate(parts)
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(counts)])
+        self.new = []
+
     def trim(self) -> None:
         if len(self) > CACHE_PIECES:
             self.clear()
-            self.ids, self.offsets = array("i"), array("q", [0])
+            self.ids, self.offsets = self.ids[:0], self.offsets[:1]
 
 
 class Encoder:
@@ -175,12 +230,13 @@ class Encoder:
             map(self.cache.__getitem__, [joined[a:b] for a, b in zip(cuts, cuts[1:])]),
             dtype=np.int64, count=len(starts),
         )
+        self.cache.settle()
         return rows, starts, np.searchsorted(starts, ends)
 
     def counts(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """For each text the start and token count of its pieces, and its length in code points."""
         rows, starts, upto = self.pieces(texts)
-        offsets = np.array(self.cache.offsets)
+        offsets = self.cache.offsets
         tokens = (offsets[1:] - offsets[:-1])[rows]
         first = base = 0
         for last, text in zip(upto.tolist(), texts):
@@ -196,11 +252,11 @@ class Encoder:
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, and the offsets that part them by text."""
         rows, _, upto = self.pieces(texts)
-        offsets = np.array(self.cache.offsets)
+        offsets = self.cache.offsets
         counts = (offsets[1:] - offsets[:-1])[rows]
         total = np.concatenate([[0], np.cumsum(counts)])
         flat = np.arange(total[-1]) + np.repeat(offsets[rows] - total[:-1], counts)
-        ids = np.array(self.cache.ids)[flat]
+        ids = self.cache.ids[flat]
         return ids, np.concatenate([[0], total[upto]])
 
 
@@ -259,15 +315,26 @@ def decode_column(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids")
     schema = StructType([*base.schema.fields, StructField("decoded", BinaryType())])
 
     def run(batches):
-        table: list = [b""] * (max(shared.value.values(), default=-1) + 1)
-        for token, rank in shared.value.items():
-            table[rank] = token
+        tokens = sorted((rank, token) for token, rank in shared.value.items())
+        sizes = np.zeros(tokens[-1][0] + 1 if tokens else 1, dtype=np.int64)
+        sizes[[rank for rank, _ in tokens]] = [len(token) for _, token in tokens]
+        starts, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(t for _, t in tokens), dtype=np.uint8)
+
+        def decode(lists: pa.ListArray) -> pa.Array:
+            ids = lists.flatten().to_numpy()
+            ends = np.cumsum(sizes[ids])
+            found = letters[np.arange(ends[-1] if len(ids) else 0) + np.repeat(starts[ids] - ends + sizes[ids], sizes[ids])]
+            cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
+            return pa.Array.from_buffers(
+                pa.large_binary(), len(lists), [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(found)]
+            ).cast(pa.binary())
+
         for batch in batches:
-            lists = batch.column(at).fill_null([])
-            flat, offsets = lists.flatten().to_pylist(), np.cumsum([0, *lists.value_lengths().to_pylist()])
-            out = [b"".join([table[i] for i in flat[a:b]]) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(out, pa.binary())], names=schema.names
-            )
+            upto = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(at)), 0).to_numpy()) // DECODED_IDS
+            cuts = [0, *(np.flatnonzero(np.diff(upto)) + 1).tolist(), batch.num_rows]
+            for a, b in zip(cuts, cuts[1:]):
+                if b > a:
+                    part = batch.slice(a, b - a)
+                    yield pa.RecordBatch.from_arrays([*part.columns, decode(part.column(at).fill_null([]))], names=schema.names)
 
     return map_batches(base, run, schema)
