@@ -34,9 +34,9 @@ WHITE_SPACE = (
 #: Bytes up to which pieces are merged together; the rank of a pair that doesn't merge.
 SHORT, NO_RANK = 48, 1 << 62
 #: Pieces kept in a worker's cache before it starts afresh.
-CACHE_PIECES = 800_000
+CACHE_PIECES = 400_000
 #: Ids decoded at once inside a task; one longer list is taken by itself.
-DECODED_IDS = 1 << 20
+DECODED_IDS = 1 << 18
 
 
 @functools.cache
