@@ -61,21 +61,33 @@ def _number_text(c: Column) -> Column:
     return F.when(F.trim(stripped) != "", stripped)
 
 
+def _readable(text: Column, value: Column, what: str) -> Column:
+    """`value`, or an error that stops the query where text that is not blank gave none."""
+    unread = value.isNull() & ~is_blank(text)
+    return F.when(unread, F.raise_error(F.concat(F.lit(f"unreadable {what}: "), text))).otherwise(value)
+
+
 def parse_count(text: str | Column) -> Column:
-    """Case count: commas removed, whole number rounded half up, 0 when blank."""
-    value = _number_text(_col(text)).try_cast("decimal(38,0)").cast("bigint")
+    """Case count: commas removed, whole number rounded half up, 0 when blank; other text is an error."""
+    value = _readable(_col(text), _number_text(_col(text)).try_cast("decimal(38,0)"), "count").cast("bigint")
     return F.coalesce(value, F.lit(0).cast("bigint"))
 
 
 def parse_percent(text: str | Column) -> Column:
-    """Coverage percent: commas removed, 4 decimals rounded half up, null stays null."""
-    return _number_text(_col(text)).try_cast(COVERAGE_TYPE)
+    """Coverage percent: commas removed, 4 decimals rounded half up, null stays null; other text is an error."""
+    return _readable(_col(text), _number_text(_col(text)).try_cast(COVERAGE_TYPE), "percentage")
 
 
-def parse_year(text: str | Column) -> Column:
+def try_year(text: str | Column) -> Column:
+    """The year, null when blank or unreadable."""
     return F.trim(_col(text)).try_cast("int")
 
 
+def parse_year(text: str | Column) -> Column:
+    """The year, null when blank; other text is an error."""
+    return _readable(_col(text), try_year(text), "year")
+
+
 def is_blank(text: str | Column) -> Column:
     """Null or empty after trimming spaces."""
     c = _col(text)

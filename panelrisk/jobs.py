@@ -11,15 +11,16 @@ wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.operators import features, logged, model, quality, revisions, risk, star
 from panelrisk.plans.build import build, line_tables
 from panelrisk.plans.publish import Publisher
 from panelrisk.plans.refresh import MODEL_NAME, Refresh
-from panelrisk.session import materialise, read_table, run_folder, shared_dir
+from panelrisk.session import materialise, path_status, read_table, run_folder, shared_dir, stream_table
 from panelrisk.sources import feeds, ingest, landing
 from panelrisk.streaming import raw_stream, scores_stream
 
@@ -27,15 +28,19 @@ from panelrisk.streaming import raw_stream, scores_stream
 
 
 def raw_cases_load(spark: SparkSession, root: str) -> DataFrame:
-    """Typed raw cases rows, one per landed cases line."""
-    cases, _ = line_tables(spark, root)
-    return feeds.raw_cases(cases, "cases")
+    """Append one typed row per landed cases line to the raw cases table; the table's rows."""
+    cases, coverage = line_tables(spark, root)
+    store = ingest.LoadStore(spark, run_folder(spark, "raw-load"))
+    store.load_new(cases, coverage.where(F.lit(False)))
+    return store.raw_cases().drop("file_path")
 
 
 def raw_coverage_load(spark: SparkSession, root: str) -> DataFrame:
-    """Typed raw coverage rows of both doses, dose tagged from the path."""
-    _, coverage = line_tables(spark, root)
-    return feeds.raw_coverage(coverage, "coverage")
+    """Append one typed row per coverage line of either dose to the raw coverage table; its rows."""
+    cases, coverage = line_tables(spark, root)
+    store = ingest.LoadStore(spark, run_folder(spark, "raw-load"))
+    store.load_new(cases.where(F.lit(False)), coverage)
+    return store.raw_coverage().drop("file_path")
 
 
 def feed_line_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -69,24 +74,42 @@ def revision_impact_on_risk(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------- staging and core
 
 
+def _published_view(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Load the landed lines, publish the staging and dimension views, and read the one called `name`."""
+    views = Refresh(spark, run_folder(spark, "views")).publish_views(*line_tables(spark, root))
+    return spark.table(next(view for view in views if view.endswith(f".{name}")))
+
+
+def _published_table(spark: SparkSession, rows: DataFrame, layer: str, name: str) -> DataFrame:
+    """Replace the table `layer.name` with `rows` and read what was stored."""
+    publisher = Publisher(spark, f"{run_folder(spark, name)}/warehouse")
+    publisher.table(rows, layer, name)
+    return spark.read.parquet(publisher.table_path(layer, name))
+
+
 def clean_cases(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).stg_cases
+    """Staged cases, published as the view STAGE.stg_measles_cases."""
+    return _published_view(spark, root, "stg_measles_cases")
 
 
 def clean_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).stg_coverage
+    """Staged coverage of both doses, published as the view STAGE.stg_measles_coverage."""
+    return _published_view(spark, root, "stg_measles_coverage")
 
 
 def dim_country(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).dim_country
+    """Every code and name pair, published as the view CORE.dim_country."""
+    return _published_view(spark, root, "dim_country")
 
 
 def fact_cases(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).fact_cases
+    """Staged cases with a known country; replaces CORE.fact_measles_cases."""
+    return _published_table(spark, build(spark, root).fact_cases, "CORE", "fact_measles_cases")
 
 
 def fact_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).fact_coverage
+    """Staged coverage with a known country; replaces CORE.fact_measles_coverage."""
+    return _published_table(spark, build(spark, root).fact_coverage, "CORE", "fact_measles_coverage")
 
 
 def multi_name_countries(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +130,8 @@ def unnamed_staged_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_year_risk(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).country_year_risk
+    """Risk score and band per country-year; replaces MART.mart_measles_country_year_risk."""
+    return _published_table(spark, build(spark, root).country_year_risk, "MART", "mart_measles_country_year_risk")
 
 
 def risk_band_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -148,11 +172,13 @@ def coverage_above_target_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_training_set(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).training
+    """Labelled lag features; replaces MART.mart_measles_risk_training."""
+    return _published_table(spark, build(spark, root).training, "MART", "mart_measles_risk_training")
 
 
 def risk_scoring_set(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).scoring
+    """Lag features of each country's latest year; replaces MART.mart_measles_risk_scoring."""
+    return _published_table(spark, build(spark, root).scoring, "MART", "mart_measles_risk_scoring")
 
 
 def training_label_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +206,13 @@ def referential_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_report(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).check_report()
+    """All data checks with their failure counts; replaces MART.check_report.
+
+    Both staged feeds are checkpointed first, so the checked tables don't read the raw lines again.
+    """
+    wh = build(spark, root)
+    wh.stg_cases, wh.stg_coverage = materialise(wh.stg_cases), materialise(wh.stg_coverage)
+    return _published_table(spark, wh.check_report(), "MART", "check_report")
 
 
 # ------------------------------------------------------ landing and ingest
@@ -283,9 +315,9 @@ def unscored_latest_rows(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- classifier
 
 
-def model_path(spark: SparkSession) -> str:
-    """The fixed location of the saved risk classifier in the shared folder."""
-    return f"{shared_dir(spark)}/models/{MODEL_NAME}"
+def model_path(spark: SparkSession, root: str) -> str:
+    """Where the classifier for the tables in `root` is saved, in the shared folder."""
+    return f"{shared_dir(spark)}/models/{MODEL_NAME}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _split(spark: SparkSession, root: str) -> DataFrame:
@@ -297,10 +329,11 @@ def _part(split: DataFrame, name: str) -> DataFrame:
 
 
 def _saved_or_trained(spark: SparkSession, root: str):
-    try:
-        return model.load(model_path(spark))
-    except Exception:
-        return model.train(_part(_split(spark, root), "train"), model_path(spark))
+    """The saved classifier for `root`; trained first if there is none. A damaged one is an error."""
+    path = model_path(spark, root)
+    if path_status(spark, f"{path}/registry") is None:
+        return model.train(_part(_split(spark, root), "train"), path)
+    return model.load(path)
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -313,7 +346,7 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 def train_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit the classifier on the training part and save it, replacing the previous one."""
     train_rows = materialise(_part(_split(spark, root), "train"))
-    model.train(train_rows, model_path(spark))
+    model.train(train_rows, model_path(spark, root))
     return model.training_summary(train_rows)
 
 
@@ -333,16 +366,14 @@ def batch_predictions(spark: SparkSession, root: str) -> DataFrame:
     """
     fitted = _saved_or_trained(spark, root)
     preds = model.predict(fitted, build(spark, root).scoring)
-    publisher = Publisher(spark, f"{run_folder(spark, 'predictions')}/warehouse")
-    publisher.table(preds, "MART", "mart_measles_risk_predictions")
-    return spark.read.parquet(publisher.table_path("MART", "mart_measles_risk_predictions"))
+    return _published_table(spark, preds, "MART", "mart_measles_risk_predictions")
 
 
 # ----------------------------------------------------------- refreshes
 
 
 def _refresh(spark: SparkSession, root: str) -> Refresh:
-    job = Refresh(spark, run_folder(spark, "refresh"))
+    job = Refresh(spark, run_folder(spark, "refresh"), model_path=model_path(spark, root))
     cases, coverage = line_tables(spark, root)
     job.run(cases, coverage, read_table(spark, root, "landing_objects"))
     return job
@@ -391,9 +422,13 @@ def _landed_files(spark: SparkSession, root: str) -> str:
 
 
 def raw_stream_load(spark: SparkSession, root: str) -> DataFrame:
-    """Both feeds loaded by one file stream, each file once."""
-    folder = _landed_files(spark, root)
-    return raw_stream.run_raw_load(spark, f"{folder}/landed-files", f"{folder}/raw", f"{folder}/checkpoint")
+    """Both feeds loaded by one stream over their stored lines, each line once."""
+    folder = run_folder(spark, "stream")
+    lines = stream_table(spark, root, "case_lines").withColumnRenamed("cases", "value").unionByName(
+        stream_table(spark, root, "coverage_lines").withColumnRenamed("coverage", "value")
+    )
+    raw_stream.append_rows(feeds.typed_lines(lines, "value"), f"{folder}/raw", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/raw")
 
 
 def stream_restart_recovery(spark: SparkSession, root: str) -> DataFrame:
@@ -406,10 +441,7 @@ def stream_restart_recovery(spark: SparkSession, root: str) -> DataFrame:
 
 def scores_stream_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Newest valid logged score per country-year, kept by a streaming upsert."""
-    log_path = f"{root.rstrip('/')}/prediction_log.parquet"
-    schema = spark.read.parquet(log_path).schema
     folder = run_folder(spark, "scores-stream")
-    scores_stream.start_scores_upsert(
-        spark, root, schema, f"{folder}/latest", f"{folder}/checkpoint", file_pattern="prediction_log.parquet"
-    ).awaitTermination()
+    calls = stream_table(spark, root, "prediction_log")
+    scores_stream.start_scores_upsert(calls, f"{folder}/latest", f"{folder}/checkpoint").awaitTermination()
     return scores_stream.current_scores(spark, f"{folder}/latest")

@@ -75,11 +75,11 @@ def model_disagreement(scores: DataFrame) -> DataFrame:
             F.countDistinct("model_name").alias("models"),
             F.count(F.lit(1)).alias("calls"),
             F.avg((F.col("predicted_class") == 1).cast("double")).alias("high_share"),
-            F.max("predicted_class").alias("_hi"),
-            F.min("predicted_class").alias("_lo"),
+            F.bool_or(F.col("predicted_class") == 0).alias("_low"),
+            F.bool_or(F.col("predicted_class") == 1).alias("_high"),
         )
-        .where((F.col("_lo") == 0) & (F.col("_hi") == 1))
-        .drop("_hi", "_lo")
+        .where("_low and _high")
+        .drop("_low", "_high")
     )
 
 
@@ -99,25 +99,20 @@ def model_score_summary(scores: DataFrame) -> DataFrame:
 def class_metrics(pairs: DataFrame, group: list[str], label: str, predicted: str) -> DataFrame:
     """Per group and class 0/1: precision, recall, F1 and support; zero denominators give null.
 
-    Counts come from one aggregation of the (label, prediction) pairs.
+    Counts come from one aggregation of the (label, prediction) pairs; a prediction of a further class
+    counts as a miss of its label.
     """
-    counts = pairs.groupBy(*group).agg(
-        F.count_if((F.col(label) == 1) & (F.col(predicted) == 1)).alias("tp"),
-        F.count_if((F.col(label) == 0) & (F.col(predicted) == 1)).alias("fp"),
-        F.count_if((F.col(label) == 1) & (F.col(predicted) == 0)).alias("fn"),
-        F.count_if((F.col(label) == 0) & (F.col(predicted) == 0)).alias("tn"),
-    )
-    per_class = counts.select(
-        *group,
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("class"), F.col("tn").alias("hit"), F.col("fn").alias("wrong_pred"),
-                         F.col("fp").alias("missed")),
-                F.struct(F.lit(1).alias("class"), F.col("tp").alias("hit"), F.col("fp").alias("wrong_pred"),
-                         F.col("fn").alias("missed")),
-            )
-        ).alias("c"),
-    ).select(*group, "c.*")
+    def of(cls: int) -> F.Column:
+        is_label, is_predicted = F.col(label) == cls, F.col(predicted) == cls
+        return F.struct(
+            F.lit(cls).alias("class"),
+            F.count_if(is_label & is_predicted).alias("hit"),
+            F.count_if(~is_label & is_predicted).alias("wrong_pred"),
+            F.count_if(is_label & ~is_predicted).alias("missed"),
+        )
+
+    counts = pairs.groupBy(*group).agg(F.array(of(0), of(1)).alias("classes"))
+    per_class = counts.select(*group, F.explode("classes").alias("c")).select(*group, "c.*")
     hit = F.col("hit").cast("double")
     precision = F.try_divide(hit, (F.col("hit") + F.col("wrong_pred")).cast("double"))
     recall = F.try_divide(hit, (F.col("hit") + F.col("missed")).cast("double"))

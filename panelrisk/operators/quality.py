@@ -107,7 +107,7 @@ def feed_line_profile(lines: DataFrame, feed: str, value_col: str) -> DataFrame:
         weighted(P.is_blank("code")).alias("blank_code"),
         weighted(P.is_blank("year")).alias("blank_year"),
         weighted(P.is_blank(value_col)).alias("blank_value"),
-        weighted(P.parse_year("year") < 2000).alias("before_2000"),
+        weighted(P.try_year("year") < 2000).alias("before_2000"),
         weighted(P.is_bad_number(value_col)).alias("bad_value"),
         (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeated_lines"),
     ).select("file_path", F.lit(feed).alias("feed"), *[
@@ -127,15 +127,16 @@ class BadFeedValues(ValueError):
 
 
 def require_clean_values(lines: DataFrame, value_col: str) -> None:
-    """Fail the load when any line holds a value that is not a number.
+    """Fail the load when any line holds a value or a year that is not a number.
 
     A filtered count: one pass over the lines with no shuffle.
     """
-    bad = lines.where(P.is_bad_number(value_col)).agg(
+    bad_year = ~P.is_blank("year") & P.try_year("year").isNull()
+    bad = lines.where(P.is_bad_number(value_col) | bad_year).agg(
         F.count(F.lit(1)).alias("values"), F.countDistinct("file_path").alias("files")
     ).first()
     if bad["values"]:
-        raise BadFeedValues(f"{bad['values']} unparseable values in {bad['files']} landed files")
+        raise BadFeedValues(f"{bad['values']} unparseable values or years in {bad['files']} landed files")
 
 
 def unnamed_staged_rows(stg_cases: DataFrame, stg_coverage: DataFrame) -> DataFrame:

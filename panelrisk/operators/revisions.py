@@ -21,12 +21,12 @@ from panelrisk.settings import DEFAULT_RULES, RiskRules
 GROUP = ["feed", "antigen", "country_code", "country_name", "year"]
 
 
-def reported_values(raw: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def reported_values(raw: DataFrame, rules: RiskRules = DEFAULT_RULES, with_blank: bool = False) -> DataFrame:
     """Staging-keyed reported values with their run date.
 
     `raw` is the combined raw row shape (feed, file_path, entity, code, year,
     antigen, measles_cases, coverage_pct). Keys follow staging: upper-cased,
-    years after the floor, code and year present; null values are dropped.
+    years after the floor, code and year present; rows without a value are kept only `with_blank`.
     """
     value = F.when(F.col("feed") == "cases", F.col("measles_cases").cast("decimal(38,4)")).otherwise(
         F.col("coverage_pct")
@@ -41,7 +41,7 @@ def reported_values(raw: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFra
         "year",
         P.run_date_of(F.col("file_path")).alias("run_date"),
         value.alias("value"),
-    ).where(F.col("value").isNotNull())
+    ).where(F.lit(with_blank) | F.col("value").isNotNull())
 
 
 def kept_and_newest(reported: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def kept_and_newest(reported: DataFrame) -> DataFrame:
     per_date = reported.groupBy(*GROUP, "run_date").agg(F.max("value").alias("date_value"))
     return per_date.groupBy(*GROUP).agg(
         F.max("date_value").alias("kept_value"),
-        F.max_by("date_value", "run_date").alias("newest_value"),
+        F.max_by("date_value", F.when(F.col("date_value").isNotNull(), F.col("run_date"))).alias("newest_value"),
         F.max("run_date").alias("newest_run_date"),
         F.count(F.lit(1)).alias("files"),
     )
@@ -64,8 +64,11 @@ def downward_revisions(raw: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Data
 
 
 def newest_raw(raw: DataFrame, rules: RiskRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """Raw cases and coverage rows holding only each group's newest value."""
-    groups = kept_and_newest(reported_values(raw, rules))
+    """Raw cases and coverage rows holding only each group's newest value.
+
+    Groups that never had a value stay, as they do in staging.
+    """
+    groups = kept_and_newest(reported_values(raw, rules, with_blank=True))
     cases = groups.where(F.col("feed") == "cases").select(
         F.col("country_name").alias("entity"),
         F.col("country_code").alias("code"),

@@ -102,16 +102,13 @@ def risk_band_summary(risk: DataFrame) -> DataFrame:
 def highest_risk_per_year(risk: DataFrame) -> DataFrame:
     """Per year, every distinct row at that year's top score (ties kept).
 
-    The yearly maximum is a grouped aggregate joined back on year, so the
-    work spreads over years and the partial aggregation runs map-side.
+    Ranked in slices like every top list here, so no task sorts a whole year.
     """
     cols = [
         "year", "country_code", "country_name", "measles_coverage_pct", "measles_cases",
         "risk_score", "risk_band",
     ]
-    rows = risk.select(*cols).distinct()
-    top = risk.groupBy("year").agg(F.max("risk_score").alias("top_score"))
-    return rows.join(top, "year").where(F.col("risk_score") == F.col("top_score")).select(*cols)
+    return top_k_per_group(risk.select(*cols).distinct(), "year", "risk_score", 1).select(*cols)
 
 
 def top_k_per_group(df: DataFrame, group: str, score: str, k: int, buckets: int = 64) -> DataFrame:

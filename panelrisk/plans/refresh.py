@@ -29,16 +29,15 @@ class Refresh:
     spark: SparkSession
     folder: str
     rules: RiskRules = DEFAULT_RULES
+    #: Where the classifier is saved; by default in this refresh's own folder.
+    model_path: str | None = None
 
     def __post_init__(self) -> None:
         self.folder = self.folder.rstrip("/")
         self.store = LoadStore(self.spark, f"{self.folder}/raw_store")
         self.publisher = Publisher(self.spark, f"{self.folder}/warehouse")
         self.counts: list[tuple[str, DataFrame]] = []
-
-    @property
-    def model_path(self) -> str:
-        return f"{self.folder}/models/{MODEL_NAME}"
+        self.model_path = self.model_path or f"{self.folder}/models/{MODEL_NAME}"
 
     def _raw_view(self, name: str, columns: str) -> str:
         store = self.store.folder
@@ -48,8 +47,11 @@ class Refresh:
         )
         return self.publisher.view(sql, "RAW", name)
 
-    def run(self, case_lines: DataFrame, coverage_lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
-        spark, pub = self.spark, self.publisher
+    def publish_views(
+        self, case_lines: DataFrame, coverage_lines: DataFrame, listing: DataFrame | None = None
+    ) -> tuple[str, str, str, str, str]:
+        """Load new files and publish the raw, staging and dimension views; returns their names."""
+        pub = self.publisher
         self.store.load_new(case_lines, coverage_lines, listing)
         raw_cases = self._raw_view("raw_cases", "entity, code, year, measles_cases")
         raw_cov = self._raw_view("raw_coverage", "entity, code, year, antigen, coverage_pct")
@@ -57,6 +59,11 @@ class Refresh:
         stg_cases = pub.view(staging.stage_cases_sql(raw_cases, self.rules), "STAGE", "stg_measles_cases")
         stg_cov = pub.view(staging.stage_coverage_sql(raw_cov, self.rules), "STAGE", "stg_measles_coverage")
         dim = pub.view(staging.dim_country_sql(stg_cov, stg_cases), "CORE", "dim_country")
+        return raw_cases, raw_cov, stg_cases, stg_cov, dim
+
+    def run(self, case_lines: DataFrame, coverage_lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+        spark, pub = self.spark, self.publisher
+        raw_cases, raw_cov, stg_cases, stg_cov, _ = self.publish_views(case_lines, coverage_lines, listing)
 
         # The views stay the published definitions. This refresh reads each staged feed once
         # into a checkpoint and builds the dimension, facts, checks and counts from those, so

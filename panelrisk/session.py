@@ -40,6 +40,23 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """`<root>/<name>.parquet` as a stream of its files, be it one file or a folder of part files."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "36500d")
+    if path_status(spark, path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def path_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder in any store that Spark reads, or None if there is none."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(where) if fs.exists(where) else None
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """A reliable checkpoint of `df` in the shared folder.
 

@@ -42,6 +42,7 @@ def write_csv_files(lines: DataFrame, root: str, target_col: str, columns: list[
         .write.partitionBy("_target_key")
         .options(**feeds.CSV_OPTIONS)
         .option("emptyValue", "")
+        .option("maxRecordsPerFile", 0)
         .csv(incoming)
     )
     targets = keyed.select("_target_key", target_col).distinct().collect()
@@ -51,11 +52,14 @@ def write_csv_files(lines: DataFrame, root: str, target_col: str, columns: list[
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(conf)
     overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    for row in targets:
-        parts = fs.globStatus(Path(f"{incoming}/_target_key={row['_target_key']}/part-*"))
-        if not parts:
-            continue
-        dest = Path(f"{root}/{row[target_col]}")
+    found = {
+        row[target_col]: fs.globStatus(Path(f"{incoming}/_target_key={row['_target_key']}/part-*")) for row in targets
+    }
+    split = [target for target, parts in found.items() if len(parts) != 1]
+    if split:
+        raise RuntimeError(f"{len(split)} targets were not written as one file each, such as {split[0]}; see {incoming}")
+    for target, parts in found.items():
+        dest = Path(f"{root}/{target}")
         fs.mkdirs(dest.getParent())
         context.rename(parts[0].getPath(), dest, overwrite)
     fs.delete(Path(incoming), True)

@@ -53,9 +53,13 @@ def start_raw_load(
     max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the load; it stops by itself once all available files are in."""
+    return append_rows(raw_line_stream(spark, landing, max_files_per_trigger), sink, checkpoint)
+
+
+def append_rows(rows: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Append a stream's typed rows to the Parquet table `sink`, each once, until all input is in."""
     return (
-        raw_line_stream(spark, landing, max_files_per_trigger)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
@@ -81,5 +85,5 @@ def run_with_restart(
     while first.isActive and first.lastProgress is None:
         first.awaitTermination(0.2)
     first.stop()
-    start_raw_load(spark, landing, sink, checkpoint, files_per_trigger).awaitTermination()
+    start_raw_load(spark, landing, sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)

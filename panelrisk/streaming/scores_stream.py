@@ -4,9 +4,8 @@ Scoring calls arrive as files in any order of their time stamps. A
 streaming aggregation keyed by (code, name, year) keeps, in Spark's
 checkpointed state store, the newest valid call (latest scored_at, ties to
 the largest id) and the count of valid calls. Each micro-batch emits the
-keys it changed (update mode); ``foreachBatch`` appends them to a table
-partitioned by batch id, overwriting a replayed batch, and readers take
-the row of the highest batch per key. A late call with an older stamp
+keys it changed (update mode); ``foreachBatch`` merges them into the next
+version of a table with one row per key. A late call with an older stamp
 never replaces a newer one because the state, not arrival order, decides.
 """
 
@@ -15,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from panelrisk.operators import logged
 
@@ -36,37 +34,33 @@ def newest_scores_update(scores: DataFrame) -> DataFrame:
     )
 
 
-def start_scores_upsert(
-    spark: SparkSession,
-    source: str,
-    schema: StructType,
-    table: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
-) -> StreamingQuery:
-    """Stream the Parquet call-log files in folder `source` into the newest-score table.
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """The batches whose version of the table was written to its end."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{table}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted(int(f.getPath().getParent().getName().removeprefix("version=")) for f in found)
 
-    `file_pattern` restricts the stream to matching file names in the folder.
+
+def start_scores_upsert(calls: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Stream logged calls into the newest-score table, which keeps one row per key.
+
+    Each batch writes the table's next version: its own rows, and those of the version before for all
+    other keys. A replayed batch starts from the same earlier version and overwrites its own.
     """
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = newest_scores_update(logged.flat_scores(reader.parquet(source)))
+    spark = calls.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table)
-        )
+        earlier = [v for v in versions(spark, table) if v < batch_id]
+        if earlier:
+            same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in KEY]
+            before = spark.read.parquet(f"{table}/version={earlier[-1]}").alias("old")
+            batch = batch.unionByName(before.join(batch.select(*KEY).alias("new"), same, "left_anti"))
+        batch.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
 
     return (
-        updates.writeStream.outputMode("update")
+        newest_scores_update(logged.flat_scores(calls))
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert)
         .trigger(availableNow=True)
@@ -75,11 +69,5 @@ def start_scores_upsert(
 
 
 def current_scores(spark: SparkSession, table: str) -> DataFrame:
-    """The newest score per key: each key's row from its latest batch."""
-    rows = spark.read.parquet(table)
-    values = [c for c in logged.LATEST_COLUMNS if c not in KEY]
-    return (
-        rows.groupBy(*KEY)
-        .agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-        .select(*KEY, "v.*")
-    )
+    """The newest score per key: the table's newest version."""
+    return spark.read.parquet(f"{table}/version={versions(spark, table)[-1]}").select(*logged.LATEST_COLUMNS)

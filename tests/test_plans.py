@@ -10,18 +10,18 @@ task), and scans that read only the columns a job needs.
 import pytest
 
 from panelrisk import jobs
+from panelrisk.plans.build import build
 from tests.oracle import data_dir
 
 READ_ONLY = [
-    "raw_cases_load", "raw_coverage_load", "clean_cases", "clean_coverage", "dim_country",
-    "fact_cases", "fact_coverage", "multi_name_countries", "unnamed_staged_rows",
+    "multi_name_countries", "unnamed_staged_rows",
     "dose_order_violations", "dose_dropout_by_year", "coverage_above_target_streaks",
     "feed_line_profile",
-    "code_variant_report", "downward_revisions", "revision_impact_on_risk", "country_year_risk",
+    "code_variant_report", "downward_revisions", "revision_impact_on_risk",
     "risk_band_summary", "highest_risk_per_year", "top_risk_countries", "country_risk_history",
-    "risk_normalisation_bounds", "coverage_shortfall_by_year", "risk_training_set",
-    "risk_scoring_set", "training_label_balance", "country_panel_gaps", "unseen_scoring_countries",
-    "not_null_checks", "referential_checks", "check_report", "feed_file_routing",
+    "risk_normalisation_bounds", "coverage_shortfall_by_year",
+    "training_label_balance", "country_panel_gaps", "unseen_scoring_countries",
+    "not_null_checks", "referential_checks", "feed_file_routing",
     "landing_manifest", "latest_logged_scores", "model_disagreement", "model_score_summary",
     "model_drift_by_year", "logged_prediction_evaluation", "band_vs_logged_class",
     "unscored_latest_rows",
@@ -51,7 +51,15 @@ def root():
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_plan_stays_in_the_jvm_and_partitioned(spark, root, name):
-    plan = physical(getattr(jobs, name)(spark, root))
+    check_plan(physical(getattr(jobs, name)(spark, root)))
+
+
+def test_published_datasets_stay_in_the_jvm_and_partitioned(spark, root):
+    for rows in build(spark, root).tables().values():
+        check_plan(physical(rows))
+
+
+def check_plan(plan):
     names = [n.nodeName() for n in plan]
     assert not [n for n in names if any(p in n for p in PYTHON_NODES)], names
     assert not [n for n in names if n in PAIRWISE_NODES], names
@@ -76,9 +84,8 @@ def test_log_reports_read_only_needed_columns(spark, root):
 
 
 def test_staging_pushes_filters_to_the_line_scans(spark, root):
-    staged = ((jobs.clean_cases, "case_lines"), (jobs.clean_coverage, "coverage_lines"))
-    for job, table in staged:
-        df = job(spark, root)
+    wh = build(spark, root)
+    for df, table in ((wh.stg_cases, "case_lines"), (wh.stg_coverage, "coverage_lines")):
         scans = [n for n in physical(df) if "Scan" in n.nodeName() and f"{table}.parquet" in n.toString()]
         assert scans
         for n in scans:
