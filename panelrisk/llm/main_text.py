@@ -3,7 +3,7 @@
 The first pass decides what it can: blocks inside menus, adverts and the like, and blocks full of links,
 are left out; blocks inside an article, and long blocks with many stop words and few links, are kept.
 Short blocks in between stay open, and the second pass gives them the label of the nearest decided
-neighbours.
+neighbour; between two equally near ones they are kept if one of them is.
 """
 
 from __future__ import annotations
@@ -102,7 +102,9 @@ def blocks_of(page: str) -> list[Block]:
         name = (tag[3] or "").lower()
         if not name:
             continue
-        if name not in INLINE:
+        if name == "br":
+            parts.append(" ")
+        elif name not in INLINE:
             close_block()
         if name == "a":
             anchors = 0 if tag[2] else 1
@@ -170,12 +172,9 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
         label = labels[i]
         if label == OPEN:
             a, b = before[i], after[i]
-            if a is None and b is None:
-                label = KEEP
-            elif a is None or b is not None and b - i <= i - a:
-                label = labels[b]
-            else:
-                label = labels[a]
+            near = min((abs(j - i) for j in (a, b) if j is not None), default=0)
+            found = [labels[j] for j in (a, b) if j is not None and abs(j - i) == near]
+            label = KEEP if KEEP in found or not found else OUT
         if label == KEEP:
             kept.append(block.text)
     return " ".join(kept)
