@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.functions import parsing as P
@@ -39,12 +40,13 @@ def test_minmax_half_up_and_constant(spark):
 def test_field_parsing(spark):
     rows = [("1,234",), ("2.5",), ("",), ("  ",), (None,), ("12,5",), ("x1",)]
     df = spark.createDataFrame(rows, "t string")
-    out = df.select(
-        P.parse_count("t").alias("n"), P.parse_percent("t").alias("p"), P.is_bad_number("t").alias("bad")
-    ).collect()
-    assert [r["n"] for r in out] == [1234, 3, 0, 0, 0, 125, 0]
-    assert [r["p"] for r in out][:2] == [Decimal("1234.0000"), Decimal("2.5000")]
-    assert [r["bad"] for r in out] == [False, False, False, False, False, False, True]
+    out = df.where("t is null or t <> 'x1'").select(P.parse_count("t").alias("n"), P.parse_percent("t").alias("p")).collect()
+    assert [r["n"] for r in out] == [1234, 3, 0, 0, 0, 125]
+    assert [r["p"] for r in out] == [Decimal("1234.0000"), Decimal("2.5000"), None, None, None, Decimal("125.0000")]
+    assert [r["bad"] for r in df.select(P.is_bad_number("t").alias("bad")).collect()] == [False] * 6 + [True]
+    for parse in (P.parse_count, P.parse_percent, P.parse_year):
+        with pytest.raises(Exception, match="unreadable"):
+            df.where("t = 'x1'").select(parse("t")).collect()
 
 
 def test_path_routing(spark):
