@@ -16,12 +16,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.operators import features, logged, model, quality, revisions, risk, star
+from panelrisk.operators import features, logged, model, panel, quality, revisions, risk, star
 from panelrisk.plans.build import build, line_tables
 from panelrisk.plans.publish import Publisher
 from panelrisk.plans.refresh import MODEL_NAME, Refresh
 from panelrisk.session import materialise, path_status, read_table, run_folder, shared_dir, stream_table
-from panelrisk.sources import feeds, ingest, landing
+from panelrisk.sources import delivery, feeds, ingest, landing
 from panelrisk.streaming import raw_stream, scores_stream
 
 # ---------------------------------------------------------------- raw layer
@@ -71,6 +71,11 @@ def revision_impact_on_risk(spark: SparkSession, root: str) -> DataFrame:
     return revisions.revision_impact_on_risk(spark, _raw_rows(spark, root), wh.raw_cases, wh.raw_coverage)
 
 
+def reported_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each reported figure; replaces CORE.reported_value_history."""
+    return _published_table(spark, revisions.value_history(_raw_rows(spark, root)), "CORE", "reported_value_history")
+
+
 # ------------------------------------------------------- staging and core
 
 
@@ -168,6 +173,28 @@ def coverage_above_target_streaks(spark: SparkSession, root: str) -> DataFrame:
     return risk.coverage_above_target_streaks(build(spark, root).fact_coverage)
 
 
+def conformed_country_panel(spark: SparkSession, root: str) -> DataFrame:
+    """One row per country and year under one current name; replaces MART.conformed_country_panel."""
+    wh = build(spark, root)
+    cases, coverage = line_tables(spark, root)
+    names = ["file_path", "entity", "code"]
+    rows = panel.conformed_panel(
+        wh.stg_cases, wh.stg_coverage, cases.select(*names).unionByName(coverage.select(*names)),
+        read_table(spark, root, "country_regions"), read_table(spark, root, "country_population"),
+    )
+    return _published_table(spark, rows, "MART", "conformed_country_panel")
+
+
+def regional_risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and year: weighted coverage, incidence, countries below the target and mean risk."""
+    return panel.regional_risk_report(conformed_country_panel(spark, root), build(spark, root).country_year_risk)
+
+
+def coverage_incidence_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per region, how first-dose coverage relates to incidence in the same and the next three years."""
+    return panel.coverage_incidence_lag(conformed_country_panel(spark, root))
+
+
 # ---------------------------------------------------------- feature marts
 
 
@@ -249,6 +276,19 @@ def checkpoint_update(spark: SparkSession, root: str) -> DataFrame:
     return store.checkpoint()
 
 
+def strict_csv_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append the delivered files that can be read as a whole to the raw tables; the rows appended.
+
+    The unreadable lines of all other files go to RAW.stopped_lines.
+    """
+    split = materialise(delivery.split_lines(read_table(spark, root, "incoming_lines")))
+    _published_table(spark, delivery.stopped_lines(split), "RAW", "stopped_lines")
+    lines = delivery.clean_files(split)
+    store = ingest.LoadStore(spark, run_folder(spark, "strict-load"))
+    load_id = store.load_new(lines.withColumnRenamed("value", "cases"), lines.withColumnRenamed("value", "coverage"))
+    return store.loaded_rows(load_id)
+
+
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Landed feed files against the checkpoint: loaded, pending, changed or missing."""
     cases, coverage = line_tables(spark, root)
@@ -302,6 +342,11 @@ def logged_prediction_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return logged.logged_prediction_evaluation(_scores(spark, root), build(spark, root).training)
 
 
+def tune_risk_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, the probability from which calls are best flagged as high risk."""
+    return logged.best_thresholds(logged.labelled_calls(_scores(spark, root), build(spark, root).training))
+
+
 def band_vs_logged_class(spark: SparkSession, root: str) -> DataFrame:
     return logged.band_vs_logged_class(
         build(spark, root).country_year_risk, logged.latest_scores(_scores(spark, root))
@@ -359,6 +404,12 @@ def classifier_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return model.evaluate(fitted, _part(_split(spark, root), "test"))
 
 
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The classifier on each of the latest five years, trained on what was known by then."""
+    wh = build(spark, root)
+    return model.walk_forward(features.labelled_rows(wh.fact_cases, wh.fact_coverage, wh.dim_country))
+
+
 def batch_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Every scoring row with the saved classifier's class and probabilities.
 
@@ -398,6 +449,21 @@ def refresh_with_retrain(spark: SparkSession, root: str) -> DataFrame:
     return job.retrain_and_score()
 
 
+def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per output of a running warehouse: at its start (0), with the new files (1), run once more (2).
+
+    It starts with the files that the load checkpoint records.
+    """
+    job = Refresh(spark, run_folder(spark, "monthly"), model_path=model_path(spark, root))
+    lines = line_tables(spark, root)
+    recorded = read_table(spark, root, "load_checkpoint").select(F.col("path").alias("file_path"))
+    states = [[part.join(recorded, "file_path", "left_semi") for part in lines], lines, lines]
+    # Counted at once, as the next run replaces the tables.
+    runs = [materialise(job.update(*state)).select(F.lit(run).alias("run"), "output", "rows") for run, state in enumerate(states)]
+    side_outputs = ("model_metrics", "feature_importance", "mart_measles_risk_scores")
+    return runs[0].union(runs[1]).union(runs[2]).where(~F.col("output").isin(*side_outputs))
+
+
 # ------------------------------------------------------- landing and streams
 
 

@@ -70,18 +70,27 @@ def with_lags(rows: DataFrame) -> DataFrame:
     )
 
 
-def training_set(
+def labelled_rows(
     fact_cases: DataFrame, fact_coverage: DataFrame, dim: DataFrame, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Labelled rows: 1 when the next row's cases exceed the threshold; last rows dropped."""
+    """The training set with `next_year`, the year of the row that gave the label."""
     w = series_window()
     lagged = with_lags(panel_rows(fact_cases, fact_coverage, dim))
     nxt = F.lead("measles_cases").over(w)
-    labelled = lagged.withColumn("_next_cases", nxt).where(F.col("_next_cases").isNotNull())
+    labelled = lagged.withColumn("next_year", F.lead("year").over(w)).withColumn("_next_cases", nxt).where(
+        F.col("_next_cases").isNotNull()
+    )
     return labelled.withColumn(
         LABEL_COLUMN,
         F.when(F.col("_next_cases") > rules.high_risk_cases, F.lit(1)).otherwise(F.lit(0)),
-    ).select(*TRAINING_COLUMNS)
+    ).select(*TRAINING_COLUMNS, "next_year")
+
+
+def training_set(
+    fact_cases: DataFrame, fact_coverage: DataFrame, dim: DataFrame, rules: RiskRules = DEFAULT_RULES
+) -> DataFrame:
+    """Labelled rows: 1 when the next row's cases exceed the threshold; last rows dropped."""
+    return labelled_rows(fact_cases, fact_coverage, dim, rules).select(*TRAINING_COLUMNS)
 
 
 def scoring_set(fact_cases: DataFrame, fact_coverage: DataFrame, dim: DataFrame) -> DataFrame:

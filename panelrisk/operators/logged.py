@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from panelrisk.functions import predictions as PJ
 
 KEY = ["country_code", "country_name", "year"]
+#: Equal slices of the probability range within which running totals are taken.
+PROBABILITY_SLICES = 1024
 SCORE_COLUMNS = [
     "prediction_id", "country_code", "country_name", "year", "model_name", "scored_at",
     "predicted_class", "prob_high_risk", "prob_low_risk",
@@ -126,17 +128,56 @@ def class_metrics(pairs: DataFrame, group: list[str], label: str, predicted: str
     )
 
 
+def labelled_calls(scores: DataFrame, training: DataFrame) -> DataFrame:
+    """Every valid call, repeats included, with the largest training label of its code and year."""
+    labels = training.groupBy("country_code", "year").agg(F.max("high_risk_next_year").alias("label"))
+    return valid_calls(scores).where(F.col("country_code").isNotNull()).join(labels, ["country_code", "year"])
+
+
 def logged_prediction_evaluation(scores: DataFrame, training: DataFrame) -> DataFrame:
-    """Per model and class, logged predictions scored against training labels.
+    """Per model and class, logged predictions scored against training labels."""
+    return class_metrics(labelled_calls(scores, training), ["model_name"], "label", "predicted_class")
+
 
-    The label of a (code, year) is its largest training label; every valid
-    call with such a label counts, repeats included.
+def best_thresholds(calls: DataFrame) -> DataFrame:
+    """Per model the probability from which flagging calls as high risk gives the best F1.
+
+    `calls` has model_name, prob_high_risk and label. Every probability that a model has given is tried;
+    the largest wins ties. Running totals are taken within slices of the probability range and added to
+    those of the higher slices, so a model with very many calls is not summed in one task.
     """
-    labels = training.groupBy("country_code", "year").agg(F.max("high_risk_next_year").alias("label"))
-    pairs = valid_calls(scores).where(F.col("country_code").isNotNull()).join(
-        labels, ["country_code", "year"]
+    prob, hit = F.col("prob_high_risk"), F.col("label") == 1
+    steps = calls.where(prob.isNotNull()).groupBy("model_name", prob.alias("threshold")).agg(
+        F.count("*").alias("n"), F.count_if(hit).alias("hits")
+    ).withColumn("slice", F.floor(F.col("threshold") * PROBABILITY_SLICES))
+    slices = steps.groupBy("model_name", "slice").agg(
+        F.sum("n").alias("in_n"), F.sum("hits").alias("in_hits"),
+        F.sum(F.when(F.col("threshold") >= 0.5, F.col("n"))).alias("half_n"),
+        F.sum(F.when(F.col("threshold") >= 0.5, F.col("hits"))).alias("half_hits"),
+    )
+    model = Window.partitionBy("model_name")
+    higher = model.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("bigint")
+    totals = slices.select(
+        "model_name", "slice",
+        *[F.coalesce(F.sum(f"in_{c}").over(higher), zero).alias(f"above_{c}") for c in ("n", "hits")],
+        F.sum("in_n").over(model).alias("calls"), F.sum("in_hits").over(model).alias("positives"),
+        *[F.coalesce(F.sum(f"half_{c}").over(model), zero).alias(f"half_{c}") for c in ("n", "hits")],
+    ).where("positives > 0")
+    down = Window.partitionBy("model_name", "slice").orderBy(F.desc("threshold"))
+    flagged, found = (F.col(f"above_{c}") + F.sum(c).over(down) for c in ("n", "hits"))
+    tried = steps.join(totals, ["model_name", "slice"]).withColumn("flagged", flagged).withColumn("found", found)
+    f1 = 2 * F.col("found") / (F.col("flagged") + F.col("positives"))
+    best = F.max(F.struct(f1.alias("f1"), "threshold", "found", "flagged")).alias("b")
+    per_model = tried.groupBy("model_name", "calls", "positives", "half_n", "half_hits").agg(best)
+    return per_model.select(
+        "model_name", "b.threshold",
+        (F.col("b.found") / F.col("b.flagged")).alias("precision"),
+        (F.col("b.found") / F.col("positives")).alias("recall"),
+        "b.f1",
+        (2 * F.col("half_hits") / (F.col("half_n") + F.col("positives"))).alias("f1_at_half"),
+        "calls", "positives",
     )
-    return class_metrics(pairs, ["model_name"], "label", "predicted_class")
 
 
 def band_vs_logged_class(risk: DataFrame, latest: DataFrame) -> DataFrame:

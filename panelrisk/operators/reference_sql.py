@@ -523,3 +523,124 @@ FROM fact_coverage
 WHERE measles_coverage_mcv1_pct IS NOT NULL AND measles_coverage_mcv2_pct IS NOT NULL
 GROUP BY year
 """
+
+# One row per trimmed code and year, named by the latest run date.
+PANEL_CTES = RISK_CTES + """,
+run_dates AS (
+  SELECT trim(upper(code), ' ') AS country_code, upper(entity) AS name,
+         COALESCE(NULLIF(regexp_extract(file_path, 'run_date=([0-9]{8})', 1), ''),
+                  NULLIF(regexp_extract(file_path, '([0-9]{8})\\.csv$', 1), ''), '') AS run_date
+  FROM (SELECT code, entity, file_path FROM case_lines UNION ALL SELECT code, entity, file_path FROM coverage_lines)
+  WHERE code IS NOT NULL AND entity IS NOT NULL
+),
+country_names AS (
+  SELECT country_code, name AS country_name FROM run_dates
+  QUALIFY row_number() OVER (PARTITION BY country_code ORDER BY run_date DESC, name) = 1
+),
+country_figures AS (
+  SELECT trim(country_code, ' ') AS country_code, year, max(measles_cases) AS measles_cases,
+         max(mcv1) AS measles_coverage_mcv1_pct, max(mcv2) AS measles_coverage_mcv2_pct
+  FROM (SELECT country_code, year, measles_cases, NULL AS mcv1, NULL AS mcv2 FROM stg_cases
+        UNION ALL SELECT country_code, year, NULL, measles_coverage_mcv1_pct, measles_coverage_mcv2_pct FROM stg_coverage)
+  GROUP BY ALL
+),
+country_panel AS (
+  SELECT f.country_code, n.country_name, r.region, f.year,
+         (SELECT max(population) FROM country_population p WHERE p.country_code = f.country_code AND p.year = f.year) AS population,
+         f.measles_cases, f.measles_coverage_mcv1_pct, f.measles_coverage_mcv2_pct
+  FROM country_figures f LEFT JOIN country_names n USING (country_code) LEFT JOIN country_regions r USING (country_code)
+)
+"""
+
+CONFORMED_COUNTRY_PANEL = "WITH " + PANEL_CTES + "SELECT * FROM country_panel"
+
+REGIONAL_RISK_REPORT = "WITH " + PANEL_CTES + """,
+scores AS (SELECT trim(country_code, ' ') AS country_code, year, max(risk_score) AS score FROM risk GROUP BY ALL)
+SELECT region, year, count(*) AS countries, CAST(COALESCE(sum(measles_cases), 0) AS BIGINT) AS measles_cases,
+  1e6 * sum(measles_cases) FILTER (WHERE population IS NOT NULL)
+    / NULLIF(sum(population) FILTER (WHERE measles_cases IS NOT NULL), 0) AS incidence_per_million,
+  sum(CAST(measles_coverage_mcv1_pct AS DOUBLE) * population)
+    / NULLIF(sum(population) FILTER (WHERE measles_coverage_mcv1_pct IS NOT NULL), 0) AS mcv1_pct,
+  sum(CAST(measles_coverage_mcv2_pct AS DOUBLE) * population)
+    / NULLIF(sum(population) FILTER (WHERE measles_coverage_mcv2_pct IS NOT NULL), 0) AS mcv2_pct,
+  count(*) FILTER (WHERE measles_coverage_mcv1_pct < 95) AS below_target,
+  count(*) FILTER (WHERE measles_coverage_mcv1_pct IS NULL) AS no_coverage,
+  sum(score) / count(score) AS mean_risk_score
+FROM country_panel LEFT JOIN scores USING (country_code, year)
+GROUP BY region, year
+"""
+
+COVERAGE_INCIDENCE_LAG = "WITH " + PANEL_CTES + """,
+pairs AS (
+  SELECT a.region, CAST(b.year - a.year AS INTEGER) AS lag, CAST(a.measles_coverage_mcv1_pct AS DOUBLE) AS x,
+         ln(1 + 1e6 * b.measles_cases / b.population) AS y
+  FROM country_panel a JOIN country_panel b ON a.country_code = b.country_code AND b.year BETWEEN a.year AND a.year + 3
+  WHERE a.measles_coverage_mcv1_pct IS NOT NULL AND b.measles_cases IS NOT NULL AND b.population <> 0
+)
+SELECT region, lag, count(*) AS pairs,
+  CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM pairs GROUP BY region, lag
+"""
+
+REPORTED_VALUE_HISTORY = RAW_ROWS + """, dated AS (
+  SELECT feed, antigen, upper(code) AS country_code, upper(entity) AS country_name, year,
+         COALESCE(NULLIF(regexp_extract(file_path, 'run_date=([0-9]{8})', 1), ''),
+                  NULLIF(regexp_extract(file_path, '([0-9]{8})\\.csv$', 1), '')) AS run_date,
+         max(CASE WHEN feed = 'cases' THEN CAST(measles_cases AS DECIMAL(38,4)) ELSE coverage_pct END) AS value
+  FROM rows WHERE year > 1999 AND code IS NOT NULL GROUP BY ALL HAVING value IS NOT NULL
+),
+starts AS (
+  SELECT * FROM dated
+  WINDOW g AS (PARTITION BY feed, antigen, country_code, country_name, year ORDER BY run_date)
+  QUALIFY lag(value) OVER g IS DISTINCT FROM value
+)
+SELECT feed, antigen, country_code, country_name, year, CAST(row_number() OVER g AS INTEGER) AS version, value,
+       run_date AS valid_from, lead(run_date) OVER g AS valid_to
+FROM starts WINDOW g AS (PARTITION BY feed, antigen, country_code, country_name, year ORDER BY run_date)
+"""
+
+# Each candidate against all calls of its model.
+TUNE_RISK_THRESHOLD = "WITH s AS (" + RISK_SCORES_VIEW + "), tr AS (" + RISK_TRAINING_SET + """),
+labels AS (SELECT country_code, year, max(high_risk_next_year) AS label FROM tr GROUP BY ALL),
+calls AS (
+  SELECT model_name, prob_high_risk AS p, label FROM s JOIN labels USING (country_code, year)
+  WHERE predicted_class IS NOT NULL AND prob_high_risk IS NOT NULL
+),
+tried AS (
+  SELECT t.model_name, t.p AS threshold, count(*) FILTER (WHERE c.p >= t.p) AS flagged,
+         count(*) FILTER (WHERE c.p >= t.p AND label = 1) AS hits, count(*) FILTER (WHERE c.p >= 0.5) AS half,
+         count(*) FILTER (WHERE c.p >= 0.5 AND label = 1) AS half_hits, count(*) AS calls,
+         count(*) FILTER (WHERE label = 1) AS positives
+  FROM (SELECT DISTINCT model_name, p FROM calls) t JOIN calls c USING (model_name) GROUP BY ALL
+)
+SELECT model_name, threshold, hits / flagged AS precision, hits / positives AS recall,
+       2 * hits / (flagged + positives) AS f1, 2 * half_hits / (half + positives) AS f1_at_half, calls, positives
+FROM tried WHERE positives > 0
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold DESC) = 1
+"""
+
+# Fields are cut out of the text one after the other: quoted up to a lone quote, else up to a comma.
+STRICT_CSV_LOAD = r"""
+WITH cut AS (
+  SELECT file_path, list_transform(
+      regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda f: NULLIF(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')) AS f
+  FROM (SELECT DISTINCT file_path, line_no, line FROM incoming_lines) WHERE line_no > 1
+),
+typed AS (
+  SELECT file_path, f[1] AS entity, f[2] AS code, f[3] AS year, replace(f[4], ',', '') AS value,
+         CASE WHEN regexp_matches(file_path, 'measles_cases_.*csv$') THEN 'cases'
+              WHEN regexp_matches(file_path, 'measles_coverage_mcv[12][_.].*csv$') THEN 'coverage' END AS feed
+  FROM cut
+),
+stopped AS (
+  SELECT DISTINCT file_path FROM typed
+  WHERE NOT regexp_full_match(year, '[0-9]+') OR NOT regexp_full_match(value, '[0-9]+(\.[0-9]+)?')
+)
+SELECT feed, file_path, entity, code, CAST(year AS INTEGER) AS year,
+  CASE WHEN feed = 'coverage' THEN upper(regexp_extract(file_path, 'measles_coverage_(mcv[12])', 1)) END AS antigen,
+  CASE WHEN feed = 'cases' THEN CAST(CAST(COALESCE(value, '0') AS DECIMAL(38,0)) AS BIGINT) END AS measles_cases,
+  CASE WHEN feed = 'coverage' THEN CAST(value AS DECIMAL(38,4)) END AS coverage_pct
+FROM typed WHERE feed IS NOT NULL AND file_path NOT IN (SELECT file_path FROM stopped)
+"""

@@ -9,7 +9,7 @@ per group, so no group's raw lines are collected in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions import parsing as P
@@ -63,6 +63,24 @@ def downward_revisions(raw: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Data
     )
 
 
+def value_history(raw: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Every version of each reported figure with the run dates between which it stood.
+
+    A version starts on the first run date whose largest value differs from the one before; dates without
+    a value change nothing. `valid_to` is the next version's start, null for the current one.
+    """
+    per_date = reported_values(raw, rules).groupBy(*GROUP, "run_date").agg(F.max("value").alias("value"))
+    in_time = Window.partitionBy(*GROUP).orderBy("run_date")
+    changed = per_date.withColumn("before", F.lag("value").over(in_time)).where(~F.col("value").eqNullSafe(F.col("before")))
+    return changed.select(
+        *GROUP,
+        F.row_number().over(in_time).alias("version"),
+        "value",
+        F.col("run_date").alias("valid_from"),
+        F.lead("run_date").over(in_time).alias("valid_to"),
+    )
+
+
 def newest_raw(raw: DataFrame, rules: RiskRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
     """Raw cases and coverage rows holding only each group's newest value.
 

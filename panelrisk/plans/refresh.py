@@ -104,6 +104,13 @@ class Refresh:
         ]
         return self.row_counts()
 
+    def update(self, case_lines: DataFrame, coverage_lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+        """Refresh, retrain and score when there are new files; else leave everything as it is."""
+        if not self.counts or self.store.has_new(case_lines, coverage_lines):
+            self.run(case_lines, coverage_lines, listing)
+            self.retrain_and_score()
+        return self.row_counts()
+
     def retrain_and_score(self) -> DataFrame:
         """Retrain on the training mart, evaluate, score the scoring mart and publish."""
         spark, pub = self.spark, self.publisher

@@ -9,7 +9,10 @@ import os
 
 import duckdb
 
-TABLES = ("case_lines", "coverage_lines", "landing_objects", "load_checkpoint", "prediction_log", "lineitem")
+TABLES = (
+    "case_lines", "coverage_lines", "landing_objects", "load_checkpoint", "prediction_log", "lineitem",
+    "country_regions", "country_population", "incoming_lines",
+)
 
 
 def data_dir(sf: str) -> str:

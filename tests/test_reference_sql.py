@@ -52,6 +52,12 @@ PAIRS = {
     "stream_restart_recovery": (jobs.stream_restart_recovery, R.RAW_STREAM_LOAD),
     "incremental_raw_load": (jobs.incremental_raw_load, R.INCREMENTAL_RAW_LOAD),
     "scores_stream_flatten": (jobs.scores_stream_flatten, R.LATEST_LOGGED_SCORES),
+    "conformed_country_panel": (jobs.conformed_country_panel, R.CONFORMED_COUNTRY_PANEL),
+    "regional_risk_report": (jobs.regional_risk_report, R.REGIONAL_RISK_REPORT),
+    "coverage_incidence_lag": (jobs.coverage_incidence_lag, R.COVERAGE_INCIDENCE_LAG),
+    "reported_value_history": (jobs.reported_value_history, R.REPORTED_VALUE_HISTORY),
+    "tune_risk_threshold": (jobs.tune_risk_threshold, R.TUNE_RISK_THRESHOLD),
+    "strict_csv_load": (jobs.strict_csv_load, R.STRICT_CSV_LOAD),
     "dated_snapshot_landing": (jobs.dated_snapshot_landing, R.DATED_SNAPSHOT_LANDING),
 }
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk import jobs
-from panelrisk.operators import logged, revisions
+from panelrisk.operators import logged, model, revisions
 from panelrisk.plans.build import build_from_lines, line_tables
 from panelrisk.session import read_table, shared_dir, stream_table
 from panelrisk.sources import feeds, ingest, landing
@@ -125,3 +125,36 @@ def test_country_year_without_coverage_is_no_revision(spark):
     assert {r["country_code"] for r in changed} == {"CCC"}
     down = revisions.downward_revisions(raw).collect()
     assert [(r["country_code"], float(r["kept_value"]), float(r["newest_value"])) for r in down] == [("CCC", 94.0, 10.0)]
+
+
+def test_monthly_refresh_loads_new_files_once(spark, root):
+    runs = {}
+    for r in jobs.monthly_refresh(spark, root).collect():
+        runs.setdefault(r["run"], {})[r["output"]] = r["rows"]
+    full = {r["output"]: r["rows"] for r in jobs.full_refresh(spark, root).collect()}
+    assert len(runs[0]) == 12 and runs[0]["raw_cases"] < runs[1]["raw_cases"]
+    assert runs[1] == runs[2] == full | {"mart_measles_risk_predictions": full["mart_measles_risk_scoring"]}
+
+
+def test_backtest_trains_on_known_labels_only(spark):
+    # Made-up panel: A stays high, B low; C's next report after 2010 came in 2013, so it was unknown before.
+    rows = [(code, f"name {code}", year, cases, 0, None, None, None, None, None, None, int(cases > 500), year + 1)
+            for code, cases in (("A", 900), ("B", 5)) for year in range(2008, 2013)]
+    rows.append(("C", "name C", 2010, 700, 0, None, None, None, None, None, None, 0, 2013))
+    schema = ("country_code string, country_name string, year int, measles_cases bigint, total_cases_prev_year bigint, "
+              "measles_coverage_mcv1_pct double, measles_coverage_mcv2_pct double, mcv1_prev_year double, mcv2_prev_year double, "
+              "delta_mcv1 double, delta_mcv2 double, high_risk_next_year int, next_year int")
+    frame = spark.createDataFrame(rows, schema)
+    found = {r["year"]: r for r in model.walk_forward(frame, years=2).collect()}
+    assert {y: (r["train_rows"], r["train_positives"], r["test_rows"], r["test_positives"]) for y, r in found.items()} == {
+        2012: (8, 4, 2, 1), 2011: (6, 3, 2, 1)}
+    assert all(r["baseline_f1"] == 1.0 for r in found.values())
+    assert model.walk_forward(frame.limit(0)).count() == 0
+
+
+def test_best_threshold_by_hand(spark):
+    calls = [("m", 0.9, 1), ("m", 0.4, 1), ("m", 0.4, 0), ("m", 0.3, 1), ("m", 0.1, 0), ("m", None, 1), ("none", 0.7, 0)]
+    frame = spark.createDataFrame(calls, "model_name string, prob_high_risk double, label int")
+    (row,) = logged.best_thresholds(frame).collect()
+    assert (row["threshold"], row["precision"], row["recall"], row["calls"], row["positives"]) == (0.3, 0.75, 1.0, 5, 3)
+    assert row["f1"] == pytest.approx(6 / 7) and row["f1_at_half"] == 0.5
