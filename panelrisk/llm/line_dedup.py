@@ -35,9 +35,19 @@ class LineRules:
     least_words: int = 5
 
 
+def split_words(text: Column) -> Column:
+    """The lower-cased words of a text, with empty ones between neighbouring blanks.
+
+    Every kind of white space is made a blank first: splitting at a single character needs no pattern.
+    """
+    for space in "\t\n\x0b\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.split(F.lower(text), " ")
+
+
 def words_of(text: Column) -> Column:
     """Hashes of the words of a text, repeats included."""
-    return F.transform(F.array_remove(F.split(F.lower(text), "\\s+"), ""), lambda w: F.xxhash64(w))
+    return F.transform(F.array_remove(split_words(text), ""), lambda w: F.xxhash64(w))
 
 
 def fixed_table(rows: DataFrame, key: str, value: str, size: int) -> Column:
@@ -49,7 +59,7 @@ def fixed_table(rows: DataFrame, key: str, value: str, size: int) -> Column:
 def rarity(docs: DataFrame, text_col: str) -> Column:
     """For each word group the logarithm of how often its words occur in all documents."""
     group = F.xxhash64("w").bitwiseAND(F.lit(WORD_GROUPS - 1)).alias("g")
-    counts = docs.select(F.explode(F.split(F.lower(text_col), "\\s+")).alias("w")).groupBy(group).agg(F.count("*").alias("n"))
+    counts = docs.select(F.explode(split_words(F.col(text_col))).alias("w")).where("w <> ''").groupBy(group).agg(F.count("*").alias("n"))
     return fixed_table(counts.select("g", F.floor(F.log2("n") * 2).alias("level")), "g", "level", WORD_GROUPS)
 
 
@@ -101,7 +111,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines have no words. Rows that agree in id and text count as one document.
     """
     level = rarity(docs, text_col)
-    ordered = F.array_sort(F.transform(
+    ordered = F.sort_array(F.transform(
         F.array_distinct(words_of(F.col("line"))),
         lambda w: F.shiftleft(F.get(level, w.bitwiseAND(F.lit(WORD_GROUPS - 1)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(w, 8)),
     ))
@@ -119,7 +129,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .orderBy("id", "doc", "pos").withColumn("num", F.monotonically_increasing_id())
     )
 
-    pair_keys = F.slice(F.array_sort(F.transform(
+    pair_keys = F.slice(F.sort_array(F.transform(
         F.sequence(F.lit(1), F.size("prefix") - 1), lambda i: F.xxhash64(F.get("prefix", i - 1), F.get("prefix", i))
     )), 1, LEAD_PAIRS)
     leads = sets.where(F.size("prefix") > 1).select("num", "n", "even", "odd", F.explode(pair_keys).alias("key"))
@@ -133,8 +143,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marked = stored(sets.join(settled.select(F.col("later").alias("num"), F.lit(True).alias("done")), "num", "left").select(
         F.when(F.col("done"), F.bitwise_not("num")).otherwise(F.col("num")).alias("num"), "n", "even", "odd", "prefix"
     ))
-    posted = marked.select("num", "n", "even", "odd", F.posexplode("prefix").alias("at", "word")).withColumn(
-        "word", F.col("word").bitwiseAND(F.lit(0xFFFFFFFF)))
+    # without nullable columns both sides of the join are the same plan, so the postings are shuffled once
+    whole = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+    posted = marked.select(*map(whole, ("num", "n", "even", "odd")), F.posexplode("prefix").alias("at", "word")).withColumn(
+        "word", F.coalesce(F.col("word").bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(0).cast("bigint")))
     a, b = posted.alias("a"), posted.alias("b")
     partner = F.greatest(F.col("b.num"), F.bitwise_not("b.num"))
     before = F.expr("a.at + b.at") <= F.expr("a.n + b.n") - 2 * needed(F.col("a.n"), F.col("b.n"), rules)
