@@ -24,7 +24,7 @@ READ_ONLY = [
     "not_null_checks", "referential_checks", "feed_file_routing",
     "landing_manifest", "latest_logged_scores", "model_disagreement", "model_score_summary",
     "model_drift_by_year", "logged_prediction_evaluation", "band_vs_logged_class",
-    "unscored_latest_rows",
+    "unscored_latest_rows", "tune_risk_threshold",
 ]
 
 PYTHON_NODES = ("Python", "ArrowEval", "BatchEval", "InPandas", "MapInArrow")
