@@ -31,8 +31,6 @@ LEAD_PAIRS = 2
 class LineRules:
     #: Least Jaccard similarity in percent.
     similarity: int = 80
-    #: Lines with fewer different words are left alone: such lines are equal by chance.
-    least_words: int = 5
 
 
 def split_words(text: Column) -> Column:
@@ -122,7 +120,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = stored(lines_of(docs, id_col, text_col).select("doc", "id", "pos", ordered.alias("words")).select(
         "doc", "id", "pos", n.alias("n"), F.xxhash64("words").alias("set"), parity(0).alias("even"), parity(1).alias("odd"),
         F.slice("words", 1, (n - F.ceil(rules.similarity * n / 100) + 1).cast("int")).alias("prefix"),
-    )).where(F.col("n") >= rules.least_words)
+    )).where("n > 0")
     first = F.min(F.struct("id", "doc", "pos", "prefix")).alias("first")
     sets = stored(
         lines.groupBy("set", "n", "even", "odd").agg(first).select("set", "n", "even", "odd", "first.*")
@@ -143,6 +141,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marked = stored(sets.join(settled.select(F.col("later").alias("num"), F.lit(True).alias("done")), "num", "left").select(
         F.when(F.col("done"), F.bitwise_not("num")).otherwise(F.col("num")).alias("num"), "n", "even", "odd", "prefix"
     ))
+    # a set is similar to no other one when a single further word takes it below the threshold
+    marked = marked.where(100 * F.col("n") >= rules.similarity * (F.col("n") + 1))
     # without nullable columns both sides of the join are the same plan, so the postings are shuffled once
     whole = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
     posted = marked.select(*map(whole, ("num", "n", "even", "odd")), F.posexplode("prefix").alias("at", "word")).withColumn(

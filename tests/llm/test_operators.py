@@ -174,7 +174,7 @@ def test_repeated_lines(docs, corpus):
     for row in sorted(rows, key=lambda r: (r.doc_id is not None, r.doc_id, r.doc)):
         for i, line in enumerate((row.text or "").split("\n")):
             own = set(line.lower().split())
-            if len(own) >= 5:
+            if own:
                 if any(100 * len(own & other) >= 80 * len(own | other) for other in seen):
                     want.add((row.doc, i))
                 seen.append(own)
@@ -186,6 +186,12 @@ def test_repeated_lines(docs, corpus):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", nodes)
 
 
+def test_short_lines_and_lines_without_blanks_repeat_too(spark):
+    texts = ["All rights reserved.\n今日は天気がいいので散歩に行きました。\none two three four", "all rights reserved.\n\n今日は天気がいいので散歩に行きました。\nrights reserved.", "one two three four five\n \nnew"]
+    cut = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: texts[0], 1: "\nrights reserved.", 2: " \nnew"}
+
+
 def test_quality_model_on_held_out_texts():
     rnd = random.Random(7)
     good = [" ".join(words(rnd, rnd.randint(5, 80), 5000)).encode() for _ in range(600)]
