@@ -1,9 +1,10 @@
 """The main text of web pages, found in two passes over their blocks.
 
 The first pass decides what it can: blocks inside menus, adverts and the like, and blocks full of links,
-are left out; blocks inside an article, and long blocks with many stop words and few links, are kept.
-Short blocks in between stay open, and the second pass gives them the label of the nearest decided
-neighbour; between two equally near ones they are kept if one of them is.
+are left out; long blocks with many stop words and few links are kept; short blocks stay open. Standing
+inside an article speaks for a block: an open one is kept, and one with too few stop words stays open.
+The second pass gives open blocks the label of the nearest decided neighbour; between two equally near
+ones they are kept if one of them is. Only blocks on the same side of an article's edge are neighbours.
 """
 
 from __future__ import annotations
@@ -134,30 +135,25 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
-def first_label(block: Block, has_article: bool, rules: BlockRules) -> int:
+def first_label(block: Block, rules: BlockRules) -> int:
     """What one block shows by itself."""
     size = len(block.text)
     links = block.link_chars / size
     if block.left_out or links > rules.most_links:
         return OUT
-    if has_article:
-        return KEEP if block.in_article else OUT
-    if size < rules.short:
-        return OPEN
-    words = block.text.lower().split()
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
-    if stops >= rules.many_stop_words and links <= rules.few_links:
-        return KEEP
-    if stops >= rules.some_stop_words and links <= rules.few_links:
-        return KEEP if size >= rules.long else OPEN
-    return OUT
-
-
-def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
-    """The kept blocks of a page in order, joined by one space; empty if there are none."""
-    blocks = blocks_of(page)
-    has_article = any(b.in_article and not b.left_out for b in blocks)
-    labels = [first_label(b, has_article, rules) for b in blocks]
+    label = OPEN if size < rules.short else OUT
+    if label == OUT and links <= rules.few_links:
+        words = block.text.lower().split()
+        stops = sum(map(STOP_WORDS.__contains__, words)) / len(words)
+        if stops >= rules.some_stop_words:
+            label = KEEP if stops >= rules.many_stop_words or size >= rules.long else OPEN
+    if block.in_article:
+        return OPEN if label == OUT else KEEP
+    return label
+
+
+def settled(labels: list[int]) -> list[int]:
+    """`labels` with each open one replaced by that of its nearest decided neighbours; kept if there are none."""
     before, after, last = [], [], None
     for i, label in enumerate(labels):
         last = i if label != OPEN else last
@@ -167,17 +163,23 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
         last = i if labels[i] != OPEN else last
         after.append(last)
     after.reverse()
-    kept = []
-    for i, block in enumerate(blocks):
-        label = labels[i]
+    out = []
+    for i, label in enumerate(labels):
         if label == OPEN:
             a, b = before[i], after[i]
             near = min((abs(j - i) for j in (a, b) if j is not None), default=0)
             found = [labels[j] for j in (a, b) if j is not None and abs(j - i) == near]
             label = KEEP if KEEP in found or not found else OUT
-        if label == KEEP:
-            kept.append(block.text)
-    return " ".join(kept)
+        out.append(label)
+    return out
+
+
+def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
+    """The kept blocks of a page in order, joined by one space; empty if there are none."""
+    blocks = blocks_of(page)
+    labels = [first_label(b, rules) for b in blocks]
+    inside, outside = (iter(settled([n for n, b in zip(labels, blocks) if b.in_article == side])) for side in (True, False))
+    return " ".join(b.text for b in blocks if next(inside if b.in_article else outside) == KEEP)
 
 
 def extract(pages: DataFrame, html_col: str = "html", rules: BlockRules = BlockRules()) -> DataFrame:

@@ -216,6 +216,15 @@ def test_main_text():
     assert main_text.main_text("") == main_text.main_text("<nav>a</nav>") == ""
 
 
+def test_main_text_beside_an_article_card():
+    prose = "It is the story of a man who was in the house by the sea, and that is all that we know of it to this day."
+    page = f"<nav><a href='/'>Home</a></nav><div><h2>One</h2><p>{prose}</p><p>Short.</p></div><article><a href='/b'>Another story</a></article><footer>X</footer>"
+    assert main_text.main_text(page) == f"One {prose} Short."
+    numbers = "10 20 30 40 " * 10
+    page = f"<nav>Home</nav><article><h1>Short news</h1><p>{prose}</p><table><tr><td>{numbers}</table></article><div>{numbers}</div>"
+    assert main_text.main_text(page) == f"Short news {prose} {numbers.strip()}"
+
+
 def test_near_copy_groups(docs, corpus):
     def fingerprint(text):
         own = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()
