@@ -32,13 +32,19 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LEFT_OUT = frozenset("nav footer aside form button dialog menu label fieldset".split())
 ARTICLE = frozenset("article main".split())
-#: Words in class, id or role that name a part which is no main text.
-NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|header|"
+#: Words in class, id or role that name a part which is no main text, and words that may stand before or after them.
+NAME = (
+    r"(?:ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|banner|nav[^\W_]*|menu[^\W_]*|breadcrumbs?|sidebar|side|footer|header|"
     r"comments?|replies|respond|disqus|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|signup|login|"
-    r"share|sharing|social|related|recommend\w*|widget|toolbar|pagination|pager|search|complementary|contentinfo|legal)(?=$|[\s_-])",
-    re.IGNORECASE,
+    r"share|sharing|social|related|recommend[^\W_]*|widget|toolbar|pagination|pager|search|complementary|contentinfo|legal)"
 )
+BEFORE = r"(?:site|main|top|bottom|primary|secondary|global)"
+AFTER = (
+    r"(?:box|bar|list|links?|buttons?|icons?|items?|posts?|articles?|stories|container|wrapper|wrap|inner|area|block|section|"
+    r"slot|unit|form|panel|content|text|title|\d+)"
+)
+#: A whole name such as "site-footer" or "related-posts"; "has-sidebar" and "no-sidebar" name a layout.
+NAMES = re.compile(rf"(?<!\S)(?:{BEFORE}[_-]+)*{NAME}(?:[_-]+(?:{NAME}|{AFTER}))*(?!\S)", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 #: Frequent short words of English, German, French and Spanish.
@@ -72,20 +78,31 @@ class Block:
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The text blocks of a page in order, with what encloses them."""
+    """The text blocks of a page in order, with what encloses them.
+
+    An element that its tag or name marks as a side part counts as one unless it encloses the article: the
+    one with the most text, if that is more than all text outside of side parts.
+    """
     blocks: list[Block] = []
+    # side parts are numbered from 1; for each the one around it, for each block the innermost and its outermost
+    # article, for each article the innermost around it
+    outer: list[int] = [0]
+    places: list[tuple[int, int]] = []
+    around: list[int] = [0]
+    side = 0
     parts: list[str] = []
     links = 0
-    # open elements that matter: name, whether left out, whether an article; and counts of each kind
-    stack: list[tuple[str, bool, bool]] = []
-    out = articles = anchors = at = 0
+    # open elements that matter: name, whether hidden, whether a side part, whether an article; and counts
+    stack: list[tuple[str, bool, bool, bool]] = []
+    hidden = articles = anchors = at = 0
     depth: dict[str, int] = {}
 
     def close_block():
         nonlocal parts, links
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, links, out > 0, articles > 0))
+            blocks.append(Block(text, links, hidden > 0, articles > 0))
+            places.append((side, len(around) - 1 if articles else 0))
         parts, links = [], 0
 
     def add(text):
@@ -114,9 +131,10 @@ def blocks_of(page: str) -> list[Block]:
         if tag[2]:
             if depth.get(name):
                 while stack:
-                    top, was_out, was_article = stack.pop()
+                    top, was_hidden, was_side, was_article = stack.pop()
                     depth[top] -= 1
-                    out, articles = out - was_out, articles - was_article
+                    hidden, articles = hidden - was_hidden, articles - was_article
+                    side = outer[side] if was_side else side
                     if top == name:
                         break
             continue
@@ -125,13 +143,35 @@ def blocks_of(page: str) -> list[Block]:
         marks = " ".join(next(filter(None, m.groups()), "") for m in ATTRIBUTE.finditer(tag[4])) if tag[4] else ""
         site_header = name == "header" and not articles
         is_article = name in ARTICLE or marks == "main"
-        is_out = name in LEFT_OUT or site_header or bool(HIDDEN.search(tag[4])) or (
+        is_hidden = bool(HIDDEN.search(tag[4]))
+        is_side = name in LEFT_OUT or site_header or (
             name not in ("body", "html") and not (is_article and not articles) and bool(NAMES.search(marks)))
-        stack.append((name, is_out, is_article))
+        if is_side:
+            outer.append(side)
+            side = len(outer) - 1
+        if is_article and not articles:
+            around.append(side)
+        stack.append((name, is_hidden, is_side, is_article))
         depth[name] = depth.get(name, 0) + 1
-        out, articles = out + is_out, articles + is_article
+        hidden, articles = hidden + is_hidden, articles + is_article
     add(page[at:])
     close_block()
+    chars = [0] * len(around)
+    outside = 0
+    for block, (part, article) in zip(blocks, places):
+        size = 0 if block.left_out else len(block.text) - block.link_chars
+        if not part:
+            outside += size
+        elif article and part == around[article]:
+            chars[article] += size
+    main = max(range(len(around)), key=chars.__getitem__)
+    part = around[main] if chars[main] > outside else 0
+    enclosing = {0}
+    while part:
+        enclosing.add(part)
+        part = outer[part]
+    for block, (part, _) in zip(blocks, places):
+        block.left_out = block.left_out or part not in enclosing
     return blocks
 
 

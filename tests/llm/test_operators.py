@@ -225,6 +225,16 @@ def test_main_text_beside_an_article_card():
     assert main_text.main_text(page) == f"Short news {prose} {numbers.strip()}"
 
 
+def test_main_text_inside_elements_named_after_a_side_part():
+    prose = "It is the story of a man who was in the house by the sea, and that is all that we know of it to this day."
+    for opening in ("<div class='has-sidebar'>", "<div class='page no-sidebar'>", "<div class='widget'><h2>Part</h2>", "<form id='all'>"):
+        page = f"<nav>Home</nav>{opening}<article><p>{prose}</p><div class='share-buttons'>Send</div></article></div><footer>X</footer>"
+        assert main_text.main_text(page).removeprefix("Part ") == prose
+    assert main_text.main_text(f"<div class='has-sidebar'><p>{prose}</p><div class='sidebar'>Tags</div></div>") == prose
+    page = f"<article><p>{prose}</p></article><div class='comments-area'><article><p>It is so.</p></article><article>{prose}</article></div>"
+    assert main_text.main_text(page) == prose
+
+
 def test_near_copy_groups(docs, corpus):
     def fingerprint(text):
         own = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()
