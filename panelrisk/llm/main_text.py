@@ -4,7 +4,8 @@ The first pass decides what it can: blocks inside menus, adverts and the like, a
 are left out; long blocks with many stop words and few links are kept; short blocks stay open. Standing
 inside an article speaks for a block: an open one is kept, and one with too few stop words stays open.
 The second pass gives open blocks the label of the nearest decided neighbour; between two equally near
-ones they are kept if one of them is. Only blocks on the same side of an article's edge are neighbours.
+ones they are kept if one of them is. On pages with few known stop words, as in other languages, fewer or
+none are asked for, and length and links decide. Only blocks on the same side of an article's edge are neighbours.
 """
 
 from __future__ import annotations
@@ -175,18 +176,31 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
-def first_label(block: Block, rules: BlockRules) -> int:
-    """What one block shows by itself."""
+def stop_share(text: str) -> float:
+    """The share of stop words among the words of a text."""
+    words = text.lower().split()
+    return sum(map(STOP_WORDS.__contains__, words)) / len(words)
+
+
+def asked_share(blocks: list[Block], rules: BlockRules) -> float:
+    """The part of the usual stop words to ask for on a page: 1 where they are many, 0 where they say nothing."""
+    long = [b for b in blocks if not b.left_out and len(b.text) >= rules.short and b.link_chars <= rules.few_links * len(b.text)]
+    chars = sum(len(b.text) for b in long)
+    share = sum(stop_share(b.text) * len(b.text) for b in long) / max(chars, 1)
+    return min(1.0, share / rules.many_stop_words) if share >= rules.some_stop_words else 0.0
+
+
+def first_label(block: Block, asked: float, rules: BlockRules) -> int:
+    """What one block shows by itself, on a page where the part `asked` of the usual stop words is enough."""
     size = len(block.text)
     links = block.link_chars / size
     if block.left_out or links > rules.most_links:
         return OUT
     label = OPEN if size < rules.short else OUT
     if label == OUT and links <= rules.few_links:
-        words = block.text.lower().split()
-        stops = sum(map(STOP_WORDS.__contains__, words)) / len(words)
-        if stops >= rules.some_stop_words:
-            label = KEEP if stops >= rules.many_stop_words or size >= rules.long else OPEN
+        stops = stop_share(block.text)
+        if stops >= asked * rules.some_stop_words:
+            label = KEEP if stops >= asked * rules.many_stop_words or size >= rules.long else OPEN
     if block.in_article:
         return OPEN if label == OUT else KEEP
     return label
@@ -217,7 +231,8 @@ def settled(labels: list[int]) -> list[int]:
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The kept blocks of a page in order, joined by one space; empty if there are none."""
     blocks = blocks_of(page)
-    labels = [first_label(b, rules) for b in blocks]
+    asked = asked_share(blocks, rules)
+    labels = [first_label(b, asked, rules) for b in blocks]
     inside, outside = (iter(settled([n for n, b in zip(labels, blocks) if b.in_article == side])) for side in (True, False))
     return " ".join(b.text for b in blocks if next(inside if b.in_article else outside) == KEEP)
 

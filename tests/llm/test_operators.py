@@ -235,6 +235,14 @@ def test_main_text_inside_elements_named_after_a_side_part():
     assert main_text.main_text(page) == prose
 
 
+def test_main_text_in_other_languages():
+    finnish = "Vanha mies asui talossa meren rannalla, eikä kukaan kylässä tiennyt hänestä enempää kuin hänen nimensä."
+    japanese = "海辺の家に一人の老人が住んでいました。" * 5
+    for prose in (finnish, japanese):
+        page = f"<nav>Home</nav><div><h1>A</h1><p>{prose}</p><p>B</p><p>{prose}</p></div><div><a href='/'>{prose}</a></div><footer>X</footer>"
+        assert main_text.main_text(page) == f"A {prose} B {prose}"
+
+
 def test_near_copy_groups(docs, corpus):
     def fingerprint(text):
         own = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()
