@@ -25,16 +25,21 @@ FEATURES = (
 )
 
 
+#: Words of a text among which distinct ones are counted at a time, so that their share doesn't fall with length.
+BLOCK_WORDS = 1000
+
+
 def text_features(text: bytes) -> list[float]:
     """The features of one whole text, in the order of `FEATURES`; an empty text has zeros."""
     n, chars, symbols, dup_lines, repeated, lines, capitals, marks = count_text(text)
     words = text.split()
     same = sum(map(bytes.__eq__, words, words[1:]))
+    distinct = sum(len(set(words[i:i + BLOCK_WORDS])) for i in range(0, len(words), BLOCK_WORDS))
     digits = len(text) - len(text.translate(None, b"0123456789"))
     n, chars, lines = max(n, 1), max(chars, 1), max(lines, 1)
     return [
         np.log1p(len(words)), chars / n if words else 0.0, symbols / n, marks / n, capitals / chars, digits / chars,
-        dup_lines / lines, repeated / n, same / n, len(set(words[:1000])) / min(n, 1000), np.log1p(len(words) / lines),
+        dup_lines / lines, repeated / n, same / n, distinct / n, np.log1p(len(words) / lines),
         (text.count(b".") + text.count(b",")) / n,
     ]
 

@@ -204,6 +204,14 @@ def test_quality_model_on_held_out_texts():
     assert quality_model.fit(x[:0], y[:0]).score(x[:2]).tolist() == [0.5, 0.5]
 
 
+def test_distinct_words_are_counted_in_the_whole_text():
+    at = quality_model.FEATURES.index("distinct_words")
+    own = [b"w%d" % i for i in range(1000)]
+    share = lambda parts: quality_model.text_features(b" ".join(parts))[at]
+    assert share(own) == share(own * 3) == 1 and share([]) == 0
+    assert share(own + [b"same"] * 1500) == (1000 + 1 + 1) / 2500
+
+
 def test_main_text():
     page = """<!doctype html><html><head><title>T</title><script>var a="</p>";</script></head><body><header>Site</header><nav><a href="/x">Menu</a></nav>
     <div class="cookie-notice">We use cookies.</div>%s<form>Your mail <input></form><aside>See also</aside><div id="comments"><p>First!</p></div><footer>&copy; X</footer></body></html>"""
