@@ -3,7 +3,8 @@
 Every measure is a share between 0 and 1. A quantile sketch of a group is a histogram of `BINS`
 equal steps, so sketches of parts add up to the sketch of the whole, and a quantile read from it is
 off by one step at most. A document fails a rule when its share lies beyond the upper fence of its
-group: the third quartile plus a multiple of the spread between the quartiles.
+group: the third quartile plus a multiple of the spread between the quartiles. The sketch of a group is
+blended with that of its language, and this with that of all documents, the less the larger the group is.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.batches import add_text_columns
@@ -40,7 +41,7 @@ class FenceRules:
     """Where a fence lies, and the fixed rules that hold for every group."""
 
     spreads: float = 3.0
-    #: Documents a group needs for fences of its own; smaller ones use the sketch of their language, then of all.
+    #: Documents at which a group's own sketch weighs as much as what it is blended with.
     group_size: int = 200
     least_words: int = 50
     most_repeated: int = 50
@@ -90,20 +91,33 @@ def add_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return add_text_columns(docs, text_col, ", ".join(f"{n} bigint" for n in names), make)
 
 
-def fences(sketches: DataFrame, groups: list[str], rules: FenceRules) -> DataFrame:
-    """The fence of each measure for each of `groups`, read from histograms added up to those groups."""
-    bins = sketches.groupBy(*groups, "measure", "bin").agg(F.sum("n").alias("n"))
-    whole = Window.partitionBy(*groups, "measure")
-    ranked = bins.select(
-        "*", F.sum("n").over(whole).alias("total"), F.sum("n").over(whole.orderBy("bin")).alias("upto")
+def fences(sketches: DataFrame, rules: FenceRules) -> DataFrame:
+    """`lang`, `source` and `own`, the fences of each group by measure; no rows if no document counts."""
+
+    def added_up(name: str, *groups: str) -> DataFrame:
+        bins = sketches.groupBy(*groups, "measure", "bin").agg(F.sum("n").cast("double").alias("n"))
+        return bins.groupBy(*groups, "measure").agg(F.sum("n").alias(f"{name}_total"), F.collect_list(F.struct("bin", "n")).alias(name))
+
+    of_lang = added_up("of_lang", "lang").withColumnsRenamed({"lang": "l", "measure": "m"})
+    rows = added_up("own", "lang", "source").join(of_lang, F.col("lang").eqNullSafe(F.col("l")) & (F.col("measure") == F.col("m")))
+    rows = rows.join(added_up("of_all"), "measure")
+    size = float(rules.group_size)
+    lang_weight = size / (F.col("of_lang_total") + size)
+    weighted = lambda bins, weight: F.transform(bins, lambda b: F.struct(b["bin"].alias("bin"), (b["n"] * weight).alias("n")))
+    rows = rows.where("of_all_total > 0").select("lang", "source", "measure", (F.col("own_total") + size).alias("total"), F.array_sort(F.concat(
+        "own", weighted("of_lang", lang_weight), weighted("of_all", lang_weight * size / F.col("of_all_total"))
+    )).alias("bins"))
+    # the first bin up to which the given share of the weight lies
+    quantile = lambda q: F.aggregate(
+        "bins", F.struct(F.lit(0.0).alias("upto"), F.lit(0).cast("bigint").alias("bin")),
+        lambda s, b: F.struct((s["upto"] + b["n"]).alias("upto"), F.when(s["upto"] < F.col("total") * q, b["bin"]).otherwise(s["bin"]).alias("bin")),
+        lambda s: s["bin"] / BINS,
     )
-    quantile = lambda q: F.min(F.when(F.col("upto") >= F.col("total") * q, F.col("bin"))) / BINS
     margin = F.create_map(*[F.lit(x) for name, (_, _, least) in SHARES.items() for x in (name, least)])[F.col("measure")]
-    return ranked.groupBy(*groups, "measure").agg(
-        F.max("total").alias("total"), quantile(0.25).alias("q1"), quantile(0.5).alias("q2"), quantile(0.75).alias("q3")
-    ).select(*groups, "measure", "total", F.greatest(
-        F.col("q3") + rules.spreads * (F.col("q3") - F.col("q1")), F.col("q2") + margin
-    ).alias("fence"))
+    cut = rows.select("lang", "source", "measure", quantile(0.25).alias("q1"), (quantile(0.5) + margin).alias("least"), quantile(0.75).alias("q3"))
+    fence = F.greatest(F.col("q3") + rules.spreads * (F.col("q3") - F.col("q1")), F.col("least")).alias("fence")
+    return cut.select("lang", "source", "measure", fence).groupBy("lang", "source").agg(
+        F.map_from_entries(F.collect_list(F.struct("measure", "fence"))).alias("own"))
 
 
 def judge(
@@ -122,21 +136,12 @@ def judge(
     failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.most_repeated * F.col("n_words"))
     counted = stored(add_counts(slim).drop("text").withColumn("base_failed", failed))
     share = {name: F.coalesce(F.try_divide(count, by), F.lit(0.0)) for name, (count, by, _) in SHARES.items()}
-    sketches = counted.where("not base_failed").select("lang", "source", F.explode(F.array(*[
+    sketches = counted.select("lang", "source", "base_failed", F.explode(F.array(*[
         F.struct(F.lit(name).alias("measure"), F.floor(F.least(value, F.lit(1.0)) * BINS).alias("bin")) for name, value in share.items()
-    ])).alias("m")).groupBy("lang", "source", "m.measure", "m.bin").agg(F.count("*").alias("n"))
-    sketches = stored(sketches)
-    own, of_lang, of_all = (fences(sketches, g, rules) for g in (["lang", "source"], ["lang"], []))
-    enough = F.col("total") >= rules.group_size
-    by_name = F.map_from_entries(F.collect_list(F.struct("measure", "fence")))
-    own = own.where(enough).groupBy("lang", "source").agg(by_name.alias("own"))
-    of_lang = of_lang.where(enough).groupBy(F.col("lang").alias("l")).agg(by_name.alias("of_lang"))
-    of_all = of_all.agg(by_name.alias("of_all"))
-    joined = counted.join(
-        own.withColumnsRenamed({"lang": "g", "source": "s"}), F.col("lang").eqNullSafe(F.col("g")) & F.col("source").eqNullSafe(F.col("s")), "left"
-    ).join(of_lang, F.col("lang").eqNullSafe(F.col("l")), "left")
-    fence = F.coalesce("own", "of_lang", of_all.scalar())
-    broken = F.concat_ws(",", *[F.when(value > fence[name], F.lit(name)) for name, value in share.items()])
+    ])).alias("m")).groupBy("lang", "source", "m.measure", "m.bin").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    own = fences(stored(sketches), rules).withColumnsRenamed({"lang": "g", "source": "s"})
+    joined = counted.join(own, F.col("lang").eqNullSafe(F.col("g")) & F.col("source").eqNullSafe(F.col("s")), "left")
+    broken = F.concat_ws(",", *[F.when(value > F.col("own")[name], F.lit(name)) for name, value in share.items()])
     return joined.select(F.col("id").alias(id_col), *COUNTS, "base_failed", broken.alias("failed_rules")).select(
         id_col, *COUNTS, "base_failed", (~F.col("base_failed") & (F.col("failed_rules") == "")).alias("kept"), "failed_rules"
     )

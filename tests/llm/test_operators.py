@@ -168,6 +168,18 @@ def test_quality_fences_adapt_to_their_group(spark):
     assert sum(kept.values()) == 600 and not kept[600] and not kept[601]
 
 
+def test_quality_fences_do_not_switch_at_a_group_size(spark):
+    rnd = random.Random(10)
+    plain = lambda mark: " ".join(w + mark for w in words(rnd, 80, 10**6))
+    rows = [(i, plain(""), "en", "prose") for i in range(200)]
+    for source, size in (("few", 2), ("under", 19), ("over", 21)):
+        rows += [(len(rows) + i, plain("#"), "en", source) for i in range(size)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    verdicts = quality_rules.judge(docs, rules=quality_rules.FenceRules(group_size=20)).join(docs, "doc_id")
+    kept = {r.source: r.n for r in verdicts.groupBy("source").agg(F.count_if("kept").alias("n")).collect()}
+    assert kept == {"prose": 200, "few": 0, "under": 19, "over": 21}
+
+
 def test_repeated_lines(docs, corpus):
     rows = docs.selectExpr("doc_id", "text", "xxhash64(doc_id, text) as doc").distinct().collect()
     seen, want = [], set()
