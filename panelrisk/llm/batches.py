@@ -33,8 +33,9 @@ def add_text_columns(
     text_col: str,
     fields: str,
     make: Callable[[], Callable[[list[bytes]], list]],
+    keep_text: bool = True,
 ) -> DataFrame:
-    """`df` with the columns `fields` (DDL) computed from whole texts.
+    """`df` with the columns `fields` (DDL) computed from whole texts, and without the text if it isn't kept.
 
     `make` runs once per task and returns the function that maps a list of
     UTF-8 texts to one list or array per new column. A null text counts as
@@ -47,7 +48,8 @@ def add_text_columns(
         raise ValueError(f"a new column can't replace the text column {text}")
     base = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in names])
     at = base.columns.index(text)
-    schema = StructType(base.schema.fields + added.fields)
+    kept = [i for i in range(len(base.columns)) if keep_text or i != at]
+    schema = StructType([base.schema.fields[i] for i in kept] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
@@ -56,7 +58,7 @@ def add_text_columns(
                 texts = part.column(at).cast(pa.binary()).fill_null(b"").to_pylist()
                 new = [v if isinstance(v, pa.Array) else pa.array(v) for v in compute(texts)]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, *new], names=[f.name for f in schema.fields]
+                    [*[part.column(i) for i in kept], *new], names=[f.name for f in schema.fields]
                 )
 
     return map_batches(base, run, schema)

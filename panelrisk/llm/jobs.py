@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.llm import (
-    byte_bpe, decontamination, hash_ring, line_dedup, main_text, personal_data, quality_model, quality_rules, simhash, token_tree,
+    byte_bpe, decontamination, fill_in_middle, hash_ring, line_dedup, main_text, ngram_join, periodic_runs, personal_data, quality_model,
+    quality_rules, simhash, token_tree,
 )
 from panelrisk.llm.cleaning import cleaning_edits
 from panelrisk.session import read_table
@@ -111,3 +112,32 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the smallest id among its near copies."""
     groups = simhash.copy_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearranges every document for fill-in-the-middle training and restores it; part lengths and digests of both texts."""
+    moved = fill_in_middle.move_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    sha = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        sha(F.col("fim_text")).alias("output_sha256"), sha(fill_in_middle.restored(F.col("fim_text"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document the number of its runs of repeated words, the longest one, and digests of all runs and of the text without them."""
+    found = periodic_runs.add_runs(docs.select("doc_id", "text")).select("doc_id", "runs", "collapsed", periodic_runs.longest_run().alias("top"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    length, period = -F.col("top.less"), F.col("top.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), F.col("top.start").alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def ngram_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of different word 4-grams of every document and the smallest id among those it is linked with."""
+    classes = ngram_join.similar_classes(read_table(spark, folder, "documents"))
+    return classes.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
