@@ -3,7 +3,8 @@
 The number of n-grams that two documents share is an entry of the product of the incidence matrix
 with its transpose. It is accumulated over two blocks of columns. The first holds the rarest n-grams of
 each document, as many as two similar ones can't all differ in; pairs whose count so far and whatever may
-still follow stay below the bound that their sizes set are discarded. For the others the rest is counted.
+still follow stay below the bound that their sizes set are discarded, as are those whose parity maps differ
+in too many bits. For the others the rest is counted.
 
 Only the classes that the links form are wanted, so documents of one class needn't be compared with each
 other. Of the documents that share a rare n-gram, all are first compared with one, the one with the
@@ -25,8 +26,8 @@ from panelrisk.llm.storage import stored
 from panelrisk.llm.word_windows import LOWER_BYTES, window_keys
 
 #: N-gram groups by hash whose frequency orders n-grams by rarity; bits that mark sets to compare;
-#: word hashes that a task remembers.
-GROUPS, MARKS, KNOWN_WORDS = 1 << 17, 1 << 23, 1 << 20
+#: bits of a set's parity map; word hashes that a task remembers.
+GROUPS, MARKS, PARITY, KNOWN_WORDS = 1 << 17, 1 << 23, 1 << 10, 1 << 20
 
 
 class WordHashes(dict):
@@ -53,6 +54,12 @@ def set_key(grams: np.ndarray) -> tuple[int, int]:
     return tuple(np.frombuffer(xxhash.xxh3_128_digest(grams.tobytes()), dtype=np.int64).tolist())
 
 
+def parity(grams: np.ndarray) -> np.ndarray:
+    """For each of `PARITY` groups one bit that tells whether the set holds an odd number of its n-grams."""
+    counts = np.bincount((grams >> np.uint64(20)).astype(np.int64) % PARITY, minlength=PARITY)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def frequency_levels(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     """For each group of n-grams the logarithm of how often its n-grams occur in all documents."""
 
@@ -82,7 +89,7 @@ def needed(n: Column, m: Column, similarity: int) -> Column:
 
 
 def add_sets(docs: DataFrame, text_col: str, size: int, similarity: int) -> DataFrame:
-    """`docs` without the text, with the size `n` of its set, the set's key and its rarest n-grams.
+    """`docs` without the text, with the size `n` of its set, the set's key, parity map and rarest n-grams.
 
     A set that is similar to no other one, as a single further n-gram is too much, has no rarest ones.
     """
@@ -98,13 +105,13 @@ def add_sets(docs: DataFrame, text_col: str, size: int, similarity: int) -> Data
                 n = len(grams)
                 rare = n + 1 - -(-similarity * n // 100) if 100 * n >= similarity * (n + 1) else 0
                 ordered = (levels[grams & np.uint64(GROUPS - 1)] << np.uint64(56)) | (grams >> np.uint64(8))
-                rows.append((n, *set_key(grams), np.sort(ordered)[:rare].view(np.int64)))
-            n, high, low, rarest = zip(*rows)
-            return [pa.array(n, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))]
+                rows.append((n, *set_key(grams), parity(grams), np.sort(ordered)[:rare].view(np.int64)))
+            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
+            return [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
 
         return compute
 
-    return add_text_columns(docs, text_col, "n bigint, high bigint, low bigint, rarest array<bigint>", make, keep_text=False)
+    return add_text_columns(docs, text_col, "n bigint, high bigint, low bigint, parity array<bigint>, rarest array<bigint>", make, keep_text=False)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text_col: str, size: int, similarity: int) -> DataFrame:
@@ -143,18 +150,22 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text_col:
     return both.where(100 * shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def possible_pairs(askers: DataFrame, others: DataFrame, similarity: int) -> DataFrame:
+def possible_pairs(askers: DataFrame, others: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Pairs (a, b) of different classes that share rare n-grams and may still reach their bound."""
     a, b = askers.alias("a"), others.alias("b")
     n, m = F.col("a.n"), F.col("b.n")
     before, after = F.least("a.at", "b.at"), F.least(n - F.col("a.at"), m - F.col("b.at"))
     fits = (100 * F.least(n, m) >= similarity * F.greatest(n, m)) & (before + after >= needed(n, m, similarity))
     met = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.class") != F.col("b.class")) & fits)
-    counted = met.groupBy(F.col("a.num").alias("a"), F.col("b.num").alias("b")).agg(
-        F.count("*").alias("shared"), F.min(F.least(n - F.col("a.at"), m - F.col("b.at")) - 1).alias("left"), F.first(needed(n, m, similarity)).alias("needed")
-    )
-    left = counted.where(F.col("shared") + F.col("left") >= F.col("needed"))
-    return left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    counted = met.groupBy(F.least("a.num", "b.num").alias("a"), F.greatest("a.num", "b.num").alias("b"), "a.gram").agg(
+        F.first(after - 1).alias("left"), F.first(n + m).alias("both"), F.first(needed(n, m, similarity)).alias("needed")
+    ).groupBy("a", "b").agg(
+        F.count("*").alias("shared"), F.min("left").alias("left"), F.first("both").alias("both"), F.first("needed").alias("needed")
+    ).where("shared + left >= needed")
+    maps = lambda num, name: sets.select(F.col("num").alias(num), F.col("parity").alias(name))
+    differing = F.expr("aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (total, bits) -> total + bits)")
+    compared = counted.join(maps("a", "x"), "a").join(maps("b", "y"), "b")
+    return compared.where(differing <= F.col("both") - 2 * F.col("needed")).select("a", "b")
 
 
 def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4, similarity: int = 85) -> DataFrame:
@@ -168,7 +179,7 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = stored(add_sets(slim, "text", size, similarity))
     sets = stored(
-        rows.where("n > 0").groupBy("n", "high", "low").agg(F.min("id").alias("least"), F.any_value("rarest").alias("rarest"))
+        rows.where("n > 0").groupBy("n", "high", "low").agg(F.min("id").alias("least"), *[F.any_value(c).alias(c) for c in ("parity", "rarest")])
         .withColumn("num", F.monotonically_increasing_id())
     )
     posted = sets.select("num", "n", F.posexplode("rarest").alias("at", "gram"))
@@ -176,13 +187,14 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rank = F.floor(F.col("at") * 1023 / F.col("n")) * F.lit(1 << 53) + F.col("num")
     heads = posted.groupBy("gram").agg(F.min(rank).bitwiseAND(F.lit((1 << 53) - 1)).alias("head"), F.count("*").alias("size")).where("size > 1")
     columns = stored(posted.join(heads.drop("size"), "gram"))
-    compare = lambda pairs: similar_pairs(pairs, sets, slim, "text", size, similarity)
+    compare = lambda a, b: similar_pairs(possible_pairs(a, b, sets, similarity), sets, slim, "text", size, similarity)
 
-    first = stored(compare(columns.where("num <> head").select(F.col("num").alias("a"), F.col("head").alias("b")).distinct()))
+    apart = columns.withColumn("class", F.col("num"))
+    first = stored(compare(apart.where("num <> head"), apart.where("num = head")))
     labels = stored(component_labels(first))
     named = lambda df, of, name: df.join(labels.select(F.col("node").alias(of), F.col("label").alias(name)), of, "left").withColumn(name, F.coalesce(name, of))
     classed = stored(named(named(columns, "num", "class"), "head", "head_class"))
-    further = compare(possible_pairs(classed.where("class <> head_class"), classed, similarity))
+    further = compare(classed.where("class <> head_class"), classed)
 
     labels = component_labels(first.union(further))
     classes = named(sets.select("num", "n", "high", "low", "least"), "num", "class")
