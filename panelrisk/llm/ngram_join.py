@@ -1,10 +1,10 @@
 """Documents whose sets of word n-grams are similar, by a sparse product of documents and n-grams.
 
 The number of n-grams that two documents share is an entry of the product of the incidence matrix
-with its transpose. It is accumulated over two blocks of columns. The first holds the rarest n-grams of
-each document, as many as two similar ones can't all differ in; pairs whose count so far and whatever may
-still follow stay below the bound that their sizes set are discarded, as are those whose parity maps differ
-in too many bits. For the others the rest is counted.
+with its transpose. The product is taken in two blocks of columns. The first holds the rarest n-grams of
+each document, as many as two similar ones can't all differ in. A pair that meets there is discarded when
+what may follow its first shared n-gram, or the parity maps of both sets, leave its count below the bound
+that the sets' sizes demand. For the other pairs the shared n-grams of all columns are counted.
 
 Only the classes that the links form are wanted, so documents of one class needn't be compared with each
 other. Of the documents that share a rare n-gram, all are first compared with one, the one with the
@@ -14,20 +14,22 @@ classes are compared. No link between classes is lost.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import add_text_columns
+from panelrisk.llm.batches import add_text_columns, map_batches
 from panelrisk.llm.components import component_labels
 from panelrisk.llm.storage import stored
 from panelrisk.llm.word_windows import LOWER_BYTES, window_keys
 
-#: N-gram groups by hash whose frequency orders n-grams by rarity; bits that mark sets to compare;
+#: N-gram groups by hash whose frequency orders n-grams by rarity; bits that mark texts to compare;
 #: bits of a set's parity map; word hashes that a task remembers.
-GROUPS, MARKS, PARITY, KNOWN_WORDS = 1 << 17, 1 << 23, 1 << 10, 1 << 20
+GROUPS, MARKS, PARITY, KNOWN_WORDS = 1 << 20, 1 << 23, 1 << 10, 1 << 20
 
 
 class WordHashes(dict):
@@ -54,6 +56,11 @@ def set_key(grams: np.ndarray) -> tuple[int, int]:
     return tuple(np.frombuffer(xxhash.xxh3_128_digest(grams.tobytes()), dtype=np.int64).tolist())
 
 
+def text_mark(text: bytes) -> int:
+    """The bit that marks a text."""
+    return xxhash.xxh64_intdigest(text) & (MARKS - 1)
+
+
 def parity(grams: np.ndarray) -> np.ndarray:
     """For each of `PARITY` groups one bit that tells whether the set holds an odd number of its n-grams."""
     counts = np.bincount((grams >> np.uint64(20)).astype(np.int64) % PARITY, minlength=PARITY)
@@ -63,22 +70,16 @@ def parity(grams: np.ndarray) -> np.ndarray:
 def frequency_levels(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     """For each group of n-grams the logarithm of how often its n-grams occur in all documents."""
 
-    def make():
-        hashes = WordHashes()
-
-        def count(texts):
-            of_text = [ngrams(t, size, hashes) & np.uint64(GROUPS - 1) for t in texts]
-            groups, counts = np.unique(np.concatenate(of_text), return_counts=True)
-            # one list for the whole slice, in its first row
-            rest = [None] * (len(texts) - 1)
-            return [pa.array([groups.astype(np.int32), *rest], pa.list_(pa.int32())), pa.array([counts, *rest], pa.list_(pa.int64()))]
-
-        return count
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = WordHashes(), np.zeros(GROUPS, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column(0).drop_null():
+                np.add.at(counts, (ngrams(text.as_py().encode(), size, hashes) & np.uint64(GROUPS - 1)).astype(np.int64), 1)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], names=["slot", "n"])
 
-    counted = add_text_columns(docs.select(text_col), text_col, "slots array<int>, counts array<bigint>", make, keep_text=False)
-    pairs = counted.select(F.explode(F.arrays_zip("slots", "counts")).alias("g"))
-    total = pairs.groupBy(F.col("g.slots").alias("slot")).agg(F.sum("g.counts").alias("n")).toArrow()
-    levels = np.zeros(GROUPS, dtype=np.uint64)
+    total = map_batches(docs.select(text_col), count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    levels = np.zeros(GROUPS, dtype=np.uint8)
     levels[total["slot"].to_numpy()] = 2 * np.log2(total["n"].to_numpy()) + 1
     return levels
 
@@ -89,7 +90,7 @@ def needed(n: Column, m: Column, similarity: int) -> Column:
 
 
 def add_sets(docs: DataFrame, text_col: str, size: int, similarity: int) -> DataFrame:
-    """`docs` without the text, with the size `n` of its set, the set's key, parity map and rarest n-grams.
+    """`docs` without the text, with the size `n` of its set, the set's key, parity map and rarest n-grams, and the text's mark.
 
     A set that is similar to no other one, as a single further n-gram is too much, has no rarest ones.
     """
@@ -104,26 +105,25 @@ def add_sets(docs: DataFrame, text_col: str, size: int, similarity: int) -> Data
                 grams = ngrams(text, size, hashes)
                 n = len(grams)
                 rare = n + 1 - -(-similarity * n // 100) if 100 * n >= similarity * (n + 1) else 0
-                ordered = (levels[grams & np.uint64(GROUPS - 1)] << np.uint64(56)) | (grams >> np.uint64(8))
-                rows.append((n, *set_key(grams), parity(grams), np.sort(ordered)[:rare].view(np.int64)))
-            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
+                ordered = (levels[grams & np.uint64(GROUPS - 1)].astype(np.uint64) << np.uint64(56)) | (grams >> np.uint64(8))
+                rows.append((n, *set_key(grams), text_mark(text), parity(grams), np.sort(ordered)[:rare].view(np.int64)))
+            kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())] * 2
             return [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
 
         return compute
 
-    return add_text_columns(docs, text_col, "n bigint, high bigint, low bigint, parity array<bigint>, rarest array<bigint>", make, keep_text=False)
+    return add_text_columns(docs, text_col, "n bigint, high bigint, low bigint, mark bigint, parity array<bigint>, rarest array<bigint>", make, keep_text=False)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text_col: str, size: int, similarity: int) -> DataFrame:
     """The `pairs` (a, b) of set numbers whose sets are similar enough, counted over all n-grams.
 
-    Only texts whose set is asked for are shuffled; a bit map of fixed size marks them.
+    Only the texts in question are cut into n-grams and shuffled; a bit map of fixed size marks them.
     """
     pairs = stored(pairs)
-    asked = stored(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("num")).distinct(), "num").select("num", "high", "low"))
-    mark = F.col("low").bitwiseAND(F.lit(MARKS - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), mark.bitwiseAND(F.lit(63)).cast("int"))
-    words = asked.groupBy(F.shiftright(mark, 6).alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    asked = stored(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("num")).distinct(), "num").select("num", "high", "low", "mark"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("mark").bitwiseAND(F.lit(63)).cast("int"))
+    words = asked.groupBy(F.shiftright("mark", 6).alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
     marks = np.zeros(MARKS // 64, dtype=np.int64)
     marks[words["slot"].to_numpy()] = words["bits"].to_numpy()
 
@@ -133,12 +133,10 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text_col:
         def compute(texts):
             rows = []
             for text in texts:
-                grams = ngrams(text, size, hashes)
-                high, low = set_key(grams)
-                at = low & (MARKS - 1)
-                rows.append((high, low, grams.view(np.int64) if int(marks[at >> 6]) >> (at & 63) & 1 else None))
-            high, low, grams = zip(*rows)
-            return [pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(grams, pa.list_(pa.int64()))]
+                at = text_mark(text)
+                grams = ngrams(text, size, hashes) if int(marks[at >> 6]) >> (at & 63) & 1 else None
+                rows.append((None, None, None) if grams is None else (*set_key(grams), grams.view(np.int64)))
+            return [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64())))]
 
         return compute
 
@@ -150,22 +148,22 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text_col:
     return both.where(100 * shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def differing(x: str, y: str) -> Column:
+    """In how many bits two parity maps differ."""
+    return F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, bits: total + bits)
+
+
 def possible_pairs(askers: DataFrame, others: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Pairs (a, b) of different classes that share rare n-grams and may still reach their bound."""
+    """Pairs (a, b) of different classes that share a rare n-gram and may reach their bound from there on."""
     a, b = askers.alias("a"), others.alias("b")
     n, m = F.col("a.n"), F.col("b.n")
-    before, after = F.least("a.at", "b.at"), F.least(n - F.col("a.at"), m - F.col("b.at"))
-    fits = (100 * F.least(n, m) >= similarity * F.greatest(n, m)) & (before + after >= needed(n, m, similarity))
+    least, after = needed(n, m, similarity), F.least(n - F.col("a.at"), m - F.col("b.at"))
+    folded = F.bit_count(F.col("a.even").bitwiseXOR(F.col("b.even"))) + F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd")))
+    fits = (100 * F.least(n, m) >= similarity * F.greatest(n, m)) & (after >= least) & (folded <= n + m - 2 * least)
     met = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.class") != F.col("b.class")) & fits)
-    counted = met.groupBy(F.least("a.num", "b.num").alias("a"), F.greatest("a.num", "b.num").alias("b"), "a.gram").agg(
-        F.first(after - 1).alias("left"), F.first(n + m).alias("both"), F.first(needed(n, m, similarity)).alias("needed")
-    ).groupBy("a", "b").agg(
-        F.count("*").alias("shared"), F.min("left").alias("left"), F.first("both").alias("both"), F.first("needed").alias("needed")
-    ).where("shared + left >= needed")
+    pairs = met.select(F.least("a.num", "b.num").alias("a"), F.greatest("a.num", "b.num").alias("b"), (n + m - 2 * least).alias("room")).distinct()
     maps = lambda num, name: sets.select(F.col("num").alias(num), F.col("parity").alias(name))
-    differing = F.expr("aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (total, bits) -> total + bits)")
-    compared = counted.join(maps("a", "x"), "a").join(maps("b", "y"), "b")
-    return compared.where(differing <= F.col("both") - 2 * F.col("needed")).select("a", "b")
+    return pairs.join(maps("a", "x"), "a").join(maps("b", "y"), "b").where(differing("x", "y") <= F.col("room")).select("a", "b")
 
 
 def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4, similarity: int = 85) -> DataFrame:
@@ -179,14 +177,17 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = stored(add_sets(slim, "text", size, similarity))
     sets = stored(
-        rows.where("n > 0").groupBy("n", "high", "low").agg(F.min("id").alias("least"), *[F.any_value(c).alias(c) for c in ("parity", "rarest")])
+        rows.where("n > 0").groupBy("n", "high", "low").agg(F.min("id").alias("least"), *[F.any_value(c).alias(c) for c in ("mark", "parity", "rarest")])
         .withColumn("num", F.monotonically_increasing_id())
     )
     posted = sets.select("num", "n", F.posexplode("rarest").alias("at", "gram"))
     # the share of rarer n-grams, then the number, in one value whose least is the column's head
     rank = F.floor(F.col("at") * 1023 / F.col("n")) * F.lit(1 << 53) + F.col("num")
     heads = posted.groupBy("gram").agg(F.min(rank).bitwiseAND(F.lit((1 << 53) - 1)).alias("head"), F.count("*").alias("size")).where("size > 1")
-    columns = stored(posted.join(heads.drop("size"), "gram"))
+    # the parity map folded to 128 bits goes along with every shared n-gram
+    fold = lambda odd: F.aggregate(F.filter("parity", lambda w, i: i % 2 == odd), F.lit(0).cast("bigint"), lambda x, w: x.bitwiseXOR(w))
+    folds = sets.select("num", fold(0).alias("even"), fold(1).alias("odd"))
+    columns = stored(posted.join(heads.drop("size"), "gram").join(folds, "num"))
     compare = lambda a, b: similar_pairs(possible_pairs(a, b, sets, similarity), sets, slim, "text", size, similarity)
 
     apart = columns.withColumn("class", F.col("num"))
