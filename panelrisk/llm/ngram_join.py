@@ -186,8 +186,9 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads = posted.groupBy("gram").agg(F.min(rank).bitwiseAND(F.lit((1 << 53) - 1)).alias("head"), F.count("*").alias("size")).where("size > 1")
     # the parity map folded to 128 bits goes along with every shared n-gram
     fold = lambda odd: F.aggregate(F.filter("parity", lambda w, i: i % 2 == odd), F.lit(0).cast("bigint"), lambda x, w: x.bitwiseXOR(w))
-    folds = sets.select("num", fold(0).alias("even"), fold(1).alias("odd"))
-    columns = stored(posted.join(heads.drop("size"), "gram").join(folds, "num"))
+    folds = sets.select("num", "n", fold(0).alias("even"), fold(1).alias("odd"))
+    # heads grow with the corpus, so they are merged at every size and never broadcast
+    columns = stored(posted.drop("n").join(heads.drop("size").hint("merge"), "gram").join(folds, "num"))
     compare = lambda a, b: similar_pairs(possible_pairs(a, b, sets, similarity), sets, slim, "text", size, similarity)
 
     apart = columns.withColumn("class", F.col("num"))
