@@ -28,7 +28,7 @@ from panelrisk.llm.storage import stored
 from panelrisk.llm.word_windows import LOWER_BYTES, window_keys
 
 #: N-gram groups by hash whose frequency orders n-grams by rarity; bits that mark texts to compare;
-#: bits of a set's parity map; word hashes that a task remembers.
+#: least bits of a set's parity map; word hashes that a task remembers.
 GROUPS, MARKS, PARITY, KNOWN_WORDS = 1 << 20, 1 << 23, 1 << 10, 1 << 20
 
 
@@ -62,8 +62,9 @@ def text_mark(text: bytes) -> int:
 
 
 def parity(grams: np.ndarray) -> np.ndarray:
-    """For each of `PARITY` groups one bit that tells whether the set holds an odd number of its n-grams."""
-    counts = np.bincount((grams >> np.uint64(20)).astype(np.int64) % PARITY, minlength=PARITY)
+    """For each of `PARITY` groups, or as many as the set is large, whether it holds an odd number of their n-grams."""
+    groups = max(PARITY, 1 << (len(grams) - 1).bit_length()) if len(grams) else PARITY
+    counts = np.bincount((grams >> np.uint64(20)).astype(np.int64) % groups, minlength=groups)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.int64)
 
 
@@ -149,8 +150,18 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text_col:
 
 
 def differing(x: str, y: str) -> Column:
-    """In how many bits two parity maps differ."""
-    return F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, bits: total + bits)
+    """In how many bits two parity maps differ, the larger one folded to the size of the other.
+
+    Sets that may be similar have maps of one size, or one map is twice as large.
+    """
+
+    def folded(long: str, short: str) -> Column:
+        size = F.size(short)
+        halves = F.zip_with(F.slice(long, 1, size), F.slice(long, size + 1, size), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(long) > size, halves).otherwise(F.col(long))
+
+    bits = F.zip_with(folded(x, y), folded(y, x), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
 
 def possible_pairs(askers: DataFrame, others: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:

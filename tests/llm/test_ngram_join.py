@@ -41,6 +41,8 @@ def test_equals_comparing_every_pair(spark, size, similarity):
             for _ in range(rnd.randint(0, changes)):
                 copy[rnd.randrange(len(copy))] = word()
             texts.append(" ".join(copy[rnd.randint(0, 9):]))
+    long = [f"u{rnd.randrange(10 ** 6)}" for _ in range(2100)]
+    texts += [" ".join(long), " ".join(long[:2030]), " ".join(long[:1000] + long[1200:]), " ".join(long[:1000] + ["new"] * 9 + long[1200:]), " ".join(long[::-1])]
     rows = [(i if i % 29 else None, t) for i, t in enumerate(texts)]
     rows += [rows[12], rows[12], (999, texts[12])]
     rnd.shuffle(rows)
