@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.operators import features, logged, model, panel, quality, revisions, risk, star
 from panelrisk.plans.build import build, line_tables
+from panelrisk.plans.catch_up import StagedWarehouse
 from panelrisk.plans.publish import Publisher
 from panelrisk.plans.refresh import MODEL_NAME, Refresh
 from panelrisk.session import materialise, path_status, read_table, run_folder, shared_dir, stream_table
@@ -79,10 +80,13 @@ def reported_value_history(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------- staging and core
 
 
-def _published_view(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Load the landed lines, publish the staging and dimension views, and read the one called `name`."""
-    views = Refresh(spark, run_folder(spark, "views")).publish_views(*line_tables(spark, root))
-    return spark.table(next(view for view in views if view.endswith(f".{name}")))
+def _staged_view(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Load the landed lines of one feed and read its published staging view; the other feed isn't needed."""
+    job = Refresh(spark, run_folder(spark, "views"))
+    none = spark.createDataFrame([], "file_path string, entity string, code string, year string, cases string, coverage string")
+    lines = {"cases": none, "coverage": none, feed: read_table(spark, root, "case_lines" if feed == "cases" else "coverage_lines")}
+    job.store.load_new(lines["cases"], lines["coverage"])
+    return spark.table(job.publish_staged(feed)[1])
 
 
 def _published_table(spark: SparkSession, rows: DataFrame, layer: str, name: str) -> DataFrame:
@@ -94,17 +98,17 @@ def _published_table(spark: SparkSession, rows: DataFrame, layer: str, name: str
 
 def clean_cases(spark: SparkSession, root: str) -> DataFrame:
     """Staged cases, published as the view STAGE.stg_measles_cases."""
-    return _published_view(spark, root, "stg_measles_cases")
+    return _staged_view(spark, root, "cases")
 
 
 def clean_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Staged coverage of both doses, published as the view STAGE.stg_measles_coverage."""
-    return _published_view(spark, root, "stg_measles_coverage")
+    return _staged_view(spark, root, "coverage")
 
 
 def dim_country(spark: SparkSession, root: str) -> DataFrame:
     """Every code and name pair, published as the view CORE.dim_country."""
-    return _published_view(spark, root, "dim_country")
+    return spark.table(Refresh(spark, run_folder(spark, "views")).publish_views(*line_tables(spark, root))[-1])
 
 
 def fact_cases(spark: SparkSession, root: str) -> DataFrame:
@@ -255,24 +259,26 @@ def landing_manifest(spark: SparkSession, root: str) -> DataFrame:
     return feeds.manifest(read_table(spark, root, "landing_objects"))
 
 
-def _incremental_store(spark: SparkSession, root: str, with_listing: bool) -> tuple[ingest.LoadStore, str]:
-    store = ingest.LoadStore(spark, run_folder(spark, "incremental-load"))
-    store.seed_checkpoint(read_table(spark, root, "load_checkpoint"))
+def _incremental_store(spark: SparkSession, root: str, folder: str | None, with_listing: bool) -> tuple[ingest.LoadStore, str]:
+    """The raw store in `folder` after loading its new files; a new one starts with the recorded load checkpoint."""
+    store = ingest.LoadStore(spark, folder or run_folder(spark, "incremental-load"))
+    if not store.load_count():
+        store.seed_checkpoint(read_table(spark, root, "load_checkpoint"))
     cases, coverage = line_tables(spark, root)
     listing = read_table(spark, root, "landing_objects") if with_listing else None
     load_id = store.load_new(cases, coverage, listing)
     return store, load_id
 
 
-def incremental_raw_load(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows appended for files the load checkpoint has not recorded."""
-    store, load_id = _incremental_store(spark, root, with_listing=False)
+def incremental_raw_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Raw rows appended for files not recorded yet; a second run on the same store folder appends none."""
+    store, load_id = _incremental_store(spark, root, folder, with_listing=False)
     return store.loaded_rows(load_id)
 
 
-def checkpoint_update(spark: SparkSession, root: str) -> DataFrame:
+def checkpoint_update(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The load checkpoint after an incremental load."""
-    store, _ = _incremental_store(spark, root, with_listing=True)
+    store, _ = _incremental_store(spark, root, folder, with_listing=True)
     return store.checkpoint()
 
 
@@ -452,18 +458,32 @@ def refresh_with_retrain(spark: SparkSession, root: str) -> DataFrame:
 def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rows per output of a running warehouse: at its start (0), with the new files (1), run once more (2).
 
-    It starts with the files that the load checkpoint records.
+    It starts with the files that the load checkpoint records. The runs share nothing but the folder.
     """
-    job = Refresh(spark, run_folder(spark, "monthly"), model_path=model_path(spark, root))
+    folder = run_folder(spark, "monthly")
     lines = line_tables(spark, root)
     recorded = read_table(spark, root, "load_checkpoint").select(F.col("path").alias("file_path"))
     states = [[part.join(recorded, "file_path", "left_semi") for part in lines], lines, lines]
-    # Counted at once, as the next run replaces the tables.
-    runs = [materialise(job.update(*state)).select(F.lit(run).alias("run"), "output", "rows") for run, state in enumerate(states)]
+    runs = [
+        Refresh(spark, folder, model_path=model_path(spark, root)).update(*state).select(F.lit(run).alias("run"), "output", "rows")
+        for run, state in enumerate(states)
+    ]
     side_outputs = ("model_metrics", "feature_importance", "mart_measles_risk_scores")
     return runs[0].union(runs[1]).union(runs[2]).where(~F.col("output").isin(*side_outputs))
 
 
+def monthly_catch_up(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Bring the staged tables kept in `folder` up to date, one run per pending run date; what each run changed.
+
+    A new folder (the default) starts with the files that the load checkpoint records.
+    """
+    warehouse = StagedWarehouse(spark, folder or run_folder(spark, "catch-up"))
+    lines = line_tables(spark, root)
+    recorded = read_table(spark, root, "load_checkpoint").select(F.col("path").alias("file_path"))
+    warehouse.start(*[part.join(recorded, "file_path", "left_semi") for part in lines])
+    return warehouse.catch_up(*lines)
+
+
 # ------------------------------------------------------- landing and streams
 
 

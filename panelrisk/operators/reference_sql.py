@@ -515,7 +515,7 @@ LEFT JOIN sh pv ON pv.model_name IS NOT DISTINCT FROM sh.model_name AND pv.year
 
 DOSE_DROPOUT_BY_YEAR = "WITH " + WAREHOUSE_CTES + """
 SELECT year, count(*) AS countries,
-       avg(CAST(measles_coverage_mcv1_pct - measles_coverage_mcv2_pct AS DOUBLE)) AS mean_drop_pct,
+       CAST(sum(measles_coverage_mcv1_pct - measles_coverage_mcv2_pct) AS DOUBLE) / count(*) AS mean_drop_pct,
        sum(CASE WHEN measles_coverage_mcv1_pct - measles_coverage_mcv2_pct >= 10 THEN 1 ELSE 0 END)
          AS countries_dropping_10_or_more,
        sum(CASE WHEN measles_coverage_mcv2_pct >= 95 THEN 1 ELSE 0 END) AS second_dose_at_target

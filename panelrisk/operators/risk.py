@@ -257,7 +257,7 @@ def dose_dropout_by_year(fact_coverage: DataFrame, rules: RiskRules = DEFAULT_RU
         .groupBy("year")
         .agg(
             F.count(F.lit(1)).alias("countries"),
-            F.avg(drop.cast("double")).alias("mean_drop_pct"),
+            (F.sum(drop).cast("double") / F.count(F.lit(1))).alias("mean_drop_pct"),
             F.count_if(drop >= 10).alias("countries_dropping_10_or_more"),
             F.count_if(mcv2 >= rules.coverage_target).alias("second_dose_at_target"),
         )

@@ -6,6 +6,9 @@ marts as replaced tables (the facts read checkpoints of the staged feeds and
 each mart reads the stored facts, so the raw data is aggregated once per
 refresh); then the data-check report. A second refresh over the same
 landed files loads nothing new and rewrites every table with the same rows.
+
+`update` keeps a running warehouse: its folder records each finished run with the row counts of its
+outputs, so a later session, too, only does something when there are new files.
 """
 
 from __future__ import annotations
@@ -17,11 +20,12 @@ from pyspark.sql import functions as F
 
 from panelrisk.operators import features, model, quality, risk, staging, star
 from panelrisk.plans.publish import Publisher
-from panelrisk.session import materialise
+from panelrisk.session import materialise, path_status
 from panelrisk.settings import DEFAULT_RULES, RiskRules
 from panelrisk.sources.ingest import LoadStore
 
 MODEL_NAME = "measles_risk_classifier"
+FINISHED = "loads bigint, place int, output string, rows bigint"
 
 
 @dataclass
@@ -47,18 +51,22 @@ class Refresh:
         )
         return self.publisher.view(sql, "RAW", name)
 
+    def publish_staged(self, feed: str) -> tuple[str, str]:
+        """Publish the raw and staging views of one feed over what is loaded; returns their names."""
+        if feed == "cases":
+            raw = self._raw_view("raw_cases", "entity, code, year, measles_cases")
+            return raw, self.publisher.view(staging.stage_cases_sql(raw, self.rules), "STAGE", "stg_measles_cases")
+        raw = self._raw_view("raw_coverage", "entity, code, year, antigen, coverage_pct")
+        return raw, self.publisher.view(staging.stage_coverage_sql(raw, self.rules), "STAGE", "stg_measles_coverage")
+
     def publish_views(
         self, case_lines: DataFrame, coverage_lines: DataFrame, listing: DataFrame | None = None
     ) -> tuple[str, str, str, str, str]:
         """Load new files and publish the raw, staging and dimension views; returns their names."""
-        pub = self.publisher
         self.store.load_new(case_lines, coverage_lines, listing)
-        raw_cases = self._raw_view("raw_cases", "entity, code, year, measles_cases")
-        raw_cov = self._raw_view("raw_coverage", "entity, code, year, antigen, coverage_pct")
-
-        stg_cases = pub.view(staging.stage_cases_sql(raw_cases, self.rules), "STAGE", "stg_measles_cases")
-        stg_cov = pub.view(staging.stage_coverage_sql(raw_cov, self.rules), "STAGE", "stg_measles_coverage")
-        dim = pub.view(staging.dim_country_sql(stg_cov, stg_cases), "CORE", "dim_country")
+        raw_cases, stg_cases = self.publish_staged("cases")
+        raw_cov, stg_cov = self.publish_staged("coverage")
+        dim = self.publisher.view(staging.dim_country_sql(stg_cov, stg_cases), "CORE", "dim_country")
         return raw_cases, raw_cov, stg_cases, stg_cov, dim
 
     def run(self, case_lines: DataFrame, coverage_lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
@@ -104,12 +112,30 @@ class Refresh:
         ]
         return self.row_counts()
 
+    def _finished(self) -> DataFrame | None:
+        """Row counts of the latest finished run, if no load came after it."""
+        path = f"{self.folder}/finished"
+        if path_status(self.spark, path) is None:
+            return None
+        latest = self.spark.read.schema(FINISHED).parquet(path).where(F.col("loads") == self.store.load_count())
+        return None if latest.isEmpty() else latest
+
     def update(self, case_lines: DataFrame, coverage_lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
-        """Refresh, retrain and score when there are new files; else leave everything as it is."""
-        if not self.counts or self.store.has_new(case_lines, coverage_lines):
+        """Refresh, retrain and score when there are new files; else leave everything as it is.
+
+        What was loaded and finished is read from the folder, so it doesn't matter which session did it. A
+        run that broke off after its load is finished by the next one. Returns the row counts.
+        """
+        done = self._finished()
+        if done is None or self.store.has_new(case_lines, coverage_lines):
             self.run(case_lines, coverage_lines, listing)
-            self.retrain_and_score()
-        return self.row_counts()
+            counted = [(self.store.load_count(), i, *row) for i, row in enumerate(self.retrain_and_score().collect())]
+            self.publisher.keep()
+            self.spark.createDataFrame(counted, FINISHED).coalesce(1).write.mode("append").parquet(f"{self.folder}/finished")
+            done = self._finished()
+        elif not self.publisher.published:
+            self.publisher.restore()
+        return done.orderBy("place").select("output", "rows")
 
     def retrain_and_score(self) -> DataFrame:
         """Retrain on the training mart, evaluate, score the scoring mart and publish."""

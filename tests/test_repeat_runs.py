@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelrisk import jobs
 from panelrisk.operators import logged, model, revisions
 from panelrisk.plans.build import build_from_lines, line_tables
+from panelrisk.plans.refresh import MODEL_NAME, Refresh
 from panelrisk.session import read_table, shared_dir, stream_table
 from panelrisk.sources import feeds, ingest, landing
 from panelrisk.streaming import scores_stream
@@ -136,6 +137,40 @@ def test_monthly_refresh_loads_new_files_once(spark, root):
     assert runs[1] == runs[2] == full | {"mart_measles_risk_predictions": full["mart_measles_risk_scoring"]}
 
 
+def test_warehouse_is_kept_between_sessions(spark, root):
+    folder, lines = _folder(spark, "kept"), line_tables(spark, root)
+    first = Refresh(spark, folder).update(*lines).collect()
+    tables = {t.name for t in spark.catalog.listTables("MART")}
+    location = spark.table("MART.mart_measles_risk_scoring").inputFiles()
+    models = spark.read.parquet(f"{folder}/models/{MODEL_NAME}/registry").count()
+    for name in ("mart_measles_risk_scores", "mart_measles_risk_scoring"):  # as in a session with a new catalog
+        spark.sql(f"DROP {'VIEW' if name.endswith('scores') else 'TABLE'} MART.{name}")
+    again = Refresh(spark, folder)
+    assert again.update(*lines).collect() == first and again.store.load_count() == 1
+    assert spark.read.parquet(f"{folder}/models/{MODEL_NAME}/registry").count() == models == 1
+    assert {t.name for t in spark.catalog.listTables("MART")} == tables
+    assert spark.table("MART.mart_measles_risk_scoring").inputFiles() == location
+    assert spark.table("MART.mart_measles_risk_scores").count() == {r["output"]: r["rows"] for r in first}["mart_measles_risk_scores"]
+    # a load that no refresh followed is taken up by the next run
+    late = lines[0].limit(1).withColumn("file_path", F.lit("a/cases/measles_cases_20991231.csv"))  # made-up file
+    again.store.load_new(late, lines[1].limit(0))
+    counts = {r["output"]: r["rows"] for r in Refresh(spark, folder).update(*lines).collect()}
+    assert counts["raw_cases"] == {r["output"]: r["rows"] for r in first}["raw_cases"] + 1
+
+
+def test_second_incremental_load_finds_nothing(spark, root):
+    folder = _folder(spark, "store")
+    assert jobs.incremental_raw_load(spark, root, folder).count() > 0
+    assert jobs.incremental_raw_load(spark, root, folder).count() == 0
+
+
+def test_staged_feed_needs_its_own_lines_only(spark, root):
+    for table, job in (("case_lines", jobs.clean_cases), ("coverage_lines", jobs.clean_coverage)):
+        folder = _folder(spark, table)
+        read_table(spark, root, table).write.parquet(f"{folder}/{table}.parquet")
+        assert job(spark, folder).exceptAll(job(spark, root)).isEmpty()
+
+
 def test_backtest_trains_on_known_labels_only(spark):
     # Made-up panel: A stays high, B low; C's next report after 2010 came in 2013, so it was unknown before.
     rows = [(code, f"name {code}", year, cases, 0, None, None, None, None, None, None, int(cases > 500), year + 1)
