@@ -379,12 +379,14 @@ def _part(split: DataFrame, name: str) -> DataFrame:
     return split.where(F.col("split") == name).drop("split")
 
 
-def _saved_or_trained(spark: SparkSession, root: str):
-    """The saved classifier for `root`; trained first if there is none. A damaged one is an error."""
+def _saved_or_trained(spark: SparkSession, root: str) -> model.RiskModel:
+    """The saved classifier for `root`, trained first if there is none for its present rows. A damaged one is an error."""
     path = model_path(spark, root)
-    if path_status(spark, f"{path}/registry") is None:
-        return model.train(_part(_split(spark, root), "train"), path)
-    return model.load(path)
+    train_rows = materialise(_part(_split(spark, root), "train"))
+    saved = model.current_version(spark, path)
+    if saved is None or saved["training_rows"] != model.fingerprint(train_rows):
+        return model.train(train_rows, path)
+    return model.load(spark, path)
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:

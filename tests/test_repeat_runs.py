@@ -73,6 +73,34 @@ def test_retraining_replaces_the_model_that_predictions_load(spark, root):
         jobs.feature_importance(spark, f"{root}/no-such-folder")
 
 
+def test_changed_rows_at_the_same_path_give_a_new_model(spark, root):
+    folder = _folder(spark, "changing")
+    cases, coverage = line_tables(spark, root)
+    cases.write.parquet(f"{folder}/case_lines.parquet")
+    coverage.write.parquet(f"{folder}/coverage_lines.parquet")
+    saved = lambda: spark.read.parquet(f"{jobs.model_path(spark, folder)}/registry").count()
+    for _ in range(2):
+        assert jobs.feature_importance(spark, folder).count() == 10 and saved() == 1
+    more = cases.where("year = '2010'").withColumn("cases", F.lit("123456"))  # made-up revision
+    more.write.mode("append").parquet(f"{folder}/case_lines.parquet")
+    jobs.classifier_evaluation(spark, folder).collect()
+    assert saved() == 2
+
+
+def test_code_rates_leave_out_the_rows_own_fold(spark):
+    # Made-up rows: A is high risk in one year only, which must not raise that year's own rate.
+    rows = [(1, 0, None, None, None, None, None, None, 2000 + i, "A", int(i == 3)) for i in range(10)]
+    rows += [(1, 0, None, None, None, None, None, None, 2000, None, 1)]
+    frame = spark.createDataFrame(rows, (
+        "measles_cases bigint, total_cases_prev_year bigint, measles_coverage_mcv1_pct double, measles_coverage_mcv2_pct double, mcv1_prev_year double, "
+        "mcv2_prev_year double, delta_mcv1 double, delta_mcv2 double, year int, country_code string, high_risk_next_year int"))
+    fitted = model.fit(frame)
+    assert {tuple(r) for r in fitted.codes.collect()} == {("A", 10, 1), (None, 1, 1)} and fitted.rate == pytest.approx(2 / 11)
+    scored = fitted.transform(frame.limit(1).union(frame.limit(1).withColumn("country_code", F.lit("new"))))
+    rates = {r["country_code"]: r["country_code__rate"] for r in scored.collect()}
+    assert rates == {"A": pytest.approx((1 + 4 / 11) / 12), "new": pytest.approx(2 / 11)}
+
+
 def test_damaged_model_is_an_error(spark):
     folder = _folder(spark, "damaged")
     spark.createDataFrame([("v1", f"{folder}/gone")], "version string, path string").write.parquet(f"{jobs.model_path(spark, folder)}/registry")

@@ -96,7 +96,7 @@ def test_model_contracts(spark, root):
     fitted = model.train(split.where("split = 'train'").drop("split"), path)
     scoring = jobs.risk_scoring_set(spark, root)
     unseen = scoring.withColumn("country_code", F.lit("NEVER-SEEN")).withColumn("delta_mcv1", F.lit(None))
-    preds = model.predict(model.load(path), scoring.unionByName(unseen)).collect()
+    preds = model.predict(model.load(spark, path), scoring.unionByName(unseen)).collect()
     assert len(preds) == 2 * scoring.count()
     for r in preds:
         p = r["prediction"]["probability"]
@@ -113,7 +113,7 @@ def test_model_contracts(spark, root):
     assert spark.read.parquet(f"{path}/registry").count() == versions
     model.train(split.where("split = 'train'").drop("split"), path)
     assert spark.read.parquet(f"{path}/registry").count() == versions + 1
-    assert model.load(path).stages[-1].featureImportances.size == fitted.stages[-1].featureImportances.size
+    assert model.load(spark, path).importances == pytest.approx(fitted.importances)
 
 
 def test_evaluation_supports_match_test_part(spark, root):
