@@ -2,8 +2,8 @@
 
 A line is the set of its words. Words are ordered by rarity, and two sets whose Jaccard similarity
 reaches the threshold share a word among the first few of each; only such pairs are looked at, and only
-if the sets' sizes, the shared word's positions and a 128-bit parity map of the words allow the overlap
-that the threshold needs. None of these filters loses a pair. What is left is verified word by word.
+if the sets' sizes, what follows the first shared word in each and a 64-bit parity map of the words allow
+the overlap that the threshold needs. None of these filters loses a pair. What is left is verified word by word.
 
 A line goes as soon as one earlier line is similar, so its other partners don't matter. Lines that share
 two neighbouring rare words with an earlier line are therefore settled first, against one line of
@@ -74,9 +74,9 @@ def needed(a: Column, b: Column, rules: LineRules) -> Column:
 
 
 def may_match(a: str, b: str, rules: LineRules) -> Column:
-    """Length and parity filters for two rows with `n`, `even` and `odd`."""
+    """Length and parity filters for two rows with `n` and `parity`."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differing = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("even", "odd"))
+    differing = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
     return (100 * F.least(n, m) >= rules.similarity * F.greatest(n, m)) & (differing <= n + m - 2 * needed(n, m, rules))
 
 
@@ -114,48 +114,48 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         lambda w: F.shiftleft(F.get(level, w.bitwiseAND(F.lit(WORD_GROUPS - 1)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(w, 8)),
     ))
     bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))
-    parity = lambda half: F.aggregate("words", F.lit(0).cast("bigint"), lambda acc, w: F.when(
-        F.getbit(w, F.lit(6)) == half, acc.bitwiseXOR(bit(w))).otherwise(acc))
+    parity = F.aggregate("words", F.lit(0).cast("bigint"), lambda acc, w: acc.bitwiseXOR(bit(w)))
     n = F.size("words")
     lines = stored(lines_of(docs, id_col, text_col).select("doc", "id", "pos", ordered.alias("words")).select(
-        "doc", "id", "pos", n.alias("n"), F.xxhash64("words").alias("set"), parity(0).alias("even"), parity(1).alias("odd"),
+        "doc", "id", "pos", n.alias("n"), F.xxhash64("words").alias("set"), parity.alias("parity"),
         F.slice("words", 1, (n - F.ceil(rules.similarity * n / 100) + 1).cast("int")).alias("prefix"),
     )).where("n > 0")
     first = F.min(F.struct("id", "doc", "pos", "prefix")).alias("first")
     sets = stored(
-        lines.groupBy("set", "n", "even", "odd").agg(first).select("set", "n", "even", "odd", "first.*")
+        lines.groupBy("set", "n", "parity").agg(first).select("set", "n", "parity", "first.*")
         .orderBy("id", "doc", "pos").withColumn("num", F.monotonically_increasing_id())
     )
 
     pair_keys = F.slice(F.sort_array(F.transform(
         F.sequence(F.lit(1), F.size("prefix") - 1), lambda i: F.xxhash64(F.get("prefix", i - 1), F.get("prefix", i))
     )), 1, LEAD_PAIRS)
-    leads = sets.where(F.size("prefix") > 1).select("num", "n", "even", "odd", F.explode(pair_keys).alias("key"))
+    leads = sets.where(F.size("prefix") > 1).select("num", "n", "parity", F.explode(pair_keys).alias("key"))
     heads = leads.groupBy("key").agg(
-        F.min("num").alias("num"), F.min_by("n", "num").alias("n"), F.min_by("even", "num").alias("even"), F.min_by("odd", "num").alias("odd"), F.count("*").alias("size")
+        F.min("num").alias("num"), F.min_by("n", "num").alias("n"), F.min_by("parity", "num").alias("parity"), F.count("*").alias("size")
     ).where("size > 1")
     near = leads.alias("a").join(heads.alias("b"), F.expr("a.key = b.key and b.num < a.num") & may_match("a", "b", rules))
     settled = stored(verified(near.selectExpr("a.num as later", "b.num as earlier"), sets, docs, id_col, text_col, rules))
 
     # a settled set still serves as an earlier partner; its number is turned negative, so it asks for none
     marked = stored(sets.join(settled.select(F.col("later").alias("num"), F.lit(True).alias("done")), "num", "left").select(
-        F.when(F.col("done"), F.bitwise_not("num")).otherwise(F.col("num")).alias("num"), "n", "even", "odd", "prefix"
+        F.when(F.col("done"), F.bitwise_not("num")).otherwise(F.col("num")).alias("num"), "n", "parity", "prefix"
     ))
     # a set is similar to no other one when a single further word takes it below the threshold
     marked = marked.where(100 * F.col("n") >= rules.similarity * (F.col("n") + 1))
     # without nullable columns both sides of the join are the same plan, so the postings are shuffled once
     whole = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
-    posted = marked.select(*map(whole, ("num", "n", "even", "odd")), F.posexplode("prefix").alias("at", "word")).withColumn(
+    posted = marked.select(*map(whole, ("num", "n", "parity")), F.posexplode("prefix").alias("at", "word")).withColumn(
         "word", F.coalesce(F.col("word").bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(0).cast("bigint")))
     a, b = posted.alias("a"), posted.alias("b")
     partner = F.greatest(F.col("b.num"), F.bitwise_not("b.num"))
-    before = F.expr("a.at + b.at") <= F.expr("a.n + b.n") - 2 * needed(F.col("a.n"), F.col("b.n"), rules)
-    found = a.join(b, F.expr("a.word = b.word") & (partner < F.col("a.num")) & before & may_match("a", "b", rules))
+    # the first word that both share comes early enough in each for all that must follow
+    follows = F.least(F.expr("a.n - a.at"), F.expr("b.n - b.at")) >= needed(F.col("a.n"), F.col("b.n"), rules)
+    found = a.join(b, F.expr("a.word = b.word") & (partner < F.col("a.num")) & follows & may_match("a", "b", rules))
     further = verified(found.select(F.col("a.num").alias("later"), partner.alias("earlier")), sets, docs, id_col, text_col, rules)
 
     gone = settled.union(further).select(F.col("later").alias("num"), F.lit(True).alias("gone"))
-    fate = sets.join(gone, "num", "left").select("set", "n", "even", "odd", F.struct("id", "doc", "pos").alias("kept"), "gone")
-    return lines.join(fate, ["set", "n", "even", "odd"]).where(
+    fate = sets.join(gone, "num", "left").select("set", "n", "parity", F.struct("id", "doc", "pos").alias("kept"), "gone")
+    return lines.join(fate, ["set", "n", "parity"]).where(
         F.col("gone") | (F.struct("id", "doc", "pos") != F.col("kept"))
     ).select("doc", "id", "pos")
 
