@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 
 from panelrisk.llm.batches import add_text_columns
 
-#: Comments, elements whose content is no text, then single tags; quoted attribute values may hold ">".
+#: Comments, elements whose content is no text, then single tags. A value in quotes may hold ">"; quotes elsewhere mean nothing.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|head|title|math|object)(?=[\s>/]).*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|title|math|object)(?=[\s>/]).*?(?:</\1\s*>|\Z)"""
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
 #: Elements inside a line of text; every other tag starts a new block.
@@ -31,6 +31,13 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose end tag may be missing: the start tags that end them, and the elements in which these look for them.
+ENDS = {
+    "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option", "select"),
+    "td": ("td th", "tr table"), "th": ("td th", "tr table"), "tr": ("td th tr", "table"),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ("td th tr thead tbody tfoot", "table")),
+}
+ENDS = {name: (frozenset(ended.split()), frozenset(within.split())) for name, (ended, within) in ENDS.items()}
 LEFT_OUT = frozenset("nav footer aside form button dialog menu label fieldset".split())
 ARTICLE = frozenset("article main".split())
 #: Words in class, id or role that name a part which is no main text, and words that may stand before or after them.
@@ -106,6 +113,23 @@ def blocks_of(page: str) -> list[Block]:
             places.append((side, len(around) - 1 if articles else 0))
         parts, links = [], 0
 
+    def leave(count):
+        nonlocal hidden, articles, side
+        for _ in range(count):
+            top, was_hidden, was_side, was_article = stack.pop()
+            depth[top] -= 1
+            hidden, articles = hidden - was_hidden, articles - was_article
+            side = outer[side] if was_side else side
+
+    def open_above(ended, within):
+        """How many open elements to leave so that the innermost of `ended` is closed; 0 if there is none."""
+        for count, (name, *_) in enumerate(reversed(stack), 1):
+            if name in ended:
+                return count
+            if within(name):
+                return 0
+        return 0
+
     def add(text):
         nonlocal links
         if "&" in text:
@@ -131,15 +155,15 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if tag[2]:
             if depth.get(name):
-                while stack:
-                    top, was_hidden, was_side, was_article = stack.pop()
-                    depth[top] -= 1
-                    hidden, articles = hidden - was_hidden, articles - was_article
-                    side = outer[side] if was_side else side
-                    if top == name:
-                        break
+                leave(open_above((name,), lambda _: False))
             continue
-        if name in ("p", "li", "option", "dt", "dd", "tr", "td", "th") or name in INLINE and not tag[4]:
+        if name not in INLINE and depth.get("p"):
+            leave(open_above(("p",), lambda other: other not in INLINE))
+        if name in ENDS:
+            ended, within = ENDS[name]
+            while count := open_above(ended, within.__contains__):
+                leave(count)
+        if name in INLINE and not tag[4]:
             continue
         marks = " ".join(next(filter(None, m.groups()), "") for m in ATTRIBUTE.finditer(tag[4])) if tag[4] else ""
         site_header = name == "header" and not articles

@@ -255,6 +255,24 @@ def test_main_text_inside_elements_named_after_a_side_part():
     assert main_text.main_text(page) == prose
 
 
+def test_main_text_of_pages_without_optional_tags():
+    prose = "It is the story of a man who was in the house by the sea, and that is all that we know of it to this day."
+    page = "<!doctype html><html><head><meta charset=utf-8><title>T</title><link rel=x href=y><body><nav>Home</nav>%s<footer>X</footer>"
+    for side in ("<p class='ad'>Buy it now", "<p hidden>Buy it now", "<p class=ad>Buy <b>it</b> now</p>", "<ul><li class='comment'>So it is<ul><li>Yes</li></ul> it is</ul>",
+                 "<dl><dt class=ad>Buy<dd hidden>now</dl>", "<table><tr class='ad'><td>Buy<td>now</table>"):
+        assert main_text.main_text(page % f"<article><p>{prose}{side}<p>{prose}</article>") == f"{prose} {prose}", side
+    cells = "<table><tr><td hidden>a<td>b<tr><th class='ad'>c<th>d</table><ul><li class='promo'>e<li>f</ul>"
+    assert main_text.main_text(page % f"<article><p>{prose}</p>{cells}</article>") == f"{prose} b d f"
+    for tag in ("<a title=it's href=/x>", "<img alt=5\" src=a>", "<a title='a > b' href=\"/>\">", "<a data-x = 'it>' y>"):
+        assert main_text.main_text(page % f"<article><p>{prose} {tag}so</a></p></article>") == f"{prose} so", tag
+
+
+def test_main_text_table_with_null_and_repeated_pages(spark):
+    rows = [(1, None, "mine"), (2, "", "mine"), (3, "<p>so</p>", "mine"), (3, "<p>so</p>", "mine")]
+    pages = main_text.extract(spark.createDataFrame(rows, "page_id bigint, html string, text string"))
+    assert sorted((r.page_id, r.text) for r in pages.collect()) == [(1, ""), (2, ""), (3, "so"), (3, "so")]
+
+
 def test_main_text_in_other_languages():
     finnish = "Vanha mies asui talossa meren rannalla, eikä kukaan kylässä tiennyt hänestä enempää kuin hänen nimensä."
     japanese = "海辺の家に一人の老人が住んでいました。" * 5
