@@ -1,8 +1,9 @@
 """Token counts that follow edits without encoding a whole text again.
 
 A text's pre-tokens lie in leaves of `LEAF` pieces; two segment trees over the leaves hold characters
-and tokens. An edit encodes the leaves that it touches, with one leaf before and after as context,
-until the new piece boundaries meet the old ones, and updates the sums above these leaves.
+and tokens. The edits of a text are made in one pass from left to right. Edits near each other form one
+region: the leaves that it touches are encoded, with the next leaf as context, until the new piece
+boundaries meet the old ones, and the sums above these leaves are updated.
 """
 
 from __future__ import annotations
@@ -65,25 +66,42 @@ class TokenTree:
     def total(self) -> int:
         return self.tokens.total()
 
-    def edit(self, start: int, end: int, new: str) -> None:
-        """Replaces the characters from `start` to `end` by `new`."""
-        old_size = len(self.text)
-        self.text = self.text[:start] + new + self.text[end:]
+    def edit(self, edits: list[tuple[int, int, str]]) -> None:
+        """Replaces characters from `start` to `end` by new text, for edits in order and without overlaps."""
+        old_size, parts, upto, shifts = len(self.text), [], 0, [0]
+        for start, end, new in edits:
+            parts += [self.text[upto:start], new]
+            upto = end
+            shifts.append(shifts[-1] + len(new) - (end - start))
+        self.text = "".join([*parts, self.text[upto:]])
         if not self.leaves:
             self.leaves, self.chars, self.tokens = 1, SumTree([0]), SumTree([0])
-        first, at = self.chars.find(max(0, min(start, old_size - 1) - LOOKAHEAD))
+        done = 0
+        while done < len(edits):
+            done = self._edit_region(edits, done, shifts, old_size + shifts[done])
+
+    def _edit_region(self, edits: list[tuple[int, int, str]], done: int, shifts: list[int], size: int) -> int:
+        """Counts the region of the first edit that isn't `done` anew; returns how many edits are done then.
+
+        Positions are those of the text with the first `done` edits made, whose length is `size`.
+        """
+        moved, upcoming = shifts[done], done + 1
+        first, at = self.chars.find(max(0, min(edits[done][0] + moved, size - 1) - LOOKAHEAD))
         if first >= self.leaves:
-            first, at = self.leaves - 1, old_size - self.chars[self.leaves - 1]
+            first, at = self.leaves - 1, size - self.chars[self.leaves - 1]
         last, upto = first, at + self.chars[first]
-        while upto < end and last < self.leaves - 1:
-            last += 1
-            upto += self.chars[last]
-        shift = len(new) - (end - start)
         while True:  # take in further leaves until a leaf's start is a piece boundary in the new text too
+            while upto < edits[upcoming - 1][1] + moved and last < self.leaves - 1:
+                last += 1
+                upto += self.chars[last]
             ahead, reach = last, upto
             while ahead < self.leaves - 1 and reach < upto + LOOKAHEAD + 1:
                 ahead += 1
                 reach += self.chars[ahead]
+            if upcoming < len(edits) and (edits[upcoming][0] + moved < reach or ahead == self.leaves - 1):
+                upcoming += 1
+                continue
+            shift = shifts[upcoming] - moved
             window = self.text[at:reach + shift]
             self.encoded += len(window)
             starts, counts = self.encoder.piece_counts(window)
@@ -94,6 +112,7 @@ class TokenTree:
         for leaf in range(first, last + 1):
             self.chars.put(leaf, upto + shift - at if leaf == first else 0)
             self.tokens.put(leaf, int(counts[:inside].sum()) if leaf == first else 0)
+        return upcoming
 
 
 def add_trees(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
@@ -146,8 +165,7 @@ def count_after_edits(
                     rows.append((before, 0, before, 0))
                     continue
                 tree = TokenTree(value, chars[i].as_py(), tokens[i].as_py(), encoder)
-                for start, end, new in reversed(edits):
-                    tree.edit(start, end, new)
+                tree.edit(edits)
                 rows.append((before, len(edits), tree.total(), tree.encoded))
             new = np.array(rows, dtype=np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, new)], names=schema.names)

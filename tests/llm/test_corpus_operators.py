@@ -77,9 +77,27 @@ def test_token_counts_follow_edits(ranks, reference, monkeypatch):
         leaves = (np.diff(np.append(starts[heads], len(text))).tolist(), np.add.reduceat(counts, heads).tolist()) if text else ([], [])
         tree = token_tree.TokenTree(text, *leaves, encoder)
         for _ in range(4):
-            start = rnd.randint(0, len(tree.text))
-            tree.edit(start, rnd.randint(start, min(len(tree.text), start + 8)), "".join(rnd.choice(SIGNS) for _ in range(rnd.randint(0, 4))))
-            assert tree.total() == len(reference.encode_ordinary(tree.text))
+            edits, upto = [], 0
+            for _ in range(rnd.randint(0, 4)):
+                start = rnd.randint(upto, len(tree.text))
+                upto = rnd.randint(start, min(len(tree.text), start + 8))
+                edits.append((start, upto, "".join(rnd.choice(SIGNS) for _ in range(rnd.randint(0, 4)))))
+            want = tree.text
+            for start, end, new in reversed(edits):
+                want = want[:start] + new + want[end:]
+            tree.edit(edits)
+            assert tree.text == want and tree.total() == len(reference.encode_ordinary(want))
+
+
+def test_many_edits_encode_a_text_about_once(ranks):
+    encoder = byte_bpe.Encoder(ranks)
+    for count in (1_000, 8_000):
+        text = "the same line again\n" * count  # every line but the first goes
+        starts, counts = encoder.piece_counts(text)
+        heads = np.arange(0, len(starts), token_tree.LEAF)
+        tree = token_tree.TokenTree(text, np.diff(np.append(starts[heads], len(text))).tolist(), np.add.reduceat(counts, heads).tolist(), encoder)
+        tree.edit(cleaning.cleaning_edits(text))
+        assert tree.total() == encoder.piece_counts(tree.text)[1].sum() and tree.encoded <= 2 * len(text)
 
 
 def test_token_counts_after_cleaning(spark, docs, ranks, reference):
