@@ -199,6 +199,17 @@ def coverage_incidence_lag(spark: SparkSession, root: str) -> DataFrame:
     return panel.coverage_incidence_lag(conformed_country_panel(spark, root))
 
 
+def gap_filled_panel(spark: SparkSession, root: str) -> DataFrame:
+    """An unbroken yearly series per country, with coverage between reported years filled in and marked."""
+    return panel.gap_filled_panel(conformed_country_panel(spark, root), read_table(spark, root, "country_population"))
+
+
+def epidemiological_features(spark: SparkSession, root: str) -> DataFrame:
+    """Incidence, recent and regional, and years since the last outbreak; replaces MART.epidemiological_features."""
+    rows = panel.epidemiological_features(conformed_country_panel(spark, root))
+    return _published_table(spark, rows, "MART", "epidemiological_features")
+
+
 # ---------------------------------------------------------- feature marts
 
 

@@ -644,3 +644,42 @@ SELECT feed, file_path, entity, code, CAST(year AS INTEGER) AS year,
   CASE WHEN feed = 'coverage' THEN CAST(value AS DECIMAL(38,4)) END AS coverage_pct
 FROM typed WHERE feed IS NOT NULL AND file_path NOT IN (SELECT file_path FROM stopped)
 """
+
+GAP_FILLED_PANEL = "WITH " + PANEL_CTES + """,
+doses AS (
+  SELECT country_code, year, 1 AS dose, CAST(measles_coverage_mcv1_pct AS DOUBLE) AS v FROM country_panel WHERE measles_coverage_mcv1_pct IS NOT NULL
+  UNION ALL
+  SELECT country_code, year, 2, CAST(measles_coverage_mcv2_pct AS DOUBLE) FROM country_panel WHERE measles_coverage_mcv2_pct IS NOT NULL
+),
+segments AS (
+  SELECT *, lead(year) OVER w AS to_year, lead(v) OVER w AS to_v FROM doses WINDOW w AS (PARTITION BY country_code, dose ORDER BY year)
+),
+spans AS (
+  SELECT country_code, any_value(country_name) AS country_name, any_value(region) AS region, unnest(range(min(year), max(year) + 1)) AS year
+  FROM country_panel GROUP BY country_code
+),
+people AS (SELECT country_code, year, max(population) AS population FROM country_population GROUP BY ALL)
+SELECT s.country_code, s.country_name, s.region, CAST(s.year AS INTEGER) AS year, p.measles_cases,
+  a.v + COALESCE((a.to_v - a.v) * (s.year - a.year) / (a.to_year - a.year), 0) AS mcv1_pct,
+  b.v + COALESCE((b.to_v - b.v) * (s.year - b.year) / (b.to_year - b.year), 0) AS mcv2_pct,
+  n.population, COALESCE(s.year > a.year, false) AS mcv1_filled, COALESCE(s.year > b.year, false) AS mcv2_filled
+FROM spans s
+LEFT JOIN country_panel p ON p.country_code = s.country_code AND p.year = s.year
+LEFT JOIN people n ON n.country_code = s.country_code AND n.year = s.year
+LEFT JOIN segments a ON a.country_code = s.country_code AND a.dose = 1 AND (a.year = s.year OR a.year < s.year AND s.year < a.to_year)
+LEFT JOIN segments b ON b.country_code = s.country_code AND b.dose = 2 AND (b.year = s.year OR b.year < s.year AND s.year < b.to_year)
+"""
+
+EPIDEMIOLOGICAL_FEATURES = "WITH " + PANEL_CTES + """,
+known AS (SELECT *, CASE WHEN population > 0 THEN 1e6 * measles_cases / population END AS incidence FROM country_panel)
+SELECT k.country_code, k.year, k.population, k.incidence,
+  (SELECT avg(o.incidence) FROM known o WHERE o.country_code = k.country_code AND o.year BETWEEN k.year - 4 AND k.year) AS incidence_5y,
+  (SELECT avg(CAST(o.measles_coverage_mcv1_pct AS DOUBLE)) FROM known o
+   WHERE o.country_code = k.country_code AND o.year BETWEEN k.year - 4 AND k.year) AS mcv1_5y,
+  (SELECT 1e6 * sum(o.measles_cases) / sum(o.population) FROM known o
+   WHERE o.region = k.region AND o.year = k.year AND o.country_code <> k.country_code AND o.incidence IS NOT NULL) AS region_incidence,
+  CAST(k.year - (SELECT max(o.year) FROM known o
+   WHERE o.country_code = k.country_code AND o.year <= k.year AND o.measles_cases > 500) AS INTEGER) AS years_since_outbreak,
+  (SELECT CAST(max(o.measles_cases) > 500 AS INTEGER) FROM known o WHERE o.country_code = k.country_code AND o.year = k.year + 1) AS high_risk_next_year
+FROM known k
+"""

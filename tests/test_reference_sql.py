@@ -53,6 +53,8 @@ PAIRS = {
     "incremental_raw_load": (jobs.incremental_raw_load, R.INCREMENTAL_RAW_LOAD),
     "scores_stream_flatten": (jobs.scores_stream_flatten, R.LATEST_LOGGED_SCORES),
     "conformed_country_panel": (jobs.conformed_country_panel, R.CONFORMED_COUNTRY_PANEL),
+    "gap_filled_panel": (jobs.gap_filled_panel, R.GAP_FILLED_PANEL),
+    "epidemiological_features": (jobs.epidemiological_features, R.EPIDEMIOLOGICAL_FEATURES),
     "regional_risk_report": (jobs.regional_risk_report, R.REGIONAL_RISK_REPORT),
     "coverage_incidence_lag": (jobs.coverage_incidence_lag, R.COVERAGE_INCIDENCE_LAG),
     "reported_value_history": (jobs.reported_value_history, R.REPORTED_VALUE_HISTORY),
