@@ -68,8 +68,21 @@ def downward_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def revision_impact_on_risk(spark: SparkSession, root: str) -> DataFrame:
     """Country-years whose band would change if the newest values were kept."""
-    wh = build(spark, root)
-    return revisions.revision_impact_on_risk(spark, _raw_rows(spark, root), wh.raw_cases, wh.raw_coverage)
+    return revisions.revision_impact_on_risk(spark, _raw_rows(spark, root))
+
+
+def delivery_dry_run(spark: SparkSession, root: str) -> DataFrame:
+    """Country-years whose band would change if the delivered files were loaded; loads and publishes nothing.
+
+    The readable files are stored first, so that no filter reaches, and stops at, a line of the other ones.
+    """
+    lines = materialise(delivery.clean_files(delivery.split_lines(read_table(spark, root, "incoming_lines"))))
+    return revisions.delivery_impact_on_risk(spark, _raw_rows(spark, root), feeds.typed_lines(lines))
+
+
+def scoring_input_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per logged scoring call, the figures known when it was made beside those known now."""
+    return revisions.figures_at_scoring(read_table(spark, root, "prediction_log"), _raw_rows(spark, root))
 
 
 def reported_value_history(spark: SparkSession, root: str) -> DataFrame:
@@ -210,6 +223,11 @@ def epidemiological_features(spark: SparkSession, root: str) -> DataFrame:
     return _published_table(spark, rows, "MART", "epidemiological_features")
 
 
+def campaign_priorities(spark: SparkSession, root: str) -> DataFrame:
+    """Countries ranked by their vaccination gap, overall and within their region."""
+    return panel.campaign_priorities(conformed_country_panel(spark, root))
+
+
 # ---------------------------------------------------------- feature marts
 
 
@@ -364,6 +382,12 @@ def tune_risk_threshold(spark: SparkSession, root: str) -> DataFrame:
     return logged.best_thresholds(logged.labelled_calls(_scores(spark, root), build(spark, root).training))
 
 
+def calibrate_risk_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, the steps that turn a logged probability into a calibrated one; replaces MART.risk_calibration."""
+    calls = logged.labelled_calls(_scores(spark, root), build(spark, root).training)
+    return _published_table(spark, logged.calibration_steps(calls), "MART", "risk_calibration")
+
+
 def band_vs_logged_class(spark: SparkSession, root: str) -> DataFrame:
     return logged.band_vs_logged_class(
         build(spark, root).country_year_risk, logged.latest_scores(_scores(spark, root))

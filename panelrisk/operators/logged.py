@@ -8,6 +8,9 @@ drift, and measure logged predictions against the training labels.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,6 +183,44 @@ def best_thresholds(calls: DataFrame) -> DataFrame:
     )
 
 
+def _merged_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Neighbouring steps of each model merged until the share of positives rises from step to step.
+
+    The rows come sorted by model and probability.
+    """
+    steps: list[tuple] = []
+    columns = None
+    for batch in batches:
+        columns, finished = batch.columns, []
+        for model, low, high, calls, positives in batch.itertuples(index=False, name=None):
+            if steps and steps[-1][0] != model:
+                finished, steps = finished + steps, []
+            while steps and steps[-1][4] * calls >= positives * steps[-1][3]:
+                _, low, _, more_calls, more_positives = steps.pop()
+                calls, positives = calls + more_calls, positives + more_positives
+            steps.append((model, low, high, calls, positives))
+        yield pd.DataFrame(finished, columns=columns)
+    if steps:
+        yield pd.DataFrame(steps, columns=columns)
+
+
+def calibration_steps(calls: DataFrame) -> DataFrame:
+    """Per model the rising steps from logged to calibrated probability that are closest to the labels.
+
+    `calls` has model_name, prob_high_risk and label. Ranges of the probabilities are merged side by side first, then
+    the steps left of each model. Steps with rising shares of whole calls are few: a task holds at most about
+    n^(2/3) of them for n calls, however many probabilities the model has given.
+    """
+    prob = F.col("prob_high_risk")
+    values = calls.where(prob.isNotNull()).groupBy("model_name", prob.alias("from_prob")).agg(
+        F.count("*").alias("calls"), F.count_if(F.col("label") == 1).alias("positives")
+    ).select("model_name", "from_prob", F.col("from_prob").alias("to_prob"), "calls", "positives")
+    order = ["model_name", "from_prob"]
+    merged = values.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_merged_steps, values.schema)
+    steps = merged.repartition("model_name").sortWithinPartitions(*order).mapInPandas(_merged_steps, values.schema)
+    return steps.withColumn("calibrated", F.col("positives") / F.col("calls"))
+
+
 def band_vs_logged_class(risk: DataFrame, latest: DataFrame) -> DataFrame:
     """Pairs of (risk band, latest logged class) for matching country-years."""
     rows = risk.distinct().select(*KEY, "risk_band")

@@ -683,3 +683,82 @@ SELECT k.country_code, k.year, k.population, k.incidence,
   (SELECT CAST(max(o.measles_cases) > 500 AS INTEGER) FROM known o WHERE o.country_code = k.country_code AND o.year = k.year + 1) AS high_risk_next_year
 FROM known k
 """
+
+CAMPAIGN_PRIORITIES = "WITH " + PANEL_CTES + """,
+latest AS (
+  SELECT * FROM country_panel WHERE population IS NOT NULL AND measles_coverage_mcv1_pct IS NOT NULL
+  QUALIFY year = max(year) OVER (PARTITION BY country_code)
+),
+gaps AS (
+  SELECT country_code, country_name, region, year, population, measles_coverage_mcv1_pct,
+         CAST(CAST(population * CAST((95 - measles_coverage_mcv1_pct) * 10000 AS HUGEINT) AS DECIMAL(32,0))
+              * CAST(0.000001 AS DECIMAL(6,6)) AS DECIMAL(38,6)) AS shortfall
+  FROM latest WHERE measles_coverage_mcv1_pct < 95 AND population > 0
+)
+SELECT *, row_number() OVER w AS priority,
+  row_number() OVER (PARTITION BY region ORDER BY shortfall DESC, country_code) AS region_priority,
+  CAST(sum(shortfall) OVER (ORDER BY shortfall DESC, country_code ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+    / CAST(sum(shortfall) OVER () AS DOUBLE) AS cumulative_share
+FROM gaps WINDOW w AS (ORDER BY shortfall DESC, country_code)
+"""
+
+# The closest rising function at a value is the largest, over all starts up to it, of the smallest mean over all ends from it.
+CALIBRATE_RISK_PROBABILITIES = "WITH s AS (" + RISK_SCORES_VIEW + "), tr AS (" + RISK_TRAINING_SET + """),
+labels AS (SELECT country_code, year, max(high_risk_next_year) AS label FROM tr GROUP BY ALL),
+given AS (
+  SELECT model_name, prob_high_risk AS p, count(*) AS n, count(*) FILTER (WHERE label = 1) AS hits
+  FROM s JOIN labels USING (country_code, year)
+  WHERE predicted_class IS NOT NULL AND prob_high_risk IS NOT NULL GROUP BY ALL
+),
+sums AS (
+  SELECT *, sum(n) OVER w AS all_n, sum(hits) OVER w AS all_hits FROM given
+  WINDOW w AS (PARTITION BY model_name ORDER BY p)
+),
+ends AS (
+  SELECT a.model_name, a.p AS start, b.p, min((b.all_hits - a.all_hits + a.hits) / (b.all_n - a.all_n + a.n))
+    OVER (PARTITION BY a.model_name, a.p ORDER BY b.p DESC) AS least
+  FROM sums a JOIN sums b ON a.model_name = b.model_name AND a.p <= b.p
+),
+fitted AS (SELECT model_name, p, max(least) AS calibrated FROM ends GROUP BY ALL)
+SELECT model_name, min(p) AS from_prob, max(p) AS to_prob, CAST(sum(n) AS BIGINT) AS calls,
+       CAST(sum(hits) AS BIGINT) AS positives, calibrated
+FROM fitted JOIN given USING (model_name, p) GROUP BY model_name, calibrated
+"""
+
+DELIVERY_DRY_RUN = "WITH added AS (" + STRICT_CSV_LOAD + "), risk_before AS (WITH " + RISK_CTES + """SELECT * FROM risk),
+risk_after AS (WITH case_lines AS (
+  SELECT file_path, entity, code, year, cases FROM main.case_lines
+  UNION ALL SELECT file_path, entity, code, CAST(year AS VARCHAR), CAST(measles_cases AS VARCHAR) FROM added WHERE feed = 'cases'
+), coverage_lines AS (
+  SELECT file_path, entity, code, year, coverage FROM main.coverage_lines
+  UNION ALL SELECT file_path, entity, code, CAST(year AS VARCHAR), CAST(coverage_pct AS VARCHAR) FROM added WHERE feed = 'coverage'
+), """ + RISK_CTES + """SELECT * FROM risk),
+b AS (SELECT country_code, year, max(risk_score) AS score, arg_max(risk_band, risk_score) AS band,
+             list_sort(list(DISTINCT (measles_coverage_pct, measles_cases))) AS figures FROM risk_before GROUP BY ALL),
+a AS (SELECT country_code, year, max(risk_score) AS score, arg_max(risk_band, risk_score) AS band,
+             list_sort(list(DISTINCT (measles_coverage_pct, measles_cases))) AS figures FROM risk_after GROUP BY ALL)
+SELECT a.country_code, a.year, b.score AS score_before, b.band AS band_before, a.score AS score_after, a.band AS band_after,
+       a.figures IS DISTINCT FROM b.figures AS own_data_changed
+FROM a LEFT JOIN b ON a.country_code = b.country_code AND a.year = b.year WHERE a.band IS DISTINCT FROM b.band
+"""
+
+SCORING_INPUT_AUDIT = RAW_ROWS + """,
+dated AS (
+  SELECT upper(code) AS code, year, antigen, measles_cases, coverage_pct,
+         COALESCE(NULLIF(regexp_extract(file_path, 'run_date=([0-9]{8})', 1), ''),
+                  NULLIF(regexp_extract(file_path, '([0-9]{8})\\.csv$', 1), ''), '99999999') AS run_date
+  FROM rows WHERE year > 1999 AND code IS NOT NULL
+),
+calls AS (SELECT *, strftime(timezone('UTC', scored_at), '%Y%m%d') AS day, row_number() OVER () AS call FROM prediction_log),
+figures AS (
+  SELECT call, max(measles_cases) FILTER (WHERE run_date <= day) AS cases_then, max(measles_cases) AS cases_now,
+    max(coverage_pct) FILTER (WHERE antigen = 'MCV1' AND run_date <= day) AS mcv1_then,
+    max(coverage_pct) FILTER (WHERE antigen = 'MCV1') AS mcv1_now,
+    max(coverage_pct) FILTER (WHERE antigen = 'MCV2' AND run_date <= day) AS mcv2_then,
+    max(coverage_pct) FILTER (WHERE antigen = 'MCV2') AS mcv2_now
+  FROM calls c JOIN dated d ON d.code = c.country_code AND d.year = c.year GROUP BY call
+)
+SELECT prediction_id, model_name, country_code, year, f.* EXCLUDE (call),
+  cases_then IS DISTINCT FROM cases_now OR mcv1_then IS DISTINCT FROM mcv1_now OR mcv2_then IS DISTINCT FROM mcv2_now AS changed
+FROM calls LEFT JOIN figures f USING (call)
+"""

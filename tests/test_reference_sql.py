@@ -60,6 +60,10 @@ PAIRS = {
     "reported_value_history": (jobs.reported_value_history, R.REPORTED_VALUE_HISTORY),
     "tune_risk_threshold": (jobs.tune_risk_threshold, R.TUNE_RISK_THRESHOLD),
     "strict_csv_load": (jobs.strict_csv_load, R.STRICT_CSV_LOAD),
+    "campaign_priorities": (jobs.campaign_priorities, R.CAMPAIGN_PRIORITIES),
+    "calibrate_risk_probabilities": (jobs.calibrate_risk_probabilities, R.CALIBRATE_RISK_PROBABILITIES),
+    "delivery_dry_run": (jobs.delivery_dry_run, R.DELIVERY_DRY_RUN),
+    "scoring_input_audit": (jobs.scoring_input_audit, R.SCORING_INPUT_AUDIT),
     "dated_snapshot_landing": (jobs.dated_snapshot_landing, R.DATED_SNAPSHOT_LANDING),
 }
 

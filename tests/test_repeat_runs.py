@@ -150,7 +150,7 @@ def test_country_year_without_coverage_is_no_revision(spark):
     ], COVERAGE)
     cases = spark.createDataFrame([("a/cases/measles_cases_20230105.csv", "Alpha", "AAA", "2020", "5")], CASES)
     raw = feeds.raw_rows(cases, cov)
-    changed = revisions.revision_impact_on_risk(spark, raw, feeds.raw_cases(cases), feeds.raw_coverage(cov)).collect()
+    changed = revisions.revision_impact_on_risk(spark, raw).collect()
     assert {r["country_code"] for r in changed} == {"CCC"}
     down = revisions.downward_revisions(raw).collect()
     assert [(r["country_code"], float(r["kept_value"]), float(r["newest_value"])) for r in down] == [("CCC", 94.0, 10.0)]
