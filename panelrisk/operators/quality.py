@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions import parsing as P
@@ -50,6 +50,19 @@ def not_null_checks(
     return out
 
 
+def write_metrics(table: str, checks: Sequence[tuple[str, Sequence[str]]] = NOT_NULL_CHECKS) -> list[Column]:
+    """What to observe while `table` is written: its `rows`, and the null values of each column that may have none."""
+    return [F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in dict(checks).get(table, ())]]
+
+
+def observed_not_null_checks(
+    spark: SparkSession, seen: Mapping[str, Mapping[str, int]], checks: Sequence[tuple[str, Sequence[str]]] = NOT_NULL_CHECKS
+) -> DataFrame:
+    """`not_null_checks` from the metrics observed while the tables were written, which reads none of them again."""
+    rows = [(table, column, seen[table][column]) for table, columns in checks for column in columns]
+    return spark.createDataFrame(rows, "table_name string, column_name string, failures bigint")
+
+
 def missing_references(child: DataFrame, table: str, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Rows of `child` with a non-null `column` matching no `parent.field`, as one count row."""
     keys = parent.select(F.col(field).alias(column)).distinct()

@@ -4,7 +4,9 @@ Order: load new landed files once into the raw store; publish raw views
 over committed loads; staging and dimension as stored views; facts and
 marts as replaced tables (the facts read checkpoints of the staged feeds and
 each mart reads the stored facts, so the raw data is aggregated once per
-refresh); then the data-check report. A second refresh over the same
+refresh); then the data-check report. Rows and null values are counted while
+each dataset is written, so neither the report nor the row counts read it
+again. A second refresh over the same
 landed files loads nothing new and rewrites every table with the same rows.
 
 `update` keeps a running warehouse: its folder records each finished run with the row counts of its
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.operators import features, model, quality, risk, staging, star
@@ -40,9 +42,28 @@ class Refresh:
         self.folder = self.folder.rstrip("/")
         self.store = LoadStore(self.spark, f"{self.folder}/raw_store")
         self.publisher = Publisher(self.spark, f"{self.folder}/warehouse")
-        self.counts: list[tuple[str, DataFrame]] = []
+        #: Metrics of each output of the latest run, in the order of publication.
+        self.seen: dict[str, dict[str, int]] = {}
         self.model_path = self.model_path or f"{self.folder}/models/{MODEL_NAME}"
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        """A checkpoint of `df`, whose rows and null values are counted on the way."""
+        seen = Observation()
+        stored = materialise(df.observe(seen, *quality.write_metrics(name)))
+        self.seen[name] = seen.get
+        return stored
+
+    def _table(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Replace the table `layer.name`, counting its rows and null values on the way; the stored rows."""
+        seen = Observation()
+        table = self.publisher.table(df.observe(seen, *quality.write_metrics(name)), layer, name)
+        self.seen[name] = seen.get
+        return self.spark.table(table)
+
+    def _count(self, view: str) -> None:
+        """Count the rows of a view over stored files, for which Spark reads no column."""
+        self.seen[view.split(".")[-1]] = {"rows": self.spark.table(view).count()}
+
     def _raw_view(self, name: str, columns: str) -> str:
         store = self.store.folder
         sql = (
@@ -70,46 +91,28 @@ class Refresh:
         return raw_cases, raw_cov, stg_cases, stg_cov, dim
 
     def run(self, case_lines: DataFrame, coverage_lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
-        spark, pub = self.spark, self.publisher
+        spark = self.spark
         raw_cases, raw_cov, stg_cases, stg_cov, _ = self.publish_views(case_lines, coverage_lines, listing)
+        self.seen = {}
+        self._count(raw_cases)
+        self._count(raw_cov)
 
         # The views stay the published definitions. This refresh reads each staged feed once
-        # into a checkpoint and builds the dimension, facts, checks and counts from those, so
+        # into a checkpoint and builds the dimension, facts and checks from those, so
         # the raw lines are aggregated once per feed rather than once per downstream table.
-        sc = materialise(spark.table(stg_cases))
-        sv = materialise(spark.table(stg_cov))
-        d = materialise(staging.dim_country(spark, sv, sc))
-
-        fact_cases = pub.table(star.fact_cases(sc, d), "CORE", "fact_measles_cases")
-        fact_cov = pub.table(star.fact_coverage(sv, d), "CORE", "fact_measles_coverage")
-        fc, fv = spark.table(fact_cases), spark.table(fact_cov)
-        risk_t = pub.table(risk.country_year_risk(fv, fc, self.rules), "MART", "mart_measles_country_year_risk")
-        train_t = pub.table(features.training_set(fc, fv, d, self.rules), "MART", "mart_measles_risk_training")
-        score_t = pub.table(features.scoring_set(fc, fv, d), "MART", "mart_measles_risk_scoring")
-
-        tables = {
-            "stg_measles_cases": sc,
-            "stg_measles_coverage": sv,
-            "dim_country": d,
-            "fact_measles_cases": fc,
-            "fact_measles_coverage": fv,
-            "mart_measles_country_year_risk": spark.table(risk_t),
-        }
-        report = pub.table(quality.run_checks(tables), "MART", "check_report")
-
-        self.counts = [
-            ("raw_cases", spark.table(raw_cases)),
-            ("raw_coverage", spark.table(raw_cov)),
-            ("stg_measles_cases", sc),
-            ("stg_measles_coverage", sv),
-            ("dim_country", d),
-            ("fact_measles_cases", fc),
-            ("fact_measles_coverage", fv),
-            ("mart_measles_country_year_risk", spark.table(risk_t)),
-            ("mart_measles_risk_training", spark.table(train_t)),
-            ("mart_measles_risk_scoring", spark.table(score_t)),
-            ("check_report", spark.table(report)),
-        ]
+        sc = self._stored(spark.table(stg_cases), "stg_measles_cases")
+        sv = self._stored(spark.table(stg_cov), "stg_measles_coverage")
+        d = self._stored(staging.dim_country(spark, sv, sc), "dim_country")
+
+        fc = self._table(star.fact_cases(sc, d), "CORE", "fact_measles_cases")
+        fv = self._table(star.fact_coverage(sv, d), "CORE", "fact_measles_coverage")
+        self._table(risk.country_year_risk(fv, fc, self.rules), "MART", "mart_measles_country_year_risk")
+        self._table(features.training_set(fc, fv, d, self.rules), "MART", "mart_measles_risk_training")
+        self._table(features.scoring_set(fc, fv, d), "MART", "mart_measles_risk_scoring")
+
+        references = quality.referential_checks({"dim_country": d, "fact_measles_cases": fc, "fact_measles_coverage": fv})
+        nulls = quality.observed_not_null_checks(spark, self.seen)
+        self._table(quality.check_report(nulls, references), "MART", "check_report")
         return self.row_counts()
 
     def _finished(self) -> DataFrame | None:
@@ -139,38 +142,24 @@ class Refresh:
 
     def retrain_and_score(self) -> DataFrame:
         """Retrain on the training mart, evaluate, score the scoring mart and publish."""
-        spark, pub = self.spark, self.publisher
+        spark = self.spark
         split = model.holdout_split(spark.table("MART.mart_measles_risk_training"))
         train_rows = split.where(F.col("split") == "train").drop("split")
         test_rows = split.where(F.col("split") == "test").drop("split")
         fitted = model.train(train_rows, self.model_path)
 
-        metrics = pub.table(model.evaluate(fitted, test_rows), "MART", "model_metrics")
-        importance = pub.table(model.feature_importance(spark, fitted), "MART", "feature_importance")
-        preds = pub.table(
-            model.predict(fitted, spark.table("MART.mart_measles_risk_scoring")),
-            "MART",
-            "mart_measles_risk_predictions",
-        )
+        self._table(model.evaluate(fitted, test_rows), "MART", "model_metrics")
+        self._table(model.feature_importance(spark, fitted), "MART", "feature_importance")
+        scoring = spark.table("MART.mart_measles_risk_scoring")
+        self._table(model.predict(fitted, scoring), "MART", "mart_measles_risk_predictions")
         flat = (
             "SELECT country_code, country_name, year, CAST(prediction.class AS INT) AS predicted_class, "
             "prediction.probability['1'] AS prob_high_risk, prediction.probability['0'] AS prob_low_risk "
-            f"FROM {preds}"
+            "FROM MART.mart_measles_risk_predictions"
         )
-        scores = pub.view(flat, "MART", "mart_measles_risk_scores")
-        self.counts += [
-            ("model_metrics", spark.table(metrics)),
-            ("feature_importance", spark.table(importance)),
-            ("mart_measles_risk_predictions", spark.table(preds)),
-            ("mart_measles_risk_scores", spark.table(scores)),
-        ]
+        self._count(self.publisher.view(flat, "MART", "mart_measles_risk_scores"))
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
-        """(output, rows) per output, each counted by Spark from what was published."""
-        parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("output"), "rows")
-                 for n, df in self.counts]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """(output, rows) per output of the latest run, in the order of publication."""
+        return self.spark.createDataFrame([(name, seen["rows"]) for name, seen in self.seen.items()], "output string, rows bigint")

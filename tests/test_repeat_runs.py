@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk import jobs
-from panelrisk.operators import logged, model, revisions
+from panelrisk.operators import logged, model, quality, revisions
 from panelrisk.plans.build import build_from_lines, line_tables
 from panelrisk.plans.refresh import MODEL_NAME, Refresh
 from panelrisk.session import read_table, shared_dir, stream_table
@@ -221,3 +221,14 @@ def test_best_threshold_by_hand(spark):
     (row,) = logged.best_thresholds(frame).collect()
     assert (row["threshold"], row["precision"], row["recall"], row["calls"], row["positives"]) == (0.3, 0.75, 1.0, 5, 3)
     assert row["f1"] == pytest.approx(6 / 7) and row["f1_at_half"] == 0.5
+
+
+def test_counts_taken_while_writing_equal_those_of_the_stored_tables(spark, tmp_path):
+    root = data_dir("odd")
+    job = Refresh(spark, str(tmp_path))
+    job.run(read_table(spark, root, "case_lines"), read_table(spark, root, "coverage_lines"))
+    places = {name: f"{layer}.{name}" for name, layer, _ in job.publisher.published}
+    tables = {name: spark.table(places[name]) for name, _ in quality.NOT_NULL_CHECKS}
+    assert sorted(quality.observed_not_null_checks(spark, job.seen).collect()) == sorted(quality.not_null_checks(tables).collect())
+    for row in job.row_counts().collect():
+        assert row["rows"] == spark.table(places[row["output"]]).count(), row["output"]
