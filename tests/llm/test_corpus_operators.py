@@ -150,6 +150,18 @@ def test_loose_finds_are_kept_by_their_votes(spark):
     assert len(rows) == len(texts) and kinds == {("email", True): 20, ("email", False): 5}
 
 
+def test_shards_depend_on_ids_and_texts_alone(spark, monkeypatch):
+    # A short ring and small blocks, so that most shards overflow and equal rows fill several blocks.
+    monkeypatch.setattr(hash_ring, "TICKS", 64)
+    monkeypatch.setattr(hash_ring, "BLOCK", 10)
+    rows = [(i, f"text {i % 50}") for i in range(600)] + [(None, None)] * 95 + [(7, "other"), (7, "")]
+    placed = [
+        sorted(map(repr, hash_ring.place(spark.createDataFrame(given, "doc_id bigint, text string").repartition(n)).collect()))
+        for n, given in ((1, rows), (5, rows[::-1]))
+    ]
+    assert placed[0] == placed[1] and len(placed[0]) == len(rows)
+
+
 def test_ring_balances_and_moves_little(spark, docs):
     placed = hash_ring.place(docs.select("doc_id", "text"), shards=7).collect()
     counts = Counter(r.shard for r in placed)
