@@ -533,17 +533,6 @@ def dated_snapshot_landing(spark: SparkSession, root: str) -> DataFrame:
     return landing.land_snapshots(lines, f"{run_folder(spark, 'snapshots')}/landing")
 
 
-def _landed_files(spark: SparkSession, root: str) -> str:
-    """Land every line table file as its own CSV, at its own path, in a new folder."""
-    cases, coverage = line_tables(spark, root)
-    lines = cases.withColumnRenamed("cases", "value").unionByName(
-        coverage.withColumnRenamed("coverage", "value")
-    )
-    folder = f"{run_folder(spark, 'stream')}"
-    landing.land_files(lines, f"{folder}/landed-files")
-    return folder
-
-
 def raw_stream_load(spark: SparkSession, root: str) -> DataFrame:
     """Both feeds loaded by one stream over their stored lines, each line once."""
     folder = run_folder(spark, "stream")
@@ -556,10 +545,8 @@ def raw_stream_load(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_restart_recovery(spark: SparkSession, root: str) -> DataFrame:
     """The stream load stopped after its first batch and resumed from its checkpoint."""
-    folder = _landed_files(spark, root)
-    return raw_stream.run_with_restart(
-        spark, f"{folder}/landed-files", f"{folder}/raw", f"{folder}/checkpoint"
-    )
+    folder = run_folder(spark, "stream")
+    return raw_stream.run_with_restart(spark, root, f"{folder}/raw", f"{folder}/checkpoint")
 
 
 def scores_stream_flatten(spark: SparkSession, root: str) -> DataFrame:

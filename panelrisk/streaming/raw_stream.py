@@ -73,17 +73,26 @@ def run_raw_load(spark: SparkSession, landing: str, sink: str, checkpoint: str)
     return spark.read.parquet(sink)
 
 
-def run_with_restart(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_trigger: int = 8
-) -> DataFrame:
-    """Stop the load after its first batch, restart it from the checkpoint and finish.
+def stored_line_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Typed rows of both stored line tables under `root`, as one stream of their files.
+
+    Each table is a Parquet file or a folder of part files. A file has the value column of its own feed.
+    """
+    reader = spark.readStream.schema("file_path string, entity string, code string, year string, cases string, coverage string")
+    files = reader.option("maxFileAge", MAX_FILE_AGE).option("maxFilesPerTrigger", files_per_batch)
+    lines = files.parquet(f"{root.rstrip('/')}/{{case,coverage}}_lines.parquet")
+    return feeds.typed_lines(lines.withColumn("value", F.coalesce("cases", "coverage")), "value")
+
+
+def run_with_restart(spark: SparkSession, root: str, sink: str, checkpoint: str) -> DataFrame:
+    """Load the stored lines, stopping after the first file; then restart from the checkpoint and finish.
 
     The restarted query skips the files the checkpoint records and replays
     any batch that was not committed, so the sink ends with each file once.
     """
-    first = start_raw_load(spark, landing, sink, checkpoint, files_per_trigger)
+    first = append_rows(stored_line_stream(spark, root, files_per_batch=1), sink, checkpoint)
     while first.isActive and first.lastProgress is None:
         first.awaitTermination(0.2)
     first.stop()
-    start_raw_load(spark, landing, sink, checkpoint).awaitTermination()
+    append_rows(stored_line_stream(spark, root), sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)

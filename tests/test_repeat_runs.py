@@ -11,7 +11,7 @@ from panelrisk.plans.build import build_from_lines, line_tables
 from panelrisk.plans.refresh import MODEL_NAME, Refresh
 from panelrisk.session import read_table, shared_dir, stream_table
 from panelrisk.sources import feeds, ingest, landing
-from panelrisk.streaming import scores_stream
+from panelrisk.streaming import raw_stream, scores_stream
 from tests.oracle import data_dir
 
 CASES = "file_path string, entity string, code string, year string, cases string"
@@ -232,3 +232,16 @@ def test_counts_taken_while_writing_equal_those_of_the_stored_tables(spark, tmp_
     assert sorted(quality.observed_not_null_checks(spark, job.seen).collect()) == sorted(quality.not_null_checks(tables).collect())
     for row in job.row_counts().collect():
         assert row["rows"] == spark.table(places[row["output"]]).count(), row["output"]
+
+
+def test_stream_over_part_files_resumes_where_it_stopped(spark, root):
+    parts = _folder(spark, "parts")
+    for name in ("case_lines", "coverage_lines"):
+        read_table(spark, root, name).repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    sink, checkpoint = f"{parts}/raw", f"{parts}/checkpoint"
+    whole = jobs.raw_stream_load(spark, root)
+    rows = raw_stream.run_with_restart(spark, parts, sink, checkpoint)
+    assert rows.exceptAll(whole).isEmpty() and whole.exceptAll(rows).isEmpty()
+    again = raw_stream.append_rows(raw_stream.stored_line_stream(spark, parts), sink, checkpoint)
+    again.awaitTermination()
+    assert spark.read.parquet(sink).count() == whole.count()
