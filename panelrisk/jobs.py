@@ -275,6 +275,11 @@ def check_report(spark: SparkSession, root: str) -> DataFrame:
     return _published_table(spark, wh.check_report(), "MART", "check_report")
 
 
+def quality_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every data check as it stood after each run date's files; replaces MART.quality_history."""
+    return _published_table(spark, quality.check_history(_raw_rows(spark, root)), "MART", "quality_history")
+
+
 # ------------------------------------------------------ landing and ingest
 
 

@@ -9,11 +9,14 @@ anti join against the dimension's codes. Reports never abort the build.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions import parsing as P
+from panelrisk.operators.revisions import reported_values
+from panelrisk.settings import DEFAULT_RULES, RiskRules
 
 # Declared not-null columns per published table (16 checks).
 NOT_NULL_CHECKS: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -30,6 +33,9 @@ RELATIONSHIP_CHECKS: tuple[tuple[str, str], ...] = (
     ("fact_measles_coverage", "country_code"),
 )
 
+#: Sorts after every run date, for files without one.
+NO_DATE = "99999999"
+
 
 def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """One row per column: (table_name, column_name, failures = null rows)."""
@@ -100,6 +106,62 @@ def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     return check_report(not_null_checks(tables), referential_checks(tables))
 
 
+def _rows_by_first_date(raw: DataFrame, rules: RiskRules) -> DataFrame:
+    """Every row of the checked tables with the run date `day` from which the warehouse has it.
+
+    A staged row appears with the first file that reports its code, name and year, and never goes again; so do the
+    rows built from it.
+    """
+    key = ["country_code", "country_name", "year"]
+    staged = reported_values(raw, rules, with_blank=True).groupBy("feed", *key).agg(F.min(_day(F.col("run_date"))).alias("day"))
+    named = staged.where(F.col("country_name").isNotNull())
+    cases, coverage = (named.where(F.col("feed") == feed).drop("feed") for feed in ("cases", "coverage"))
+    dim = named.groupBy("country_code", "country_name").agg(F.min("day").alias("day")).withColumn("year", F.lit(None).cast("int"))
+    # A coverage row is in the risk mart from its first day; each further name with cases adds a row.
+    in_time = Window.partitionBy("country_code", "year").orderBy("day", "country_name")
+    further = cases.withColumn("place", F.row_number().over(in_time)).where("place > 1").select("country_code", "year", F.col("day").alias("joined"))
+    added = coverage.join(further, ["country_code", "year"]).select(*key, F.greatest("day", "joined").alias("day"))
+    tables = {
+        "stg_measles_cases": staged.where(F.col("feed") == "cases"), "stg_measles_coverage": staged.where(F.col("feed") == "coverage"),
+        "dim_country": dim, "fact_measles_cases": cases, "fact_measles_coverage": coverage,
+        "mart_measles_country_year_risk": coverage.unionByName(added),
+    }
+    parts = [rows.select(F.lit(name).alias("table_name"), "day", *key) for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _day(run_date: Column) -> Column:
+    """A run date that sorts a missing one last."""
+    return F.coalesce(run_date, F.lit(NO_DATE))
+
+
+def check_history(raw: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Every data check as it stood after each run date's files, with the rows checked and the change since the date before.
+
+    All dates come from one pass: the rows and null values that each date adds are counted, then summed up over
+    time. A fact holds only codes of the dimension and a risk score has a default for each figure, so the reference
+    checks and that of the score count no failure at any date.
+    """
+    columns = ["country_code", "country_name", "year"]
+    added = _rows_by_first_date(raw, rules).groupBy("table_name", "day").agg(
+        F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in columns]
+    )
+    checks = [(t, c, "not_null") for t, of in NOT_NULL_CHECKS for c in of] + [(t, c, "relationships") for t, c in RELATIONSHIP_CHECKS]
+    names = ("table_name", "column_name", "check_name")
+    each = F.explode(F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, check)]) for check in checks]))
+    days = raw.select(_day(P.run_date_of("file_path")).alias("day")).distinct().select("day", each.alias("c")).select("day", "c.*")
+    failed = F.lit(0)
+    for c in columns:
+        failed = F.when((F.col("check_name") == "not_null") & (F.col("column_name") == c), F.col(f"no_{c}")).otherwise(failed)
+    in_time = Window.partitionBy(*names).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.coalesce(failed, F.lit(0)).cast("bigint")
+    return days.join(added, ["table_name", "day"], "left").withColumn("change", change).withColumn("failures", F.sum("change").over(in_time)).select(
+        F.nullif("day", F.lit(NO_DATE)).alias("run_date"), *names,
+        F.coalesce(F.sum("rows").over(in_time), F.lit(0)).cast("bigint").alias("checked_rows"),
+        "failures", "change", (F.col("failures") == 0).alias("passed"),
+    )
+
+
 def feed_line_profile(lines: DataFrame, feed: str, value_col: str) -> DataFrame:
     """Per landed file: line count, blank fields, early years, bad values, repeated lines.
 

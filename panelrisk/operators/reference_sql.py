@@ -762,3 +762,39 @@ SELECT prediction_id, model_name, country_code, year, f.* EXCLUDE (call),
   cases_then IS DISTINCT FROM cases_now OR mcv1_then IS DISTINCT FROM mcv1_now OR mcv2_then IS DISTINCT FROM mcv2_now AS changed
 FROM calls LEFT JOIN figures f USING (call)
 """
+
+# The checked tables once for every run date, each from the lines of that date and earlier ones.
+QUALITY_HISTORY = RAW_ROWS + """,
+lines AS (
+  SELECT feed, upper(code) AS country_code, upper(entity) AS country_name, year,
+         COALESCE(NULLIF(regexp_extract(file_path, 'run_date=([0-9]{8})', 1), ''),
+                  NULLIF(regexp_extract(file_path, '([0-9]{8})\\.csv$', 1), ''), '99999999') AS d
+  FROM rows
+),
+dates AS (SELECT DISTINCT d FROM lines),
+staged AS (
+  SELECT DISTINCT t.d, feed, country_code, country_name, year FROM lines l JOIN dates t ON l.d <= t.d
+  WHERE year > 1999 AND country_code IS NOT NULL
+),
+members AS (SELECT DISTINCT d, country_code, country_name FROM staged WHERE country_name IS NOT NULL),
+facts AS (SELECT s.* FROM staged s JOIN members USING (d, country_code, country_name)),
+checked AS (
+  SELECT CASE feed WHEN 'cases' THEN 'stg_measles_cases' ELSE 'stg_measles_coverage' END AS table_name, d, country_code, country_name, year FROM staged
+  UNION ALL SELECT 'dim_country', *, NULL FROM members
+  UNION ALL SELECT 'fact_measles_' || feed, d, country_code, country_name, year FROM facts
+  UNION ALL SELECT 'mart_measles_country_year_risk', c.d, c.country_code, c.country_name, c.year
+  FROM (SELECT * FROM facts WHERE feed = 'coverage') c LEFT JOIN (SELECT * FROM facts WHERE feed = 'cases') k
+    ON k.d = c.d AND k.country_code = c.country_code AND k.year = c.year
+),
+report AS (""" + CHECK_REPORT + """),
+counted AS (
+  SELECT t.d, r.table_name, r.column_name, r.check_name, count(x.d) AS checked_rows,
+    count(x.d) FILTER (WHERE r.check_name = 'not_null' AND CASE r.column_name WHEN 'country_code' THEN x.country_code IS NULL
+      WHEN 'country_name' THEN x.country_name IS NULL WHEN 'year' THEN x.year IS NULL ELSE false END) AS failures
+  FROM dates t CROSS JOIN report r LEFT JOIN checked x ON x.d = t.d AND x.table_name = r.table_name GROUP BY ALL
+)
+SELECT NULLIF(d, '99999999') AS run_date, table_name, column_name, check_name, checked_rows, failures,
+       failures - COALESCE(lag(failures) OVER (PARTITION BY table_name, column_name, check_name ORDER BY d), 0) AS change,
+       failures = 0 AS passed
+FROM counted
+"""

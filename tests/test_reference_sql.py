@@ -64,6 +64,7 @@ PAIRS = {
     "calibrate_risk_probabilities": (jobs.calibrate_risk_probabilities, R.CALIBRATE_RISK_PROBABILITIES),
     "delivery_dry_run": (jobs.delivery_dry_run, R.DELIVERY_DRY_RUN),
     "scoring_input_audit": (jobs.scoring_input_audit, R.SCORING_INPUT_AUDIT),
+    "quality_history": (jobs.quality_history, R.QUALITY_HISTORY),
     "dated_snapshot_landing": (jobs.dated_snapshot_landing, R.DATED_SNAPSHOT_LANDING),
 }
 

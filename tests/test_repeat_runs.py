@@ -245,3 +245,13 @@ def test_stream_over_part_files_resumes_where_it_stopped(spark, root):
     again = raw_stream.append_rows(raw_stream.stored_line_stream(spark, parts), sink, checkpoint)
     again.awaitTermination()
     assert spark.read.parquet(sink).count() == whole.count()
+
+
+def test_last_state_of_the_check_history_is_the_check_report(spark):
+    root = data_dir("odd")
+    history = jobs.quality_history(spark, root)
+    last = history.orderBy(F.desc_nulls_first("run_date")).first()["run_date"]
+    columns = ["table_name", "column_name", "check_name", "failures", "passed"]
+    assert sorted(history.where(F.col("run_date").eqNullSafe(F.lit(last))).select(columns).collect()) == sorted(
+        jobs.check_report(spark, root).select(columns).collect()
+    )
