@@ -458,6 +458,13 @@ def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
     return model.walk_forward(features.labelled_rows(wh.fact_cases, wh.fact_coverage, wh.dim_country))
 
 
+def improve_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Four candidate classifiers on the same latest years; the best is saved beside the scoring model, which stays."""
+    rows = conformed_country_panel(spark, root)
+    candidates = panel.candidate_features(rows, panel.epidemiological_features(rows))
+    return model.compare_candidates(candidates, f"{model_path(spark, root)}-candidate")
+
+
 def batch_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Every scoring row with the saved classifier's class and probabilities.
 

@@ -255,3 +255,16 @@ def test_last_state_of_the_check_history_is_the_check_report(spark):
     assert sorted(history.where(F.col("run_date").eqNullSafe(F.lit(last))).select(columns).collect()) == sorted(
         jobs.check_report(spark, root).select(columns).collect()
     )
+
+
+def test_best_candidate_is_saved_beside_the_scoring_model(spark, root):
+    path = jobs.model_path(spark, root)
+    before = model.current_version(spark, path)
+    rows = jobs.improve_risk_model(spark, root).collect()
+    assert [(r["features"], r["weights"]) for r in rows] == [
+        (f, w) for f in ("base", "epidemiological") for w in ("none", "balanced")
+    ]
+    assert len({(r["train_rows"], r["train_positives"], r["test_rows"], r["test_positives"]) for r in rows}) == 1
+    assert [r["f1"] for r in rows if r["chosen"]] == [max(r["f1"] or 0 for r in rows)]
+    assert model.current_version(spark, path) == before
+    assert model.current_version(spark, f"{path}-candidate") is not None
