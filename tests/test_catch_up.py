@@ -74,3 +74,22 @@ def test_broken_run_changes_nothing(spark):
     with pytest.raises(Exception, match="unparseable"):
         warehouse.catch_up(bad, none)
     assert warehouse.files().count() == 1 and warehouse.staged("cases").count() == 1 and warehouse.staged("coverage").count() == 0
+
+
+def test_runs_store_their_changes_only(spark):
+    folder = f"{shared_dir(spark)}/catch-up-{uuid.uuid4().hex[:8]}"
+    cases = "file_path string, entity string, code string, year string, cases string"
+    none = spark.createDataFrame([], cases.replace("cases", "coverage"))
+    # Made-up lines: 50 countries at first, then a file a month that repeats one, raises one and adds one.
+    first = [("a/cases/measles_cases_20231205.csv", f"Land {i}", f"L{i}", "2020", "7") for i in range(50)]
+    later = [
+        (f"a/cases/measles_cases_2024{month:02}05.csv", name, code, "2020", value)
+        for month in range(1, 7)
+        for name, code, value in (("Land 1", "L1", "7"), ("Land 2", "L2", str(month + 7)), (f"New {month}", f"N{month}", "1"))
+    ]
+    warehouse = StagedWarehouse(spark, folder)
+    warehouse.start(spark.createDataFrame(first, cases), none)
+    got = warehouse.catch_up(spark.createDataFrame(first + later, cases), none).collect()
+    assert [tuple(r) for r in got] == [(f"2024{m:02}05", "cases", 1, 3, 1, 1, 50 + m) for m in range(1, 7)]
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/cases").count() == 50 + 6 * 2
+    assert warehouse.staged("cases").where("country_code = 'L2'").first()["measles_cases"] == 13
