@@ -10,6 +10,7 @@ task), and scans that read only the columns a job needs.
 import pytest
 
 from panelrisk import jobs
+from panelrisk.operators.model import in_small_parts
 from panelrisk.plans.build import build
 from tests.oracle import data_dir
 
@@ -91,3 +92,10 @@ def test_staging_pushes_filters_to_the_line_scans(spark, root):
         for n in scans:
             pushed = n.metadata().get("PushedFilters").get()
             assert "IsNotNull(code)" in pushed, pushed
+
+
+def test_training_rows_come_in_parts_of_limited_size(spark):
+    rows = spark.range(3000).selectExpr("CAST(id AS STRING) AS country_code", "2020 AS year")
+    parts = in_small_parts(rows, 3000, 100)
+    assert parts.rdd.getNumPartitions() == 30 and parts.exceptAll(rows).isEmpty() and parts.count() == 3000
+    assert in_small_parts(rows, 3000, 3000).rdd.getNumPartitions() == rows.rdd.getNumPartitions()
