@@ -65,6 +65,12 @@ def test_path_routing(spark):
     assert [r["d"] for r in out][:3] == ["20240105"] * 3
 
 
+def test_first_dose_named_in_a_path_counts(spark):
+    paths = ["a/measles_coverage_mcv2_old/measles_coverage_mcv1_20240105.csv", "a/measles_coverage_mcv1.d/measles_coverage_mcv2.csv"]
+    df = spark.createDataFrame([(p,) for p in paths], "p string")
+    assert [r["a"] for r in df.select(P.coverage_antigen("p").alias("a")).collect()] == ["MCV2", "MCV1"]
+
+
 def test_prediction_json_reasons(spark):
     # Model outputs made up for the test, one per failure reason and two valid shapes.
     texts = [

@@ -11,7 +11,7 @@ import pytest
 
 from panelrisk import jobs
 from panelrisk.operators.model import in_small_parts
-from panelrisk.plans.build import build
+from panelrisk.plans.build import build, build_stored
 from tests.oracle import data_dir
 
 READ_ONLY = [
@@ -94,6 +94,12 @@ def test_staging_pushes_filters_to_the_line_scans(spark, root):
             assert "IsNotNull(code)" in pushed, pushed
 
 
+def test_stored_warehouse_reads_the_lines_once(spark, root):
+    wh = build_stored(spark, root)
+    for rows in (wh.training, wh.scoring, wh.country_year_risk):
+        assert not [n for n in physical(rows) if "_lines.parquet" in n.toString()]
+
+
 def test_training_rows_come_in_parts_of_limited_size(spark):
     rows = spark.range(3000).selectExpr("CAST(id AS STRING) AS country_code", "2020 AS year")
     parts = in_small_parts(rows, 3000, 100)
