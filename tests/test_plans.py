@@ -10,8 +10,10 @@ task), and scans that read only the columns a job needs.
 import pytest
 
 from panelrisk import jobs
+from panelrisk.operators import quality
 from panelrisk.operators.model import in_small_parts
-from panelrisk.plans.build import build, build_stored
+from panelrisk.plans.build import build, build_stored, line_tables
+from panelrisk.sources import feeds
 from tests.oracle import data_dir
 
 READ_ONLY = [
@@ -100,6 +102,11 @@ def test_stored_warehouse_reads_the_lines_once(spark, root):
         assert not [n for n in physical(rows) if "_lines.parquet" in n.toString()]
 
 
+def test_check_history_reads_the_lines_again_for_their_dates_only(spark, root):
+    history = quality.check_history(feeds.raw_rows(*line_tables(spark, root)))
+    assert [c for t in ("case_lines", "coverage_lines") for c in _scan_columns(history, t)] == [{"file_path"}, {"file_path"}]
+
+
 def test_training_rows_come_in_parts_of_limited_size(spark):
     rows = spark.range(3000).selectExpr("CAST(id AS STRING) AS country_code", "2020 AS year")
     parts = in_small_parts(rows, 3000, 100)
