@@ -16,8 +16,8 @@ from panelrisk.functions import parsing as P
 from panelrisk.functions.scoring import band
 from panelrisk.operators.risk import country_year_risk
 from panelrisk.operators.staging import dim_country, stage_cases, stage_coverage
-from panelrisk.operators.star import fact_cases, fact_coverage
-from panelrisk.session import materialise
+from panelrisk.operators.star import KEY, fact_cases, fact_coverage
+from panelrisk.session import in_small_parts, materialise
 from panelrisk.settings import COVERAGE_TYPE, DEFAULT_RULES, SCORE_TYPE, RiskRules
 
 GROUP = ["feed", "antigen", "country_code", "country_name", "year"]
@@ -96,11 +96,15 @@ def raw_of(groups: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
     return cases, coverage
 
 
-def risk_from_raw(spark, raw_cases_df: DataFrame, raw_coverage_df: DataFrame, rules: RiskRules) -> DataFrame:
+def risk_from_raw(spark, raw_cases_df: DataFrame, raw_coverage_df: DataFrame, rules: RiskRules, count: int) -> DataFrame:
+    """The risk mart of raw rows, of which there are `count`; each join takes them in parts of limited size."""
     stg_cases = stage_cases(spark, raw_cases_df, rules)
     stg_cov = stage_coverage(spark, raw_coverage_df, rules)
-    dim = dim_country(spark, stg_cov, stg_cases)
-    return country_year_risk(fact_coverage(stg_cov, dim), fact_cases(stg_cases, dim), rules)
+    dim = in_small_parts(dim_country(spark, stg_cov, stg_cases), count, keys=KEY)
+    cases, coverage = (in_small_parts(staged, count, keys=KEY) for staged in (stg_cases, stg_cov))
+    return country_year_risk(
+        in_small_parts(fact_coverage(coverage, dim), count), in_small_parts(fact_cases(cases, dim), count), rules
+    )
 
 
 def revision_impact_on_risk(spark, raw: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
@@ -112,7 +116,8 @@ def revision_impact_on_risk(spark, raw: DataFrame, rules: RiskRules = DEFAULT_RU
     """
     key = ["country_code", "country_name", "year"]
     groups = materialise(kept_and_newest(reported_values(raw, rules, with_blank=True)))
-    kept, newest = (risk_from_raw(spark, *raw_of(groups, f"{side}_value"), rules) for side in ("kept", "newest"))
+    count = groups.count()
+    kept, newest = (risk_from_raw(spark, *raw_of(groups, f"{side}_value"), rules, count) for side in ("kept", "newest"))
     return _side_by_side(kept, newest, key, "kept", "newest", rules).where(
         ~F.col("kept_band").eqNullSafe(F.col("newest_band"))
     ).select(*key, "kept_score", "kept_band", "newest_score", "newest_band")
@@ -148,8 +153,9 @@ def delivery_impact_on_risk(spark, raw: DataFrame, delivered: DataFrame, rules:
         F.max("value").alias("after_value"),
         F.bool_or("loaded").alias("loaded"),
     ))
-    before = risk_from_raw(spark, *raw_of(groups.where("loaded"), "before_value"), rules)
-    after = risk_from_raw(spark, *raw_of(groups, "after_value"), rules)
+    count = groups.count()
+    before = risk_from_raw(spark, *raw_of(groups.where("loaded"), "before_value"), rules, count)
+    after = risk_from_raw(spark, *raw_of(groups, "after_value"), rules, count)
     return _side_by_side(before, after, ["country_code", "year"], "before", "after", rules).where(
         ~F.col("before_band").eqNullSafe(F.col("after_band"))
     ).select(

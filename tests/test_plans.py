@@ -10,9 +10,10 @@ task), and scans that read only the columns a job needs.
 import pytest
 
 from panelrisk import jobs
-from panelrisk.operators import quality
+from panelrisk.operators import quality, revisions
 from panelrisk.operators.model import in_small_parts
 from panelrisk.plans.build import build, build_stored, line_tables
+from panelrisk.settings import DEFAULT_RULES
 from panelrisk.sources import feeds
 from tests.oracle import data_dir
 
@@ -107,6 +108,14 @@ def test_check_history_reads_the_lines_again_for_their_dates_only(spark, root):
     assert [c for t in ("case_lines", "coverage_lines") for c in _scan_columns(history, t)] == [{"file_path"}, {"file_path"}]
 
 
+def test_joins_of_a_revised_mart_come_in_parts_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(in_small_parts, "__defaults__", (100, *in_small_parts.__defaults__[1:]))
+    cases = spark.range(3000).selectExpr("CAST(id AS STRING) AS entity", "CAST(id AS STRING) AS code", "2020 AS year", "id AS measles_cases")
+    coverage = cases.selectExpr("entity", "code", "year", "'MCV1' AS antigen", "CAST(50 AS DECIMAL(38,4)) AS coverage_pct")
+    mart = revisions.risk_from_raw(spark, cases, coverage, DEFAULT_RULES, 3000)
+    assert mart.rdd.getNumPartitions() == 30 and mart.count() == 3000
+
+
 def test_training_rows_come_in_parts_of_limited_size(spark):
     rows = spark.range(3000).selectExpr("CAST(id AS STRING) AS country_code", "2020 AS year")
     parts = in_small_parts(rows, 3000, 100)
