@@ -48,11 +48,12 @@ def reported_values(raw: DataFrame, rules: RiskRules = DEFAULT_RULES, with_blank
 
 def kept_and_newest(reported: DataFrame) -> DataFrame:
     """Per group: the kept (largest) value, the newest run date and its value, and files."""
-    per_date = reported.groupBy(*GROUP, "run_date").agg(F.max("value").alias("date_value"))
+    # Run dates are compared as numbers, as Spark sorts all rows to aggregate text.
+    per_date = reported.withColumn("run_date", F.col("run_date").cast("int")).groupBy(*GROUP, "run_date").agg(F.max("value").alias("date_value"))
     return per_date.groupBy(*GROUP).agg(
         F.max("date_value").alias("kept_value"),
         F.max_by("date_value", F.when(F.col("date_value").isNotNull(), F.col("run_date"))).alias("newest_value"),
-        F.max("run_date").alias("newest_run_date"),
+        P.run_date_text(F.max("run_date")).alias("newest_run_date"),
         F.count(F.lit(1)).alias("files"),
     )
 
