@@ -14,7 +14,7 @@ from panelrisk.operators import quality, revisions
 from panelrisk.operators.model import in_small_parts
 from panelrisk.plans.build import build, build_stored, line_tables
 from panelrisk.settings import DEFAULT_RULES
-from panelrisk.sources import feeds
+from panelrisk.sources import feeds, ingest
 from tests.oracle import data_dir
 
 READ_ONLY = [
@@ -116,6 +116,18 @@ def test_joins_of_a_revised_mart_come_in_parts_of_limited_size(spark, monkeypatc
     assert mart.rdd.getNumPartitions() == 30 and mart.count() == 3000
 
 
+def test_load_finds_new_lines_without_a_shuffle(spark, root, tmp_path):
+    store = ingest.LoadStore(spark, str(tmp_path))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        names = [n.nodeName() for n in physical(store.new_lines(line_tables(spark, root)[0]))]
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in names and "SortMergeJoin" not in names
+
+
 def test_training_rows_come_in_parts_of_limited_size(spark):
     rows = spark.range(3000).selectExpr("CAST(id AS STRING) AS country_code", "2020 AS year")
     parts = in_small_parts(rows, 3000, 100)
