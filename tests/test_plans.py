@@ -10,7 +10,7 @@ task), and scans that read only the columns a job needs.
 import pytest
 
 from panelrisk import jobs
-from panelrisk.operators import quality, revisions
+from panelrisk.operators import panel, quality, revisions
 from panelrisk.operators.model import in_small_parts
 from panelrisk.plans.build import build, build_stored, line_tables
 from panelrisk.settings import DEFAULT_RULES
@@ -128,6 +128,11 @@ def test_load_finds_new_lines_without_a_shuffle(spark, root, tmp_path):
     assert "BroadcastHashJoin" in names and "SortMergeJoin" not in names
 
 
+def test_current_names_are_found_without_sorting_the_lines(spark, root):
+    names = [n.nodeName() for n in physical(panel.current_names(line_tables(spark, root)[0]))]
+    assert "HashAggregate" in names[names.index("SortAggregate") + 2:]
+
+
 def test_training_rows_come_in_parts_of_limited_size(spark):
     rows = spark.range(3000).selectExpr("CAST(id AS STRING) AS country_code", "2020 AS year")
     parts = in_small_parts(rows, 3000, 100)
