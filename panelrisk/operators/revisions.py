@@ -98,7 +98,7 @@ def raw_of(groups: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
 
 
 def risk_from_raw(spark, raw_cases_df: DataFrame, raw_coverage_df: DataFrame, rules: RiskRules, count: int) -> DataFrame:
-    """The risk mart of raw rows, of which there are `count`; each join takes them in parts of limited size."""
+    """The risk mart of raw rows, of which there are at most `count`; each join takes them in parts of limited size."""
     stg_cases = stage_cases(spark, raw_cases_df, rules)
     stg_cov = stage_coverage(spark, raw_coverage_df, rules)
     dim = in_small_parts(dim_country(spark, stg_cov, stg_cases), count, keys=KEY)

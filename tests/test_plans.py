@@ -108,6 +108,11 @@ def test_check_history_reads_the_lines_again_for_their_dates_only(spark, root):
     assert [c for t in ("case_lines", "coverage_lines") for c in _scan_columns(history, t)] == [{"file_path"}, {"file_path"}]
 
 
+def test_shortfall_report_keeps_one_copy_of_the_rows_and_no_score(spark, root):
+    plan = jobs.coverage_shortfall_by_year(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "norm_cases" not in plan
+
+
 def test_joins_of_a_revised_mart_come_in_parts_of_limited_size(spark, monkeypatch):
     monkeypatch.setattr(in_small_parts, "__defaults__", (100, *in_small_parts.__defaults__[1:]))
     cases = spark.range(3000).selectExpr("CAST(id AS STRING) AS entity", "CAST(id AS STRING) AS code", "2020 AS year", "id AS measles_cases")
