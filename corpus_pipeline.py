@@ -53,10 +53,16 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, their number, and whether decoding them gives the text again."""
+    """Token ids of each document, their number, and whether decoding them gives the text again.
+
+    The ids are stored before they are decoded, with a digest in place of the text: a task then runs one Python
+    worker at a time, and the batches that reach the decoder hold no texts.
+    """
     ranks = vocabulary(spark)
-    decoded = byte_bpe.decode_column(byte_bpe.encode_column(docs.select("doc_id", "text"), ranks), ranks)
-    intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    encoded = byte_bpe.encode_column(docs.select("doc_id", "text"), ranks)
+    decoded = byte_bpe.decode_column(stored(encoded.select("doc_id", "ids", F.sha2(text, 256).alias("text_sha256"))), ranks)
+    intact = F.sha2("decoded", 256) == F.col("text_sha256")
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", intact.alias("intact"))
 
 

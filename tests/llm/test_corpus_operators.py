@@ -374,6 +374,13 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in out} == set(range(120)) and all(r.intact for r in out)
 
 
+def test_tokens_are_decoded_in_a_step_of_their_own_without_the_texts(spark, docs):
+    out = corpus_pipeline.as_tokens(spark, docs, "")
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "text#" not in plan
+    assert out.count() == docs.count() and out.where("not intact or intact is null").isEmpty()
+
+
 def test_tokenizer_folder_is_a_parameter(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     assert len(vocabulary(spark, path)) == 50_256 and vocabulary(spark, f"file://{path}") == vocabulary(spark, path)
