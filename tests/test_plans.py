@@ -121,6 +121,14 @@ def test_joins_of_a_revised_mart_come_in_parts_of_limited_size(spark, monkeypatc
     assert mart.rdd.getNumPartitions() == 30 and mart.count() == 3000
 
 
+def test_many_lines_are_dealt_out_before_they_are_profiled(spark, monkeypatch):
+    monkeypatch.setattr(in_small_parts, "__defaults__", (100, *in_small_parts.__defaults__[1:]))
+    lines = spark.range(3000).selectExpr("'f' AS file_path", "'x' AS entity", "CAST(id % 2000 AS STRING) AS code", "'2020' AS year", "'1' AS cases")
+    profile = quality.feed_line_profile(lines, "cases", "cases")
+    names = [n.nodeName() for n in physical(profile)]
+    assert names[-3:] == ["Exchange", "Project", "Range"] and profile.first()["repeated_lines"] == 1000
+
+
 def test_load_finds_new_lines_without_a_shuffle(spark, root, tmp_path):
     store = ingest.LoadStore(spark, str(tmp_path))
     threshold = "spark.sql.autoBroadcastJoinThreshold"
