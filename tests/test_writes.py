@@ -138,6 +138,18 @@ def test_bad_value_fails_the_load(spark, root):
     assert store.checkpoint().count() == 0
 
 
+def test_clean_lines_are_read_once_by_a_load(spark, root, monkeypatch):
+    def search(lines, value_col):
+        raise AssertionError("lines that can be typed were searched for bad values")
+
+    monkeypatch.setattr(ingest.quality, "require_clean_values", search)
+    store = ingest.LoadStore(spark, _folder(spark, "once"))
+    cases, coverage = line_tables(spark, root)
+    store.load_new(cases, coverage, read_table(spark, root, "landing_objects"))
+    assert store.raw_cases().exceptAll(feeds.raw_cases(cases, keep_path=True)).isEmpty()
+    assert store.raw_coverage().count() == feeds.raw_coverage(coverage).count()
+
+
 def test_download_landing_and_listing(spark, root):
     folder = _folder(spark, "download")
     # Made-up downloaded lines of the first-dose feed.
