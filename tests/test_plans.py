@@ -10,7 +10,7 @@ task), and scans that read only the columns a job needs.
 import pytest
 
 from panelrisk import jobs
-from panelrisk.operators import panel, quality, revisions
+from panelrisk.operators import model, panel, quality, revisions
 from panelrisk.operators.model import in_small_parts
 from panelrisk.plans.build import build, build_stored, line_tables
 from panelrisk.settings import DEFAULT_RULES
@@ -146,6 +146,20 @@ def test_current_names_are_found_without_sorting_the_lines(spark, root):
     assert "HashAggregate" in names[names.index("SortAggregate") + 2:]
 
 
+def test_classifier_reads_stored_feature_vectors(spark, monkeypatch):
+    plans = []
+    fit = model.GBTClassifier.fit
+    monkeypatch.setattr(model.GBTClassifier, "fit", lambda self, rows: plans.append(physical(rows)) or fit(self, rows))
+    # Made-up training rows: every other code is at high risk.
+    measures = [f"CAST(id AS DOUBLE) AS {c}" for c in model.NUMERIC if c != "year"]
+    rows = spark.range(40).selectExpr(
+        "CAST(id % 4 AS STRING) AS country_code", "CAST(2000 + id % 10 AS INT) AS year", *measures, "CAST(id % 2 AS INT) AS high_risk_next_year"
+    )
+    scored = model.predict(model.fit(rows), rows)
+    assert [[n.nodeName() for n in plan] for plan in plans] == [["Scan ExistingRDD"]]
+    assert scored.where("CAST(prediction.class AS INT) = high_risk_next_year").count() == 40
+
+
 def test_training_rows_come_in_parts_of_limited_size(spark):
     rows = spark.range(3000).selectExpr("CAST(id AS STRING) AS country_code", "2020 AS year")
     parts = in_small_parts(rows, 3000, 100)
